@@ -89,11 +89,11 @@ def parse_utc(text, layout: str = SECOND_LAYOUT) -> Column:
     """
     t = _col(text)
     if layout == DATE_LAYOUT:
-        d = F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, F.lit(DATE_LAYOUT)))
+        d = F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, DATE_LAYOUT))
         return F.timestamp_seconds(F.unix_date(d).cast("long") * SECONDS_PER_DAY)
     pattern = _LAYOUT_PATTERNS[layout]
     ok = t.rlike(pattern)
-    d = F.try_to_date(F.regexp_extract(t, pattern, 1), F.lit(DATE_LAYOUT))
+    d = F.try_to_date(F.regexp_extract(t, pattern, 1), DATE_LAYOUT)
     h = F.regexp_extract(t, pattern, 2).cast("int")
     mi = F.regexp_extract(t, pattern, 3).cast("int")
     se = F.regexp_extract(t, pattern, 4).cast("int")
