@@ -17,6 +17,14 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists, on whatever file system holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by=(), sort_by=()) -> None:
     w = df
@@ -68,16 +76,13 @@ def upsert(spark: SparkSession, new: DataFrame, path: str, keys, partition_col:
     """
     from crowdline.session import scratch_path
     keys = list(keys)
-    try:
-        old = spark.read.parquet(path)
-    except Exception:  # the table does not exist yet
-        old = None
-    if old is None:
+    if not path_exists(spark, path):
         writer = new.write.mode("overwrite")
         if partition_col:
             writer = writer.partitionBy(partition_col)
         writer.parquet(path)
         return
+    old = spark.read.parquet(path)
     if partition_col:
         touched = new.select(partition_col).distinct()
         old = old.join(touched, partition_col, "left_semi")
