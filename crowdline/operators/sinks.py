@@ -85,8 +85,8 @@ def upsert(spark: SparkSession, new: DataFrame, path: str, keys, partition_col:
     old = spark.read.parquet(path)
     if partition_col:
         touched = new.select(partition_col).distinct()
-        old = old.join(touched, partition_col, "left_semi")
-    kept = old.join(new.select(*keys), keys, "left_anti")
+        old = old.join(F.broadcast(touched), partition_col, "left_semi")
+    kept = _null_safe_anti(old, new.select(*keys), keys)
     merged = kept.unionByName(new.select(*old.columns))
     staging = scratch_path(spark, "upsert-staging")
     merged.write.mode("overwrite").parquet(staging)
@@ -98,10 +98,21 @@ def upsert(spark: SparkSession, new: DataFrame, path: str, keys, partition_col:
         staged.write.mode("overwrite").parquet(path)
 
 
+def _null_safe_anti(old: DataFrame, new_keys: DataFrame, keys) -> DataFrame:
+    """Rows of ``old`` whose key is absent from ``new_keys``; null key parts
+    match each other, so a null camera is a key like any other."""
+    renamed = new_keys.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_new_{k}"))
+        cond = c if cond is None else cond & c
+    return old.join(renamed, cond, "left_anti")
+
+
 def merge_by_key(store: DataFrame, batch: DataFrame, keys) -> DataFrame:
     """Keyed merge as a plan: batch rows replace stored rows with the same key."""
     keys = list(keys)
-    return store.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*store.columns))
+    return _null_safe_anti(store, batch.select(*keys), keys).unionByName(batch.select(*store.columns))
 
 
 def write_partitions(df: DataFrame, connect, write_row, close=None) -> int:
@@ -128,3 +139,28 @@ def write_partitions(df: DataFrame, connect, write_row, close=None) -> int:
 
     df.foreachPartition(run)
     return failures.value
+
+
+def write_documents(df: DataFrame, root: str, path_col: str = "relpath", body_col: str = "document") -> None:
+    """Write each row's text to its own file ``<root>/<relpath>``.
+
+    Files are written from the executors, each task opening the target file
+    system once; an existing file is replaced, so a replayed batch writes
+    the same files.
+    """
+    def run(rows):
+        import pyarrow.fs as pafs
+        fs, base = pafs.FileSystem.from_uri(root)
+        for row in rows:
+            target = f"{base.rstrip('/')}/{row[path_col]}"
+            fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
+            with fs.open_output_stream(target) as out:
+                out.write(row[body_col].encode("utf-8"))
+
+    df.select(path_col, body_col).foreachPartition(run)
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Append rows to a relational table.  Each partition is written in one
+    transaction, so rows that share a partition commit together."""
+    df.write.jdbc(url, table, mode="append", properties=properties or {})
