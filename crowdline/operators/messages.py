@@ -19,10 +19,12 @@ LEGACY_KEYS = {"zone1": 1, "zone2": 2}
 def dedupe_messages(messages: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset); redelivered copies dropped.
 
-    Copies share all columns, so keeping any one keeps the stored values.
-    The shuffle is on the message id, which no camera can skew.
+    A redelivered copy repeats the whole stored row, so a distinct over all
+    columns keeps one row per message id.  It runs as a hash aggregate with
+    a map-side combine, spread by the hash of the whole row, which no camera
+    can skew.
     """
-    return messages.dropDuplicates(list(MESSAGE_KEY))
+    return messages.distinct()
 
 
 def decode_messages(messages: DataFrame, legacy_topic: str = LEGACY_TOPIC,

@@ -36,6 +36,23 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
+def create_tables(spark: SparkSession, database: str, location: str) -> None:
+    """Create the database and its zone, record and statistics tables if
+    absent, as Parquet tables under ``location``.  The schemas are the ones
+    the jobs write, so DDL and writers cannot disagree."""
+    from crowdline.schemas import RECORDS_SCHEMA, STATS_SCHEMA, ZONES_SCHEMA
+
+    def cols(schema):
+        return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.zones ({cols(ZONES_SCHEMA)}) USING parquet")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.records ({cols(RECORDS_SCHEMA)}, `date` date) "
+              "USING parquet PARTITIONED BY (`date`)")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.stats ({cols(STATS_SCHEMA)}, `date` date) "
+              "USING parquet PARTITIONED BY (`date`)")
+
+
 def publish_messages(df: DataFrame, path: str, order=("seq",), by=("key",)) -> None:
     """Write messages (``key``, ``value`` and any extra columns) to a folder
     that a file stream or batch scan reads as a topic.
@@ -135,7 +152,10 @@ def write_partitions(df: DataFrame, connect, write_row, close=None) -> int:
                     log.warning("failed to write %s: %s", row, exc)
                     failures.add(1)
         finally:
-            (close or getattr(conn, "close", lambda: None))(conn) if close else getattr(conn, "close", lambda: None)()
+            if close is not None:
+                close(conn)
+            elif hasattr(conn, "close"):
+                conn.close()
 
     df.foreachPartition(run)
     return failures.value

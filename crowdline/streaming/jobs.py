@@ -296,3 +296,46 @@ def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def refresh_stats(files: DataFrame, stats: str, store: str, checkpoint: str, available_now: bool = True):
+    """Catch-up job over archive files: each run takes only files not seen
+    before (the checkpoint remembers them), recomputes every camera-minute a
+    new file touches from the readings of all files seen so far, and
+    replaces those minutes in the stats table.
+
+    ``files`` is a stream of ``(path, modified, content)`` rows, one per
+    file.  Parsed readings of every file are kept in ``store`` (one folder
+    per batch, date-partitioned) so old files are not parsed again.
+    """
+    from crowdline.plans.archive import archive_stats
+    from crowdline.sources.archive import parse_archive_files
+
+    def process(df, batch_id):
+        if df.isEmpty():
+            return
+        spark = df.sparkSession
+        readings = (parse_archive_files(df).where(F.col("time").isNotNull())
+                    .withColumn("minute", minute_start("time")).withColumn("date", utc_date("minute")))
+        readings.write.mode("overwrite").partitionBy("date").parquet(f"{store}/batch={batch_id}")
+        new = spark.read.parquet(f"{store}/batch={batch_id}")
+        touched = new.select("camera_id", "minute", "date").distinct()
+        everything = spark.read.parquet(store).where(F.col("batch") <= batch_id).drop("batch")
+        dates = touched.select("date").distinct()
+        rows = everything.join(F.broadcast(dates), "date", "left_semi").join(
+            touched.drop("date"), ["camera_id", "minute"], "left_semi")
+        _stats_table_upsert(spark, archive_stats(rows.drop("minute", "date")), stats)
+
+    return _start(files, process, checkpoint, available_now)
+
+
+def archive_file_stream(spark, folder: str, max_files: int | None = None) -> DataFrame:
+    """Archive files under ``folder`` as a stream of whole files."""
+    reader = (spark.readStream.format("text").option("wholetext", True)
+              .option("recursiveFileLookup", True).option("pathGlobFilter", "*.json"))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.load(folder).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("value").alias("content"))

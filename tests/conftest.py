@@ -6,6 +6,10 @@ import pytest
 from crowdline.session import build_session
 
 DATA = os.environ["TEST_DATA_DIR"]
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+# Python workers import test helpers (such as stub detectors) by module name.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    p for p in (ROOT, os.path.join(ROOT, "tests"), os.environ.get("PYTHONPATH")) if p)
 
 
 def data_dir(name: str) -> str:
