@@ -54,7 +54,9 @@ def windowed_wide_stats(readings: DataFrame, zones=SEVEN_ZONES, by=("camera_id",
                         duration=60) -> DataFrame:
     """Wide statistics per group and tumbling window; ``time`` is the start."""
     seconds = window_seconds(duration)
-    timed = (distinct_readings(readings).where(F.col("time").isNotNull())
+    # Copies of a reading are whole-row equal, so null times can be left out
+    # before the dedupe shuffle rather than after it.
+    timed = (distinct_readings(readings.where(F.col("time").isNotNull()))
              .withColumn("time", floor_time("time", seconds)))
     return wide_stats(timed, zones, by=(*by, "time"))
 
@@ -75,7 +77,7 @@ def minute_stats(readings: DataFrame, zones=SEVEN_ZONES, by=("camera_id",)) -> D
 
 def instant_stats(readings: DataFrame, zones=SEVEN_ZONES, by=("camera_id",)) -> DataFrame:
     """As ``minute_stats`` but grouped by the exact reading time."""
-    timed = distinct_readings(readings).where(F.col("time").isNotNull())
+    timed = distinct_readings(readings.where(F.col("time").isNotNull()))
     wide = wide_stats(timed, zones, by=(*by, "time"))
     return unpivot_stats(wide, zones, by=(*by, "time"))
 

@@ -15,8 +15,15 @@ from crowdline.schemas import MESSAGE_KEY
 
 
 def valid(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct valid messages with their arrival timestamp."""
-    return valid_messages(decoded(spark, root, keep=("timestamp",)))
+    """Distinct valid messages with their arrival timestamp, decoded once.
+
+    The order rules read their input several times (rows, then block
+    summaries joined back), so the decoded messages are checkpointed to the
+    shared checkpoint folder: later branches scan them instead of decoding
+    the log again, and the lineage stays short if an executor is lost.
+    """
+    rows = valid_messages(decoded(spark, root, keep=("timestamp",)))
+    return rows.select(*MESSAGE_KEY, "timestamp", "camera_id", "time", "counts").checkpoint()
 
 
 def minute_runs(spark: SparkSession, root: str) -> DataFrame:
