@@ -101,8 +101,10 @@ def upsert(spark: SparkSession, new: DataFrame, path: str, keys, partition_col:
         return
     old = spark.read.parquet(path)
     if partition_col:
-        touched = new.select(partition_col).distinct()
-        old = old.join(F.broadcast(touched), partition_col, "left_semi")
+        # The partitions one write touches are few (the dates of a batch), so
+        # they are listed and filtered on, which prunes the scan statically.
+        touched = [r[0] for r in new.select(partition_col).distinct().collect()]
+        old = old.where(F.col(partition_col).isin(touched))
     kept = _null_safe_anti(old, new.select(*keys), keys)
     merged = kept.unionByName(new.select(*old.columns))
     staging = scratch_path(spark, "upsert-staging")

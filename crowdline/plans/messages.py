@@ -69,3 +69,23 @@ def publish_readings(spark: SparkSession, root: str, target: str | None = None)
 def publish_readings_base64(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Export readings as base64-wrapped messages (legacy producer format)."""
     return _publish(spark, root, True, target)
+
+
+def _payload_sql(zones: int, table: str = "") -> str:
+    """SQL text of the wire payload for zone columns zone_1 .. zone_<zones>."""
+    q = "'"
+    parts = [f"{q}{q}{q}time{q}{q}: {q}{q}{q} || strftime({table}time, '%Y-%m-%d %H:%M:%S') || {q}{q}{q}{q}"]
+    parts += [f"{q}{q}{q}zone_{n}{q}{q}: {q} || {table}zone_{n}" for n in range(1, zones + 1)]
+    return "'{' || concat_ws(', ', " + ", ".join(parts) + ") || '}'"
+
+
+PUBLISH_READINGS_SQL = f"""
+SELECT seq, encode('cam-' || lpad(camera_id::VARCHAR, 4, '0')) AS key, encode({_payload_sql(7)}) AS value
+FROM (SELECT DISTINCT * FROM readings WHERE time IS NOT NULL) r
+"""
+
+PUBLISH_READINGS_BASE64_SQL = f"""
+SELECT seq, encode('cam-' || lpad(camera_id::VARCHAR, 4, '0')) AS key,
+       encode(to_base64(encode({_payload_sql(7)}))) AS value
+FROM (SELECT DISTINCT * FROM readings WHERE time IS NOT NULL) r
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdline.functions.payloads import encode_payload
+from crowdline.plans.messages import _payload_sql
 from crowdline.functions.times import minute_start
 from crowdline.operators import spatial
 from crowdline.operators.aggregates import long_stats
@@ -168,3 +169,8 @@ WITH m AS (SELECT frame_id, class_id, confidence, x1, y1, x2, y2, count(*) AS co
            FROM m LEFT JOIN k ON k.frame_id = m.frame_id)
 SELECT * FROM r WHERE len(reasons) > 0
 """
+
+PUBLISH_FRAME_OCCUPANCY_SQL = f"""
+SELECT o.frame_id, encode(c.code) AS key, encode({_payload_sql(12, "o.")}) AS value
+FROM ({FRAME_OCCUPANCY_SQL}) o LEFT JOIN cameras c ON c.camera_id = o.camera_id
+"""

@@ -11,7 +11,7 @@ from crowdline.operators import aggregates as agg
 from crowdline.operators.messages import decode_messages, dedupe_messages, valid_messages
 from crowdline.operators.sinks import merge_by_key, path_exists, upsert, write_parquet
 from crowdline.operators import windows as win
-from crowdline.plans.archive import archive_stats, read_stats, write_stats
+from crowdline.plans.archive import ARCHIVE_MINUTE_STATS_SQL, archive_stats, read_stats, write_stats
 from crowdline.plans.history import RECORD_COLUMNS
 from crowdline.schemas import MESSAGE_KEY, STATS_KEY
 from crowdline.session import scratch_path
@@ -101,7 +101,7 @@ def stream_minute_runs(spark: SparkSession, root: str) -> DataFrame:
     base = _dirs(spark, "minute-runs-stream")
     jobs.run_to_end(jobs.minute_runs_stream(message_stream(spark, root), f"{base}/runs",
                                             f"{base}/state", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/runs")
+    return spark.read.parquet(f"{base}/runs").drop("date")
 
 
 def minute_batch_job(spark: SparkSession, root: str) -> DataFrame:
@@ -158,3 +158,22 @@ def upsert_stats(spark: SparkSession, root: str) -> DataFrame:
     write_stats(spark, archive_stats(parse_archive_files(files).where(F.col("time").isNotNull())), target)
     write_stats(spark, agg.minute_stats(read_table(spark, root, "readings")), target)
     return read_stats(spark, target)
+
+
+UPSERT_STATS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM readings WHERE time IS NOT NULL),
+     fresh AS (
+       SELECT camera_id, date_trunc('minute', time) AS time, z.id_zone::INTEGER AS id_zone,
+              min(v)::DOUBLE AS min, max(v)::DOUBLE AS max, avg(v)::DOUBLE AS mean, sum(v)::DOUBLE AS total
+       FROM r CROSS JOIN (VALUES (1), (2), (3), (4), (5), (6), (7)) z(id_zone)
+       CROSS JOIN LATERAL (SELECT CAST(CASE z.id_zone WHEN 1 THEN zone_1 WHEN 2 THEN zone_2 WHEN 3 THEN zone_3
+              WHEN 4 THEN zone_4 WHEN 5 THEN zone_5 WHEN 6 THEN zone_6 ELSE zone_7 END AS DOUBLE) AS v) l
+       GROUP BY camera_id, date_trunc('minute', r.time), z.id_zone),
+     archived AS ({archive})
+SELECT * FROM fresh
+UNION ALL
+SELECT a.* FROM archived a
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.camera_id = a.camera_id AND f.time = a.time AND f.id_zone = a.id_zone)
+"""
+
+UPSERT_STATS_SQL = UPSERT_STATS_SQL.replace("{archive}", ARCHIVE_MINUTE_STATS_SQL)

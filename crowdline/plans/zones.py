@@ -97,3 +97,17 @@ SELECT frame_id, strftime(time, '%Y-%m-%d %H:%M:%S') AS time_text,
        CAST(floor(epoch_us(time) / 1000000) AS BIGINT) AS epoch_s
 FROM frames
 """
+
+ZONE_CHECKS_SQL = """
+WITH z AS (SELECT DISTINCT * FROM zones),
+     r AS (SELECT z.camera_id, z.id_zone, z.name_zone, list_sort(list_filter([
+              CASE WHEN z.polygon IS NULL THEN 'null_polygon' END,
+              CASE WHEN z.polygon IS NOT NULL AND len(list_distinct(z.polygon)) < 3 THEN 'few_vertices' END,
+              CASE WHEN c.camera_id IS NULL THEN 'unknown_camera' END,
+              CASE WHEN c.camera_id IS NOT NULL AND list_bool_or(list_transform(z.polygon,
+                   lambda v: v.x < 0 OR v.y < 0 OR v.x > c.width OR v.y > c.height)) THEN 'outside_frame' END,
+              CASE WHEN NOT COALESCE(TRY_CAST(NULLIF(regexp_extract(trim(z.name_zone), '^(?i)zone_?([0-9]+)$', 1), '')
+                   AS INTEGER) = z.id_zone, false) THEN 'name_mismatch' END], lambda x: x IS NOT NULL)) AS reasons
+           FROM z LEFT JOIN cameras c ON c.camera_id = z.camera_id)
+SELECT * FROM r WHERE len(reasons) > 0
+"""

@@ -213,13 +213,14 @@ def minute_runs_stream(stream: DataFrame, runs: str, state: str, checkpoint: str
         closed, still_open = _split_runs(pending)
         closed = closed.persist()
         stats_rows = win.run_stats(closed).persist()
-        upsert(spark, stats_rows, runs, ("camera_id", "run_start", "id_zone"))
+        upsert(spark, stats_rows.withColumn("date", utc_date("minute")), runs,
+               ("camera_id", "run_start", "id_zone"), "date")
         if archive:
             docs = _run_file(win.documents(closed, ("camera_id", "run_start", "minute")))
             write_documents(docs, archive)
             entries = docs.select("camera_id", "run_start", "minute", F.col("n").alias("n_messages"),
                                   win.archive_name(F.col("minute")).alias("name"), "document")
-            upsert(spark, entries, index, ("camera_id", "run_start"))
+            upsert(spark, entries.withColumn("date", utc_date("minute")), index, ("camera_id", "run_start"), "date")
             latest = stats_rows.groupBy("camera_id", "minute", "id_zone").agg(
                 F.max_by(F.struct("min", "max", "mean", "total"), "run_start").alias("s"))
             _stats_table_upsert(spark, latest.select(
@@ -249,11 +250,12 @@ def archive_stream(stream: DataFrame, archive: str, messages_store: str, index:
                  .withColumn("minute", minute_start("time")))
         valid.withColumn("date", utc_date("minute")).write.mode("overwrite").partitionBy("date") \
             .parquet(f"{messages_store}/batch={batch_id}")
-        stored = spark.read.parquet(messages_store).where(F.col("batch") <= batch_id).drop("batch")
-        touched = spark.read.parquet(f"{messages_store}/batch={batch_id}").select("camera_id", "minute").distinct()
-        dates = touched.select(utc_date("minute").alias("date")).distinct()
-        rows = stored.join(F.broadcast(dates), "date", "left_semi").join(
-            touched, stored["camera_id"].eqNullSafe(touched["camera_id"]) & (stored["minute"] == touched["minute"]),
+        touched = spark.read.parquet(f"{messages_store}/batch={batch_id}").select("camera_id", "minute", "date").distinct()
+        dates = [r[0] for r in touched.select("date").distinct().collect()]
+        stored = (spark.read.parquet(messages_store)
+                  .where((F.col("batch") <= batch_id) & F.col("date").isin(dates)).drop("batch"))
+        rows = stored.join(
+            touched.drop("date"), stored["camera_id"].eqNullSafe(touched["camera_id"]) & (stored["minute"] == touched["minute"]),
             "left_semi")
         docs = win.documents(rows, ("camera_id", "minute"))
         docs = docs.withColumn("relpath", F.concat(
@@ -261,8 +263,9 @@ def archive_stream(stream: DataFrame, archive: str, messages_store: str, index:
             F.date_format(utc_date("minute"), "yyyy-MM-dd"), F.lit("/"), win.archive_name(F.col("minute")))).persist()
         write_documents(docs, archive)
         upsert(spark, docs.select("camera_id", "minute", win.archive_name(F.col("minute")).alias("name"),
-                                  "document", F.col("n").alias("n_readings"), "relpath"),
-               index, ("camera_id", "minute"))
+                                  "document", F.col("n").alias("n_readings"), "relpath",
+                                  utc_date("minute").alias("date")),
+               index, ("camera_id", "minute"), "date")
         docs.unpersist()
 
     return _start(exactly_once(stream), process, checkpoint, available_now)
@@ -320,10 +323,10 @@ def refresh_stats(files: DataFrame, stats: str, store: str, checkpoint: str, ava
         readings.write.mode("overwrite").partitionBy("date").parquet(f"{store}/batch={batch_id}")
         new = spark.read.parquet(f"{store}/batch={batch_id}")
         touched = new.select("camera_id", "minute", "date").distinct()
-        everything = spark.read.parquet(store).where(F.col("batch") <= batch_id).drop("batch")
-        dates = touched.select("date").distinct()
-        rows = everything.join(F.broadcast(dates), "date", "left_semi").join(
-            touched.drop("date"), ["camera_id", "minute"], "left_semi")
+        dates = [r[0] for r in touched.select("date").distinct().collect()]
+        everything = (spark.read.parquet(store)
+                      .where((F.col("batch") <= batch_id) & F.col("date").isin(dates)).drop("batch"))
+        rows = everything.join(touched.drop("date"), ["camera_id", "minute"], "left_semi")
         _stats_table_upsert(spark, archive_stats(rows.drop("minute", "date")), stats)
 
     return _start(files, process, checkpoint, available_now)
