@@ -107,3 +107,11 @@ def test_latest_stream_equals_batch(spark):
     stream = streams.stream_latest(spark, root)
     batch = jobs.latest_from_messages(ordered.valid(spark, root))
     assert _rows(stream, batch.columns) == _rows(batch)
+
+
+def test_prior_max_does_not_depend_on_slices(spark):
+    from crowdline.operators.ordered import prior_max
+    v = ordered.valid(spark, data_dir("odd"))
+    one = prior_max(v, slices=1).select("topic", "partition", "offset", "prior_max")
+    many = prior_max(v, slices=13).select("topic", "partition", "offset", "prior_max")
+    assert _rows(one) == _rows(many)
