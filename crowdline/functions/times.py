@@ -23,10 +23,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _floor_div(a: Column, b: int) -> Column:
-    return (a - F.pmod(a, F.lit(b))).cast("long") / F.lit(b)
-
-
 def epoch_seconds(ts) -> Column:
     """Whole seconds since 1970-01-01 UTC, rounded down."""
     m = F.unix_micros(_col(ts))

@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 
 from crowdline.operators import aggregates as agg
 from crowdline.operators.messages import decode_messages, dedupe_messages, valid_messages
-from crowdline.operators.sinks import merge_by_key, path_exists, upsert, write_parquet
+from crowdline.operators.sinks import merge_by_key, path_exists, write_parquet
 from crowdline.operators import windows as win
 from crowdline.plans.archive import ARCHIVE_MINUTE_STATS_SQL, archive_stats, read_stats, write_stats
 from crowdline.plans.history import RECORD_COLUMNS
-from crowdline.schemas import MESSAGE_KEY, STATS_KEY
 from crowdline.session import scratch_path
 from crowdline.sources.archive import parse_archive_files
 from crowdline.sources.tables import read_table
 from crowdline.streaming import jobs
 from crowdline.streaming.sources import message_stream, table_stream
-from crowdline.streaming.state import batch_ids, read_state
+from crowdline.streaming.state import batch_ids
 
 STATS_COLUMNS = ("camera_id", "time", "id_zone", "min", "max", "mean", "total")
 

@@ -12,7 +12,7 @@ from crowdline.functions.zones import camera_code, zone_id_from_key
 from crowdline.operators import messages as msg
 from crowdline.operators import spatial
 from crowdline.operators import windows as win
-from crowdline.operators.sinks import merge_by_key, publish_messages, upsert, write_documents
+from crowdline.operators.sinks import merge_by_key, upsert, write_documents
 from crowdline.schemas import LATEST_SCHEMA, MESSAGE_KEY, STATS_KEY
 from crowdline.streaming.state import read_state, write_state
 
