@@ -99,7 +99,9 @@ def upsert(spark: SparkSession, new: DataFrame, path: str, keys, partition_col:
             writer = writer.partitionBy(partition_col)
         writer.parquet(path)
         return
-    old = spark.read.parquet(path)
+    # The stored table has the incoming rows' schema; reading with it also
+    # works when earlier writes were empty and left no data files.
+    old = spark.read.schema(new.schema).parquet(path)
     if partition_col:
         # The partitions one write touches are few (the dates of a batch), so
         # they are listed and filtered on, which prunes the scan statically.
