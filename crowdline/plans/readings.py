@@ -151,3 +151,27 @@ SELECT camera_id, date_trunc('minute', time) AS minute,
 FROM readings WHERE time IS NOT NULL
 GROUP BY camera_id, date_trunc('minute', time), strftime(time, '%Y-%m-%d')
 """
+
+
+def zone_occupancy_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per camera, minute and zone: the zone's share of all people counted
+    by the camera in that minute, for comparing busy areas across cameras.
+
+    ``share`` is the zone's total over the camera-minute's total across its
+    zones; null when that total is zero or unknown.  The window spans one
+    camera-minute (seven rows), so it needs no large task.
+    """
+    from pyspark.sql import Window
+    stats = agg.minute_stats(_readings(spark, root))
+    w = Window.partitionBy("camera_id", "time")
+    camera_total = F.sum("total").over(w)
+    return stats.select("camera_id", "time", "id_zone", "total", camera_total.alias("camera_total"),
+                        F.when(camera_total > 0, F.col("total") / camera_total).alias("share"))
+
+
+ZONE_OCCUPANCY_SHARE_SQL = f"""
+SELECT camera_id, time, id_zone, total, sum(total) OVER (PARTITION BY camera_id, time) AS camera_total,
+       CASE WHEN sum(total) OVER (PARTITION BY camera_id, time) > 0
+            THEN total / sum(total) OVER (PARTITION BY camera_id, time) END AS share
+FROM ({MINUTE_STATS_SQL}) s
+"""
