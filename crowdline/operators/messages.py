@@ -107,3 +107,18 @@ def encode_readings(readings: DataFrame, zones=SEVEN_ZONES, base64: bool = False
     key_col = camera_code("camera_id") if key is None else key
     return readings.select(*keep, F.encode(key_col, "US-ASCII").alias("key"),
                            encode_payload(F.col("time"), zones, base64).alias("value"))
+
+
+def encode_messages(readings: DataFrame, zones=SEVEN_ZONES, base64: bool = False) -> DataFrame:
+    """Readings as wire messages keyed by camera code, optionally base64."""
+    return encode_readings(readings, zones, base64=base64, keep=("seq",))
+
+
+def pack_json_batches(decoded: DataFrame) -> DataFrame:
+    """One JSON array document per camera and minute of valid messages, in
+    offset order, labelled with the minute's archive name."""
+    from crowdline.functions.times import minute_start
+    from crowdline.operators.windows import archive_name, documents
+    rows = valid_messages(decoded).withColumn("minute", minute_start("time"))
+    docs = documents(rows, ("camera_id", "minute"))
+    return docs.withColumn("name", archive_name(F.col("minute")))

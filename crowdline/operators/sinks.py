@@ -188,3 +188,18 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = N
     """Append rows to a relational table.  Each partition is written in one
     transaction, so rows that share a partition commit together."""
     df.write.jdbc(url, table, mode="append", properties=properties or {})
+
+
+def append_jdbc_counts(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Append ``(camera_id, id_zone, time, count)`` rows to a relational
+    table, keeping each message's rows in one partition so they commit in
+    one transaction."""
+    keys = [c for c in ("topic", "partition", "offset") if c in df.columns]
+    rows = df.repartition(*keys) if keys else df
+    append_jdbc(rows.select("camera_id", "id_zone", "time", "count"), url, table, properties)
+
+
+def upsert_latest(spark: SparkSession, batch: DataFrame, path: str) -> None:
+    """Overwrite the stored latest entry of each camera-zone in ``batch``;
+    entries of other camera-zones stay."""
+    upsert(spark, batch, path, ("camera_id", "id_zone"))

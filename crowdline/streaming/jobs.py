@@ -342,3 +342,9 @@ def archive_file_stream(spark, folder: str, max_files: int | None = None) -> Dat
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified"),
         F.col("value").alias("content"))
+
+
+def stream_records(stream: DataFrame, records: str, quarantine: str, checkpoint: str,
+                   available_now: bool = True):
+    """The stateless history path from messages to fact rows."""
+    return ingest_history(stream, records, quarantine, checkpoint, available_now)
