@@ -65,42 +65,46 @@ def decode_text(df: DataFrame, text: str = "_text", read_error: str = "_read_err
     The payload must follow the grammar of a flat dict; ``time`` must be a
     quoted string in one of ``time_layouts`` naming a real UTC second; every
     other key needs an integer count >= 0 that fits a long; no key may
-    repeat.  ``counts`` keeps payload order.  Each step is its own
-    projection so that every regular expression runs once per row.
+    repeat.  ``counts`` keeps payload order.
+
+    Keys and values are extracted as two parallel arrays and checked with
+    built-in array functions; each step is its own projection so that every
+    regular expression runs once per row.
     """
     base = [c for c in df.columns if c not in (text, read_error)]
     t = F.col(text)
+    parsed = F.col(read_error).isNull() & t.rlike(DICT_PATTERN)
     step1 = df.select(
         *base, read_error,
-        F.when(F.col(read_error).isNull() & t.rlike(DICT_PATTERN),
-               F.zip_with(F.transform(F.regexp_extract_all(t, F.lit(PAIR_PATTERN), 1), _unquote),
-                          F.regexp_extract_all(t, F.lit(PAIR_PATTERN), 2),
-                          lambda k, v: F.struct(k.alias("k"), v.alias("v")))).alias("_pairs"))
-    pairs = F.col("_pairs")
-    step2 = step1.select(
-        *base, read_error, "_pairs",
-        F.size(F.array_distinct(F.transform(pairs, lambda p: p["k"]))).alias("_n_keys"),
-        F.filter(pairs, lambda p: p["k"] == TIME_KEY).alias("_times"),
-        F.filter(pairs, lambda p: p["k"] != TIME_KEY).alias("_rest"))
+        F.when(parsed, F.transform(F.regexp_extract_all(t, F.lit(PAIR_PATTERN), 1), _unquote)).alias("_keys"),
+        F.when(parsed, F.regexp_extract_all(t, F.lit(PAIR_PATTERN), 2)).alias("_vals"))
+    keys, vals = F.col("_keys"), F.col("_vals")
+    step2 = step1.select(*base, read_error, "_keys", "_vals",
+                         F.array_position(keys, TIME_KEY).alias("_tpos"),
+                         F.size(F.array_distinct(keys)).alias("_n_keys"))
+    pos = F.col("_tpos")
+    # Values of every key but time: the value array with the time slot cut out.
+    rest_vals = F.concat(F.slice(vals, F.lit(1), pos - 1), F.slice(vals, pos + 1, F.size(vals)))
     step3 = step2.select(
-        *base, read_error, "_pairs", "_n_keys", F.size("_times").alias("_n_times"), "_rest",
-        F.try_element_at("_times", F.lit(1))["v"].alias("_time_raw"),
-        F.transform("_rest", lambda p: F.when(~_is_quoted(p["v"]), p["v"].try_cast("long"))).alias("_numbers"))
+        *base, read_error, "_keys", "_n_keys", "_tpos",
+        F.when(pos > 0, F.element_at(vals, pos.cast("int"))).alias("_time_raw"),
+        F.array_remove(keys, TIME_KEY).alias("_rest_keys"),
+        # A quoted value or a number beyond a long casts to null.
+        F.when(pos > 0, rest_vals).try_cast("array<bigint>").alias("_numbers"))
     time_raw = F.col("_time_raw")
-    step4 = step3.select(
-        *base, read_error, "_pairs", "_n_keys", "_n_times", "_rest", "_numbers", "_time_raw",
-        parse_utc_any(_unquote(time_raw), time_layouts).alias("_time"))
+    step4 = step3.select(*base, read_error, "_keys", "_n_keys", "_tpos", "_time_raw", "_rest_keys",
+                         "_numbers", parse_utc_any(_unquote(time_raw), time_layouts).alias("_time"))
     numbers = F.col("_numbers")
     error = (F.when(F.col(read_error).isNotNull(), F.col(read_error))
-             .when(F.col("_pairs").isNull(), F.lit("not a flat dict of literals"))
-             .when(F.col("_n_keys") != F.size("_pairs"), F.lit("repeated key"))
-             .when(F.col("_n_times") == 0, F.lit("missing time"))
+             .when(keys.isNull(), F.lit("not a flat dict of literals"))
+             .when(F.col("_n_keys") != F.size(keys), F.lit("repeated key"))
+             .when(F.col("_tpos") == 0, F.lit("missing time"))
              .when(~_is_quoted(time_raw), F.lit("time is not a string"))
              .when(F.col("_time").isNull(), F.lit("invalid time"))
-             .when(F.exists("_rest", lambda p: _is_quoted(p["v"])), F.lit("count is not an integer"))
-             .when(F.exists(numbers, lambda n: n.isNull()), F.lit("count out of range"))
-             .when(F.exists(numbers, lambda n: n < 0), F.lit("negative count")))
-    step5 = step4.select(*base, "_rest", "_numbers", "_time", error.alias("error"))
+             .when(F.size(F.array_compact(numbers)) != F.size(numbers),
+                   F.lit("count is not an integer that fits a long"))
+             .when(F.array_min(numbers) < 0, F.lit("negative count")))
+    step5 = step4.select(*base, "_rest_keys", "_numbers", "_time", error.alias("error"))
     ok = F.col("error").isNull()
     # The one-row generator ends the projection chain: filters on the
     # decoded columns then run after decoding, instead of being pushed down
@@ -108,7 +112,7 @@ def decode_text(df: DataFrame, text: str = "_text", read_error: str = "_read_err
     # its regular expressions for every reference).
     row = F.struct(
         *[F.col(c) for c in base], F.when(ok, F.col("_time")).alias("time"),
-        F.when(ok, F.map_from_arrays(F.transform("_rest", lambda p: p["k"]), numbers)).alias("counts"),
+        F.when(ok, F.map_from_arrays(F.col("_rest_keys"), numbers)).alias("counts"),
         F.col("error"))
     return step5.select(F.inline(F.array(row)))
 

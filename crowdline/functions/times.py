@@ -71,9 +71,11 @@ def utc_text(ts, layout: str = SECOND_LAYOUT) -> Column:
     raise ValueError(f"unsupported layout {layout!r}")
 
 
+# Zero-padded layouts: every field sits at a fixed position, so one anchored
+# pattern check followed by substrings reads them.
 _LAYOUT_PATTERNS = {
-    SECOND_LAYOUT: r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$",
-    DASHED_LAYOUT: r"^([0-9]{4}-[0-9]{2}-[0-9]{2})-([0-9]{2})-([0-9]{2})-([0-9]{2})$",
+    SECOND_LAYOUT: r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
+    DASHED_LAYOUT: r"^[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}-[0-9]{2}-[0-9]{2}$",
 }
 
 
@@ -87,12 +89,9 @@ def parse_utc(text, layout: str = SECOND_LAYOUT) -> Column:
     if layout == DATE_LAYOUT:
         d = F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, DATE_LAYOUT))
         return F.timestamp_seconds(F.unix_date(d).cast("long") * SECONDS_PER_DAY)
-    pattern = _LAYOUT_PATTERNS[layout]
-    ok = t.rlike(pattern)
-    d = F.try_to_date(F.regexp_extract(t, pattern, 1), DATE_LAYOUT)
-    h = F.regexp_extract(t, pattern, 2).cast("int")
-    mi = F.regexp_extract(t, pattern, 3).cast("int")
-    se = F.regexp_extract(t, pattern, 4).cast("int")
+    ok = t.rlike(_LAYOUT_PATTERNS[layout])
+    d = F.try_to_date(F.substring(t, 1, 10), DATE_LAYOUT)
+    h, mi, se = (F.substring(t, pos, 2).try_cast("int") for pos in (12, 15, 18))
     valid = ok & d.isNotNull() & (h < 24) & (mi < 60) & (se < 60)
     secs = F.unix_date(d).cast("long") * SECONDS_PER_DAY + h * 3600 + mi * 60 + se
     return F.when(valid, F.timestamp_seconds(secs))
