@@ -32,14 +32,15 @@ def entity_key(prefix: str, *parts) -> Column:
 
 
 def camera_code(camera_id) -> Column:
-    """``cam-`` and the camera id zero-padded to four digits."""
-    c = F.col(camera_id) if isinstance(camera_id, str) else camera_id
-    return F.concat(F.lit("cam-"), F.lpad(c.cast("string"), 4, "0"))
+    """``cam-`` and the camera id zero-padded to at least four digits."""
+    c = (F.col(camera_id) if isinstance(camera_id, str) else camera_id).cast("string")
+    return F.concat(F.lit("cam-"), F.when(F.length(c) < 4, F.lpad(c, 4, "0")).otherwise(c))
 
 
 def camera_id_from_code(code: Column) -> Column:
     """The number after 'cam-' in a camera code, null for any other form."""
-    return _digits_to_int(F.regexp_extract(code, r"^cam-([0-9]+)$", 1)).cast("long")
+    digits = F.regexp_extract(code, r"^cam-([0-9]+)$", 1)
+    return F.when(digits != "", digits.try_cast("long"))
 
 
 def polygon_edges(polygon: Column) -> Column:

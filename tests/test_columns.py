@@ -56,3 +56,12 @@ def test_pack_json_batches_orders_by_offset(spark):
     doc = pack_json_batches(decode_messages(env)).first()
     assert [d["zone_1"] for d in json.loads(doc.document)] == [10, 20, 30]
     assert doc.name == "data_2024-03-04_08-15-00.json"
+
+
+def test_camera_codes_round_trip_beyond_four_digits(spark):
+    from crowdline.functions.zones import camera_code, camera_id_from_code
+    df = spark.createDataFrame([(7,), (101,), (12345,), (9876543210,)], "camera_id long")
+    out = df.select("camera_id", camera_code("camera_id").alias("code")) \
+            .withColumn("back", camera_id_from_code(F.col("code"))).collect()
+    assert [r.code for r in out] == ["cam-0007", "cam-0101", "cam-12345", "cam-9876543210"]
+    assert all(r.back == r.camera_id for r in out)

@@ -116,3 +116,30 @@ def test_record_ids_stable_and_unique(spark):
     assert len(ids) == len(set(ids))
     assert all(len(i) == 36 and i.count("-") == 4 for i in ids)
     assert sorted(a.collect()) == sorted(b.repartition(3).collect())
+
+
+def _valid_reference(root):
+    out = {}
+    for key, row in _reference(root).items():
+        d = decode(row["topic"], row["value"])
+        if d is not None:
+            out[key] = (row, d)
+    return out
+
+
+def test_message_records_and_readings_match_brute_force(spark):
+    import re
+    root = data_dir("odd")
+    ref = _valid_reference(root)
+    expect_records = sorted(
+        (k[0], k[1], k[2], zone, cnt, int(m.group(1)) if (m := re.fullmatch(r"zone_?([0-9]+)", zone)) else None)
+        for k, (row, (time, counts)) in ref.items() for zone, cnt in counts.items())
+    got_records = sorted((r.topic, r.partition, r.offset, r.zone, r["count"], r.id_zone)
+                         for r in jobs.message_records(spark, root).collect())
+    assert got_records == expect_records
+    expect_wide = sorted(
+        (k[0], k[1], k[2], *[counts.get(f"zone_{n}") for n in range(1, 8)])
+        for k, (row, (time, counts)) in ref.items() if k[0] == "zone-counts")
+    got_wide = sorted((r.topic, r.partition, r.offset, *[r[f"zone_{n}"] for n in range(1, 8)])
+                      for r in jobs.message_readings(spark, root).collect())
+    assert got_wide == expect_wide

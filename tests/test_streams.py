@@ -115,3 +115,28 @@ def test_prior_max_does_not_depend_on_slices(spark):
     one = prior_max(v, slices=1).select("topic", "partition", "offset", "prior_max")
     many = prior_max(v, slices=13).select("topic", "partition", "offset", "prior_max")
     assert _rows(one) == _rows(many)
+
+
+def test_archived_files_read_back_as_readings(spark):
+    import json
+    from crowdline.sources.archive import parse_archive_files, read_archive_folder
+    root = data_dir("odd")
+    base = tempfile.mkdtemp(prefix="run-")
+    jobs.run_to_end(jobs.archive_stream(message_stream(spark, root), f"{base}/files", f"{base}/messages",
+                                        f"{base}/index", f"{base}/checkpoint"))
+    files = read_archive_folder(spark, f"{base}/files")
+    index = spark.read.parquet(f"{base}/index").collect()
+    assert files.count() == len(index)
+    readings = parse_archive_files(files).collect()
+    by_path = {}
+    for r in readings:
+        by_path.setdefault(r.path.split("/occupancy/", 1)[1], []).append(r)
+    for entry in index:
+        doc = json.loads(entry.document)
+        got = sorted(by_path[entry.relpath.split("occupancy/", 1)[1]], key=lambda r: r.idx)
+        assert len(got) == len(doc) == entry.n_readings
+        for item, r in zip(doc, got):
+            assert r.time.strftime("%Y-%m-%d %H:%M:%S") == item["time"]
+            assert all(r[f"zone_{n}"] == item.get(f"zone_{n}") for n in range(1, 8))
+            if entry.camera_id is not None:
+                assert r.camera_id == entry.camera_id
