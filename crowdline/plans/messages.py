@@ -80,12 +80,12 @@ def _payload_sql(zones: int, table: str = "") -> str:
 
 
 PUBLISH_READINGS_SQL = f"""
-SELECT seq, encode('cam-' || lpad(camera_id::VARCHAR, 4, '0')) AS key, encode({_payload_sql(7)}) AS value
+SELECT seq, encode('cam-' || (CASE WHEN length(camera_id::VARCHAR) < 4 THEN lpad(camera_id::VARCHAR, 4, '0') ELSE camera_id::VARCHAR END)) AS key, encode({_payload_sql(7)}) AS value
 FROM (SELECT DISTINCT * FROM readings WHERE time IS NOT NULL) r
 """
 
 PUBLISH_READINGS_BASE64_SQL = f"""
-SELECT seq, encode('cam-' || lpad(camera_id::VARCHAR, 4, '0')) AS key,
+SELECT seq, encode('cam-' || (CASE WHEN length(camera_id::VARCHAR) < 4 THEN lpad(camera_id::VARCHAR, 4, '0') ELSE camera_id::VARCHAR END)) AS key,
        encode(to_base64(encode({_payload_sql(7)}))) AS value
 FROM (SELECT DISTINCT * FROM readings WHERE time IS NOT NULL) r
 """

@@ -146,7 +146,7 @@ FROM (
 ARCHIVE_LABELS_SQL = """
 SELECT camera_id, date_trunc('minute', time) AS minute,
        'data_' || strftime(date_trunc('minute', time), '%Y-%m-%d_%H-%M-%S') || '.json' AS name,
-       'cam-' || lpad(camera_id::VARCHAR, 4, '0') || '/' || strftime(time, '%Y-%m-%d') AS folder,
+       'cam-' || (CASE WHEN length(camera_id::VARCHAR) < 4 THEN lpad(camera_id::VARCHAR, 4, '0') ELSE camera_id::VARCHAR END) || '/' || strftime(time, '%Y-%m-%d') AS folder,
        count(DISTINCT seq) AS n_readings
 FROM readings WHERE time IS NOT NULL
 GROUP BY camera_id, date_trunc('minute', time), strftime(time, '%Y-%m-%d')

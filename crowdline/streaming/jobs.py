@@ -163,7 +163,7 @@ def minute_stats_stream(stream: DataFrame, stats: str, state: str, checkpoint: s
         if new_max is not None:
             done = win.closed(pending, new_max, lateness_s)
             _stats_table_upsert(spark, win.window_zone_stats(done), stats)
-            remaining = pending.join(done.select(*MESSAGE_KEY), list(MESSAGE_KEY), "left_anti")
+            remaining = pending.where(~win.is_closed(new_max, lateness_s))
         else:
             remaining = pending
         write_state(remaining.select(*[f.name for f in OPEN_MESSAGE_SCHEMA.fields]), f"{state}/open", batch_id)
