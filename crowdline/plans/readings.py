@@ -175,3 +175,33 @@ SELECT camera_id, time, id_zone, total, sum(total) OVER (PARTITION BY camera_id,
             THEN total / sum(total) OVER (PARTITION BY camera_id, time) END AS share
 FROM ({MINUTE_STATS_SQL}) s
 """
+
+
+def peak_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """Per camera and UTC day, the busiest minute: the one with the highest
+    count summed over all zones (the earliest such minute on a tie).
+
+    Minutes are summed wide-first; the ranking window spans one camera-day
+    of minute rows (at most 1,440), so no task holds more than that.
+    """
+    from pyspark.sql import Window
+    wide = agg.windowed_wide_stats(_readings(spark, root), duration=60)
+    people = sum(F.coalesce(F.col(f"{z}_total"), F.lit(0)) for z in SEVEN_ZONES)
+    minutes = wide.select("camera_id", "time", utc_date("time").alias("day"), people.alias("people"))
+    w = Window.partitionBy("camera_id", "day").orderBy(F.col("people").desc(), F.col("time").asc())
+    ranked = minutes.withColumn("_rank", F.row_number().over(w))
+    return ranked.where(F.col("_rank") == 1).select("camera_id", "day", F.col("time").alias("minute"), "people")
+
+
+PEAK_MINUTES_SQL = """
+SELECT camera_id, day, minute, people FROM (
+  SELECT camera_id, CAST(minute AS DATE) AS day, minute, people,
+         row_number() OVER (PARTITION BY camera_id, CAST(minute AS DATE) ORDER BY people DESC, minute) AS rn
+  FROM (SELECT camera_id, date_trunc('minute', time) AS minute,
+               (coalesce(sum(zone_1), 0) + coalesce(sum(zone_2), 0) + coalesce(sum(zone_3), 0)
+                + coalesce(sum(zone_4), 0) + coalesce(sum(zone_5), 0) + coalesce(sum(zone_6), 0)
+                + coalesce(sum(zone_7), 0))::BIGINT AS people
+        FROM (SELECT DISTINCT * FROM readings WHERE time IS NOT NULL) r
+        GROUP BY camera_id, date_trunc('minute', time)) m) t
+WHERE rn = 1
+"""
