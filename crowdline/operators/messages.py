@@ -38,6 +38,8 @@ def decode_messages(messages: DataFrame, legacy_topic: str = LEGACY_TOPIC,
     envelope = messages.select(*MESSAGE_KEY, *[k for k in keep if k != "value"], "value",
                                camera_id_from_code(F.try_validate_utf8("key")).alias("camera_id"))
     staged = read_text(envelope, "value", F.col("topic") == F.lit(legacy_topic))
+    if "value" not in keep:
+        staged = staged.drop("value")
     return decode_text(staged).select(*MESSAGE_KEY, *keep, "camera_id", "time", "counts", "error")
 
 
