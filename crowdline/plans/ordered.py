@@ -26,10 +26,17 @@ def valid(spark: SparkSession, root: str) -> DataFrame:
     return rows.select(*MESSAGE_KEY, "timestamp", "camera_id", "time", "counts").checkpoint()
 
 
+def _runs(spark: SparkSession, root: str) -> DataFrame:
+    """Valid messages with their run; checkpointed, since run sizes and
+    per-zone statistics both read it."""
+    return win.with_runs(valid(spark, root)).select(
+        *MESSAGE_KEY, "camera_id", "run_start", "minute", "time", "counts").checkpoint()
+
+
 def minute_runs(spark: SparkSession, root: str) -> DataFrame:
     """Per camera, runs of messages sharing a minute in offset order, with
     per-zone statistics."""
-    return win.run_stats(win.with_runs(valid(spark, root)))
+    return win.run_stats(_runs(spark, root))
 
 
 def open_runs(runs: DataFrame) -> DataFrame:
@@ -40,7 +47,7 @@ def open_runs(runs: DataFrame) -> DataFrame:
 
 def closed_runs(spark: SparkSession, root: str) -> DataFrame:
     """Runs that a later run has closed: all but each camera's last."""
-    runs = win.with_runs(valid(spark, root))
+    runs = _runs(spark, root)
     last = runs.groupBy("camera_id").agg(F.max("run_start").alias("run_start"))
     return win.run_stats(runs.join(last, ["camera_id", "run_start"], "left_anti"))
 
