@@ -1,5 +1,5 @@
 """A plain-Python decoder of wire payloads, written independently of the
-Spark expressions, used as the brute-force reference in tests.  It parses
+Spark expressions, used as the brute-force check in tests.  It parses
 with the ``ast`` module (which never evaluates) and checks the same rules."""
 
 from __future__ import annotations

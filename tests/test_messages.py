@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from crowdline.operators import messages as msg
 from crowdline.plans import messages as jobs
 from tests.conftest import data_dir
-from tests.wire_reference import decode
+from tests.plain_decoder import decode
 
 
-def _reference(root):
+def _stored_messages(root):
     t = pq.read_table(f"{root}/messages.parquet").to_pylist()
     seen = {}
     for r in t:
@@ -21,7 +21,7 @@ def _reference(root):
 @pytest.mark.parametrize("name", ["odd", "sf0.01"])
 def test_decode_matches_brute_force(spark, name):
     root = data_dir(name)
-    ref = _reference(root)
+    ref = _stored_messages(root)
     dec = jobs.decode_messages(spark, root).withColumn("keys", F.map_keys("counts"))
     got = {(r.topic, r.partition, r.offset): r for r in dec.collect()}
     assert set(got) == set(ref)
@@ -118,9 +118,9 @@ def test_record_ids_stable_and_unique(spark):
     assert sorted(a.collect()) == sorted(b.repartition(3).collect())
 
 
-def _valid_reference(root):
+def _valid_stored_messages(root):
     out = {}
-    for key, row in _reference(root).items():
+    for key, row in _stored_messages(root).items():
         d = decode(row["topic"], row["value"])
         if d is not None:
             out[key] = (row, d)
@@ -130,7 +130,7 @@ def _valid_reference(root):
 def test_message_records_and_readings_match_brute_force(spark):
     import re
     root = data_dir("odd")
-    ref = _valid_reference(root)
+    ref = _valid_stored_messages(root)
     expect_records = sorted(
         (k[0], k[1], k[2], zone, cnt, int(m.group(1)) if (m := re.fullmatch(r"zone_?([0-9]+)", zone)) else None)
         for k, (row, (time, counts)) in ref.items() for zone, cnt in counts.items())
