@@ -53,17 +53,23 @@ def create_tables(spark: SparkSession, database: str, location: str) -> None:
               "USING parquet PARTITIONED BY (`date`)")
 
 
-def publish_messages(df: DataFrame, path: str, order=("seq",), by=("key",)) -> None:
-    """Write messages (``key``, ``value`` and any extra columns) to a folder
-    that a file stream or batch scan reads as a topic.
-
-    Rows are range-partitioned by ``by`` then ``order`` and sorted within
-    each file, so the files of one key hold its messages in order; a key
-    holding many rows spans several files rather than one task.
+def publish_messages(df: DataFrame, target, order=("seq",), by=("key",)) -> None:
+    """Publish messages (``key``, ``value`` and any extra columns).
+
+    ``target`` is a folder that a file stream or batch scan reads as a
+    topic, or a dict with ``servers`` and ``topic`` for a broker (Spark's
+    Kafka sink; the connector must be on the classpath).  Rows are
+    range-partitioned by ``by`` then ``order`` and sorted within each task,
+    so each key's messages leave in order, and a key holding many rows
+    spans several tasks rather than one.
     """
     cols = [*by, *order]
-    (df.repartitionByRange(*cols).sortWithinPartitions(*cols)
-       .write.mode("append").parquet(path))
+    ordered = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+    if isinstance(target, dict):
+        (ordered.select("key", "value").write.format("kafka")
+         .option("kafka.bootstrap.servers", target["servers"]).option("topic", target["topic"]).save())
+        return
+    ordered.write.mode("append").parquet(target)
 
 
 def cluster_records(df: DataFrame, keys=("time",), partition_col: str | None = "date") -> DataFrame:
