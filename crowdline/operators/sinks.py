@@ -142,6 +142,17 @@ def merge_by_key(store: DataFrame, batch: DataFrame, keys) -> DataFrame:
     return _null_safe_anti(store, batch.select(*keys), keys).unionByName(batch.select(*store.columns))
 
 
+def merge_newer(store: DataFrame, batch: DataFrame, keys, order: str = "seq") -> DataFrame:
+    """Keyed merge in which the row with the higher ``order`` wins, so the
+    result does not depend on the order batches arrive in; merging the same
+    batch again changes nothing.  Each key holds at most one stored and one
+    incoming row, so the window groups are tiny."""
+    from pyspark.sql import Window
+    both = store.unionByName(batch.select(*store.columns))
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
+    return both.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
 def write_partitions(df: DataFrame, connect, write_row, close=None) -> int:
     """Write rows from the executors to an external store.
 

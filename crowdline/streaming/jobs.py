@@ -12,7 +12,7 @@ from crowdline.functions.zones import camera_code, zone_id_from_key
 from crowdline.operators import messages as msg
 from crowdline.operators import spatial
 from crowdline.operators import windows as win
-from crowdline.operators.sinks import merge_by_key, upsert, write_documents
+from crowdline.operators.sinks import merge_newer, upsert, write_documents
 from crowdline.schemas import LATEST_SCHEMA, MESSAGE_KEY, STATS_KEY
 from crowdline.streaming.state import read_state, write_state
 
@@ -121,14 +121,15 @@ def latest_from_messages(valid: DataFrame) -> DataFrame:
 
 def keep_latest(stream: DataFrame, state: str, checkpoint: str, available_now: bool = True):
     """Keep each camera-zone's last value: every batch overwrites the stored
-    entry of the keys it carries and leaves the others."""
+    entry of the keys it carries with its own latest row, unless the stored
+    one arrived later (higher offset), and leaves the other keys alone."""
     def process(df, batch_id):
         if df.isEmpty():
             return
         valid = msg.valid_messages(msg.decode_messages(df.dropDuplicates(list(MESSAGE_KEY))))
         batch = latest_from_messages(valid)
         store = read_state(df.sparkSession, state, batch_id, LATEST_SCHEMA)
-        write_state(merge_by_key(store, batch, ("camera_id", "id_zone")), state, batch_id)
+        write_state(merge_newer(store, batch, ("camera_id", "id_zone")), state, batch_id)
 
     return _start(exactly_once(stream), process, checkpoint, available_now)
 

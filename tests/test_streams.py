@@ -140,3 +140,18 @@ def test_archived_files_read_back_as_readings(spark):
             assert all(r[f"zone_{n}"] == item.get(f"zone_{n}") for n in range(1, 8))
             if entry.camera_id is not None:
                 assert r.camera_id == entry.camera_id
+
+
+def test_latest_stream_keeps_highest_offset_whatever_the_file_order(spark):
+    root = data_dir("odd")
+    base = tempfile.mkdtemp(prefix="run-")
+    parts = _split_log(root, f"{base}/log")
+    # The later half of the log is offered first, the earlier half second.
+    for table, path in reversed(parts):
+        pq.write_table(table, path)
+        jobs.run_to_end(jobs.keep_latest(message_stream(spark, f"{base}/log", name=None),
+                                         f"{base}/state", f"{base}/checkpoint"))
+    from crowdline.streaming.state import batch_ids
+    got = spark.read.parquet(f"{base}/state/batch={batch_ids(spark, f'{base}/state')[-1]}")
+    expect = jobs.latest_from_messages(ordered.valid(spark, root))
+    assert _rows(got, expect.columns) == _rows(expect)
