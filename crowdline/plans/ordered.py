@@ -55,7 +55,8 @@ def closed_runs(spark: SparkSession, root: str) -> DataFrame:
 def late_messages(spark: SparkSession, root: str, lateness_s: int = 0) -> DataFrame:
     """Messages the minute-statistics stream drops as late, with the
     watermark each one missed."""
-    rows = win.apply_lateness(valid(spark, root), lateness_s)
+    needed = valid(spark, root).select(*MESSAGE_KEY, "timestamp", "camera_id", "time")
+    rows = win.apply_lateness(needed, lateness_s)
     return rows.where("late").select(*MESSAGE_KEY, "camera_id", "time", "watermark")
 
 
