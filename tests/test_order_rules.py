@@ -90,3 +90,46 @@ def test_late_messages_and_stream_statistics_match_replay(spark):
         got = {(r.camera_id, r.time.replace(tzinfo=None), r.id_zone): (r.min, r.max, r.total)
                for r in ordered.stream_rule_minute_stats(spark, root, lateness).collect()}
         assert got == {k: (min(v), max(v), sum(v)) for k, v in stats.items()}
+
+
+def _doc(ms):
+    return [{"time": m["time"].strftime("%Y-%m-%d %H:%M:%S"), **m["counts"]}
+            for m in sorted(ms, key=lambda m: (m["offset"], m["partition"], m["topic"]))]
+
+
+def test_archive_documents_match_replay(spark):
+    import json
+    root = data_dir("odd")
+    groups = collections.defaultdict(list)
+    for m in _valid(root):
+        groups[(m["cam"], _minute(m["time"]))].append(m)
+    got = {(r.camera_id, r.minute.replace(tzinfo=None)): r for r in ordered.archive_documents(spark, root).collect()}
+    assert got.keys() == groups.keys()
+    for key, ms in groups.items():
+        r = got[key]
+        doc = json.loads(r.document)
+        assert doc == _doc(ms) and r.n_readings == len(ms)
+        ordered_ms = sorted(ms, key=lambda m: (m["offset"], m["partition"], m["topic"]))
+        assert [list(d)[1:] for d in doc] == [list(m["counts"]) for m in ordered_ms]
+        assert r.name == "data_" + key[1].strftime("%Y-%m-%d_%H-%M-%S") + ".json"
+
+
+def test_run_documents_match_replay(spark):
+    import json
+    root = data_dir("odd")
+    runs = collections.defaultdict(list)
+    by_cam = collections.defaultdict(list)
+    for m in _valid(root):
+        if m["cam"] is not None:
+            by_cam[m["cam"]].append(m)
+    for cam, ms in by_cam.items():
+        prev = start = None
+        for m in sorted(ms, key=lambda m: m["offset"]):
+            if _minute(m["time"]) != prev:
+                start = m["offset"]
+            prev = _minute(m["time"])
+            runs[(cam, start)].append(m)
+    got = {(r.camera_id, r.run_start): r for r in ordered.run_documents(spark, root).collect()}
+    assert got.keys() == runs.keys()
+    for key, ms in runs.items():
+        assert json.loads(got[key].document) == _doc(ms) and got[key].n_messages == len(ms)
