@@ -65,3 +65,21 @@ def test_camera_codes_round_trip_beyond_four_digits(spark):
             .withColumn("back", camera_id_from_code(F.col("code"))).collect()
     assert [r.code for r in out] == ["cam-0007", "cam-0101", "cam-12345", "cam-9876543210"]
     assert all(r.back == r.camera_id for r in out)
+
+
+def test_select_zones_fails_on_a_missing_zone(spark):
+    from crowdline.plans import readings
+    from tests.conftest import data_dir
+    root = data_dir("odd")
+    assert readings.select_zones_job(spark, root).columns == [
+        "camera_id", "seq", "time", "zone_1", "zone_3", "zone_7"]
+    with pytest.raises(ValueError):
+        readings.select_zones_job(spark, root, ("zone_1", "zone_8"))
+
+
+def test_zone_names_parse_whatever_case_and_outer_space(spark):
+    from crowdline.functions.zones import zone_id_from_name
+    names = ["zone_3", "zone3", "Zone_3", " zone_3 ", "ZONE03", "zone_", "zones_3", "zone_3x", None]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    got = [r.id for r in df.select(zone_id_from_name(F.col("name")).alias("id")).collect()]
+    assert got == [3, 3, 3, 3, 3, None, None, None, None]
