@@ -113,7 +113,7 @@ def upsert(spark: SparkSession, new: DataFrame, path: str, keys, partition_col:
         # they are listed and filtered on, which prunes the scan statically.
         touched = [r[0] for r in new.select(partition_col).distinct().collect()]
         old = old.where(F.col(partition_col).isin(touched))
-    kept = _null_safe_anti(old, new.select(*keys), keys)
+    kept = null_safe_anti_join(old, new.select(*keys), keys)
     merged = kept.unionByName(new.select(*old.columns))
     staging = scratch_path(spark, "upsert-staging")
     merged.write.mode("overwrite").parquet(staging)
@@ -125,7 +125,7 @@ def upsert(spark: SparkSession, new: DataFrame, path: str, keys, partition_col:
         staged.write.mode("overwrite").parquet(path)
 
 
-def _null_safe_anti(old: DataFrame, new_keys: DataFrame, keys) -> DataFrame:
+def null_safe_anti_join(old: DataFrame, new_keys: DataFrame, keys) -> DataFrame:
     """Rows of ``old`` whose key is absent from ``new_keys``; null key parts
     match each other, so a null camera is a key like any other."""
     renamed = new_keys.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
@@ -139,7 +139,7 @@ def _null_safe_anti(old: DataFrame, new_keys: DataFrame, keys) -> DataFrame:
 def merge_by_key(store: DataFrame, batch: DataFrame, keys) -> DataFrame:
     """Keyed merge as a plan: batch rows replace stored rows with the same key."""
     keys = list(keys)
-    return _null_safe_anti(store, batch.select(*keys), keys).unionByName(batch.select(*store.columns))
+    return null_safe_anti_join(store, batch.select(*keys), keys).unionByName(batch.select(*store.columns))
 
 
 def merge_newer(store: DataFrame, batch: DataFrame, keys, order: str = "seq") -> DataFrame:

@@ -12,7 +12,7 @@ from crowdline.functions.times import minute_start
 from crowdline.operators import spatial
 from crowdline.operators.aggregates import long_stats
 from crowdline.operators.joins import small_side
-from crowdline.operators.sinks import publish_messages, write_parquet
+from crowdline.operators.sinks import null_safe_anti_join, publish_messages, write_parquet
 from crowdline.schemas import TWELVE_ZONES
 from crowdline.session import scratch_path
 from crowdline.sources.tables import read_table
@@ -62,7 +62,9 @@ def detection_checks(spark: SparkSession, root: str, target: str | None = None)
     target = target or scratch_path(spark, "detection-checks")
     problems = spatial.detection_problems(dets, frames, cameras)
     write_parquet(problems, f"{target}/quarantine")
-    clean = dets.join(problems.select(*spatial.DETECTION_COLUMNS), list(spatial.DETECTION_COLUMNS), "left_anti")
+    # Flagged rows often hold nulls (no confidence, no box), so they are
+    # matched null-safely when set apart from the clean rows.
+    clean = null_safe_anti_join(dets, problems.select(*spatial.DETECTION_COLUMNS), spatial.DETECTION_COLUMNS)
     write_parquet(clean, f"{target}/clean")
     return spark.read.parquet(f"{target}/quarantine")
 

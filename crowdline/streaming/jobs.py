@@ -327,7 +327,10 @@ def refresh_stats(files: DataFrame, stats: str, store: str, checkpoint: str, ava
         dates = [r[0] for r in touched.select("date").distinct().collect()]
         everything = (spark.read.parquet(store)
                       .where((F.col("batch") <= batch_id) & F.col("date").isin(dates)).drop("batch"))
-        rows = everything.join(touched.drop("date"), ["camera_id", "minute"], "left_semi")
+        t = touched.drop("date")
+        rows = everything.join(
+            t, everything["camera_id"].eqNullSafe(t["camera_id"]) & (everything["minute"] == t["minute"]),
+            "left_semi")
         _stats_table_upsert(spark, archive_stats(rows.drop("minute", "date")), stats)
 
     return _start(files, process, checkpoint, available_now)

@@ -32,3 +32,22 @@ def test_range_read_prunes_date_partitions(spark):
     assert "camera_id" in plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
     rows = df.collect()
     assert rows and all(r.camera_id == 101 for r in rows)
+
+
+def test_detection_quarantine_and_clean_rows_split_the_detections(spark):
+    from crowdline.plans import occupancy
+    root = data_dir("odd")
+    target = f"{tempfile.mkdtemp(prefix='run-')}/checks"
+    quarantine = occupancy.detection_checks(spark, root, target)
+    clean = spark.read.parquet(f"{target}/clean")
+    dets = spark.read.parquet(f"{root}/detections.parquet")
+    cols = ["frame_id", "class_id", "confidence", "x1", "y1", "x2", "y2"]
+    flagged = quarantine.select(*cols, "copies").collect()
+    # Every stored row is either clean or one of the copies of a flagged row.
+    assert clean.count() + sum(r.copies for r in flagged) == dets.count()
+    cond = None
+    for c in cols:
+        e = clean[c].eqNullSafe(quarantine[c])
+        cond = e if cond is None else cond & e
+    assert clean.join(quarantine.select(*cols), cond, "left_semi").count() == 0
+    assert all(r.reasons == sorted(set(r.reasons)) and r.reasons for r in quarantine.collect())
