@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from crowdline.llm.texts import lower_ascii, read_documents
+from crowdline.llm.texts import lower_ascii, one_row_each, read_documents
 
 PREFIX_CHARS = 128
 
@@ -37,8 +37,8 @@ FROM d WINDOW w AS (PARTITION BY text_sha256)
 
 
 def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Groups of two or more equal texts: ``text_sha256``, ``keep_id``,
-    ``group_size`` and ``keep_rows``, the rows that carry ``keep_id``."""
+    """Groups of two or more equal texts: ``text_sha256``, ``keep_id``
+    and ``group_size``."""
     text = lower_ascii(F.col(text_col))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text")).select(
         "id", "text", F.octet_length("text").alias("length"),
@@ -51,12 +51,8 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     else:
         hashed = (rows.select("id", "length", "prefix", digest)
                   .join(alike, ["length", "prefix"], "left_semi").select("id", "text_sha256"))
-    by_id = hashed.groupBy("text_sha256", "id").agg(F.count("*").alias("n"))
-    best = F.max(F.struct("id", "n"))
-    return (by_id.groupBy("text_sha256").agg(best.alias("best"), F.sum("n").alias("group_size"))
-            .filter("group_size > 1")
-            .select("text_sha256", F.col("best.id").alias("keep_id"), "group_size",
-                    F.col("best.n").alias("keep_rows")))
+    return (hashed.groupBy("text_sha256").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+            .filter("group_size > 1").checkpoint())
 
 
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -78,17 +74,11 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without their copies, all columns unchanged."""
-    groups = copy_groups(docs, id_col, text_col).checkpoint()
-    rows = docs.select(F.struct("*").alias("row"),
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"),
                        F.sha2(lower_ascii(F.col(text_col)), 256).alias("text_sha256"))
-    kept = rows.join(groups, "text_sha256", "left").filter(
-        F.col("group_size").isNull() | F.col("row")[id_col].eqNullSafe(F.col("keep_id")))
-    if groups.filter("keep_rows > 1").isEmpty():
-        return kept.select("row.*")
-    once = kept.filter("coalesce(keep_rows, 1) = 1").select("row")
-    repeated = (kept.filter("keep_rows > 1").groupBy("text_sha256")
-                .agg(F.any_value("row").alias("row")).select("row"))
-    return once.unionByName(repeated).select("row.*")
+    kept = rows.join(copy_groups(docs, id_col, text_col), "text_sha256", "left").filter(
+        F.col("group_size").isNull() | F.col("id").eqNullSafe(F.col("keep_id")))
+    return one_row_each(kept, ["id", "text_sha256"]).select("row.*")
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -71,3 +71,16 @@ def map_texts(df: DataFrame, text_col: str, new_columns: str,
                     names=names)
 
     return df.mapInArrow(run, schema)
+
+
+def one_row_each(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep one of the rows that repeat all ``keys``; the others hold a column
+    ``row``.  Repeats are rare, so rows without them are not shuffled."""
+    repeated = rows.groupBy(*keys).agg(F.count("*").alias("n")).filter("n > 1").select(*keys).checkpoint()
+    if repeated.isEmpty():
+        return rows.select("row")
+    same = [rows[key].eqNullSafe(repeated[key]) for key in keys]
+    once = rows.join(repeated, same, "left_anti").select("row")
+    merged = (rows.join(repeated, same, "left_semi").groupBy(*keys)
+              .agg(F.any_value("row").alias("row")).select("row"))
+    return once.unionByName(merged)
