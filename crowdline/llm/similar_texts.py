@@ -25,7 +25,7 @@ empty result.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdline.llm.components import connected
-from crowdline.llm.texts import map_texts, one_row_each, read_documents, written
+from crowdline.llm.texts import map_groups, map_texts, one_row_each, read_documents, written
 from crowdline.operators.joins import small_side
 
 WORDS = 5
@@ -105,36 +105,6 @@ def sampler() -> Callable[[str | None], tuple]:
     return sample
 
 
-def map_groups(df: DataFrame, function: Callable[[pa.Table], list[tuple]], schema: str,
-               names: list[str], types: list[pa.DataType]) -> DataFrame:
-    """Apply a function to the rows of each ``group``, a long column; its groups
-    have a bounded size."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def result(rows: list[tuple]) -> pa.RecordBatch:
-            columns = zip(*rows, strict=True) if rows else [[] for _ in names]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, type=t) for c, t in zip(columns, types, strict=True)], names=names)
-
-        waiting: list[pa.RecordBatch] = []
-        for batch in batches:
-            if waiting and batch.num_rows and batch["group"][-1] == waiting[0]["group"][0]:
-                waiting.append(batch)
-                continue
-            table = pa.Table.from_batches([*waiting, batch])
-            keys = table["group"].to_numpy()
-            ends = [*(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()]
-            rows, start = [], 0
-            for end in ends:
-                rows += function(table.slice(start, end - start))
-                start = end
-            waiting = [b for b in table.slice(start).combine_chunks().to_batches() if b.num_rows]
-            yield result(rows)
-        if waiting:
-            yield result(function(pa.Table.from_batches(waiting)))
-
-    return df.repartition("group").sortWithinPartitions("group").mapInArrow(run, schema)
-
-
 def in_blocks(rows: DataFrame, owner: str, size: str, key: str) -> DataFrame:
     """Deal each owner's rows into blocks, and give every pair of blocks a
     ``group``; ``block`` is null where rows of one block meet each other."""

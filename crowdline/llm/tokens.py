@@ -135,18 +135,28 @@ def decode_tokens(encoded: DataFrame, vocabulary: str, ids_col: str = "token_ids
     return map_texts(encoded, ids_col, "decoded_text string", make)
 
 
-def encode_documents(spark: SparkSession, docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """Encode every text and decode the ids again, with digests of both."""
-    folder = folder or os.environ["TOKENIZER_DIR"]
-    vocabulary = read_vocabulary(f"{folder}/byte_bpe_50k.json")
-    encoded = encode_texts(docs.select("doc_id", "text"), vocabulary).select(
+def folder_vocabulary(folder: str | None = None) -> str:
+    """The byte-level vocabulary in a folder, or in the one ``TOKENIZER_DIR`` names."""
+    return read_vocabulary(f"{folder or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+
+
+def encode_round_trip(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
+    """Replace the text by ``n_tokens``, ``token_ids`` and ``restored``, whether
+    the decoded ids give the text again."""
+    rows = docs.withColumn("text_hash", F.sha2(F.coalesce(text_col, F.lit("")), 256))
+    encoded = encode_texts(rows, vocabulary, text_col).withColumn("kept_ids", F.col("token_ids"))
+    decoded = decode_tokens(encoded, vocabulary)
+    return (decoded.withColumn("restored", F.sha2("decoded_text", 256) == F.col("text_hash"))
+            .withColumn("n_tokens", F.size("kept_ids").cast("long"))
+            .withColumnRenamed("kept_ids", "token_ids").drop("decoded_text", "text_hash"))
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts and digests of the ids and of the decoded text, per document."""
+    vocabulary = folder_vocabulary()
+    encoded = encode_texts(read_documents(spark, root).select("doc_id", "text"), vocabulary).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         "token_ids")
     return decode_tokens(encoded, vocabulary).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded_text", 256).alias("decoded_sha256"))
-
-
-def document_tokens(spark: SparkSession, root: str) -> DataFrame:
-    """Token counts and digests of the ids and of the decoded text, per document."""
-    return encode_documents(spark, read_documents(spark, root))
