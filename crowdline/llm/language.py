@@ -76,7 +76,8 @@ def classifier(dictionaries: dict[str, bytes]) -> Callable[[str | None], tuple[s
 
     def classify(text: str | None) -> tuple[str, float, float]:
         words = plain_words(text or "")
-        if not words or not coders:
+        # Word characters include signs such as ½, which are no letters.
+        if not words or not coders or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, 0.0
         blocks = [words[i:i + BLOCK] for i in range(0, len(words), BLOCK)]
         sizes = [sum(len(coder.compress(block)) for block in blocks) for _, coder in coders]

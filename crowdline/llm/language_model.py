@@ -28,9 +28,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, _parse_datatype_string
 
 from crowdline.llm.language import held_out
-from crowdline.llm.texts import ROWS_AT_ONCE, map_groups, read_documents, written
+from crowdline.llm.texts import ROWS_AT_ONCE, map_groups, read_documents, without, written
 
 SEGMENT_TOKENS = 500_000
 SEGMENT_BITS = 1 << 20
@@ -47,6 +48,7 @@ END = np.uint64(xxhash.xxh64_intdigest(b" end"))
 _random = np.random.default_rng(5)
 _FIRST, _SECOND, _SINGLE = _random.integers(0, 2**63, 3, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PROBE = _random.integers(0, 2**63, PROBES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_LEVEL = np.arange(TOP_LEVEL, dtype=np.uint64) * _FIRST
 
 
 def reader() -> Callable[[list[str | None]], tuple[np.ndarray, np.ndarray]]:
@@ -175,7 +177,7 @@ def build_filter(texts: DataFrame, words: DataFrame, total: int) -> np.ndarray:
 
 def places(grams: np.ndarray, level: int) -> Iterator[np.ndarray]:
     """The bits of (n-gram, level) inside its segment."""
-    salted = grams ^ (np.uint64(level) * _FIRST)
+    salted = grams ^ _LEVEL[level]
     for factor in _PROBE:
         yield (((salted ^ (salted >> np.uint64(29))) * factor) >> np.uint64(44)).astype(np.int64)
 
@@ -229,11 +231,14 @@ def frequent_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
     return codes[order], found["n"].to_numpy(np.int64)[order], least
 
 
-def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") -> DataFrame:
     """Replace the text by ``n_tokens``, ``n_known``, ``train_tokens``,
     ``base_score`` (single words, exact counts) and ``score`` (the filter's model),
-    both log10 probabilities of the whole text."""
+    both log10 probabilities of the whole text.  Columns of these names are replaced."""
     spark = docs.sparkSession
+    own = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    rest = without(docs, own, text_col).drop(text_col)
+    docs = docs.select(F.struct(*(F.col(f"`{c}`") for c in rest.columns)).alias("row"), F.col(text_col).alias("text"))
     texts = training.select(text_col)
     words = written(count_words(texts), "word-counts")
     totals = words.agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).first()
@@ -241,9 +246,6 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     frequent, counts, least = frequent_words(words)
     norm = total + 0.5 * (distinct + 1)
     model = spark.sparkContext.broadcast((build_filter(texts, words, total), frequent, counts))
-    place = docs.schema.names.index(text_col)
-    others = [i for i in range(len(docs.schema)) if i != place]
-    kept = [docs.schema.names[i] for i in others]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, frequent, counts = model.value
@@ -251,7 +253,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
-                codes, starts = read(part.column(place).to_pylist())
+                codes, starts = read(part.column(1).to_pylist())
                 at = np.minimum(np.searchsorted(frequent, codes), max(len(frequent) - 1, 0))
                 found = frequent[at] == codes if len(frequent) else np.zeros(len(codes), bool)
                 known = np.where(found, np.log10((counts[at] + 0.5) / norm), 0) if len(frequent) else found
@@ -259,24 +261,24 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                 ends = np.append(starts[1:], len(codes))
                 rare_at = np.searchsorted(rare, np.append(starts, len(codes))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(i) for i in others]
-                    + [pa.array(ends - starts), pa.array(np.add.reduceat(found.astype(np.int64), starts)),
-                       pa.array(np.add.reduceat(known.astype(float), starts)),
-                       pa.array(np.add.reduceat(log_probabilities(table, codes, starts, total, distinct), starts)),
-                       pa.ListArray.from_arrays(pa.array(rare_at), pa.array(codes[rare].view(np.int64)))],
-                    names=kept + ["n_tokens", "n_frequent", "frequent_score", "score", "rare"])
-
-    fields = ", ".join(f"`{docs.schema[i].name}` {docs.schema[i].dataType.simpleString()}" for i in others)
-    scored = written(docs.mapInArrow(
-        score, f"{fields}, n_tokens long, n_frequent long, frequent_score double, score double, rare array<long>")
-        .withColumn("row_number", F.monotonically_increasing_id()), "scored")
+                    [part.column(0), pa.array(ends - starts),
+                     pa.array(np.add.reduceat(found.astype(np.int64), starts)),
+                     pa.array(np.add.reduceat(known.astype(float), starts)),
+                     pa.array(np.add.reduceat(log_probabilities(table, codes, starts, total, distinct), starts)),
+                     pa.ListArray.from_arrays(pa.array(rare_at), pa.array(codes[rare].view(np.int64)))],
+                    names=scored_schema.names)
+
+    scored_schema = StructType([docs.schema["row"], *_parse_datatype_string(
+        "n_tokens long, n_frequent long, frequent_score double, score double, rare array<long>").fields])
+    scored = written(docs.mapInArrow(score, scored_schema)
+                     .withColumn("row_number", F.monotonically_increasing_id()), "scored")
     rare = scored.select("row_number", F.explode("rare").alias("word")).join(
         words.filter(F.col("n") < max(least, 1)), "word", "left")
     sums = rare.groupBy("row_number").agg(
         F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / norm)).alias("rare_score"), F.count("n").alias("n_rare"))
     zero = F.lit(0)
     return scored.join(sums, "row_number", "left").select(
-        *kept, "n_tokens",
+        "row.*", "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", zero)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("frequent_score") + F.coalesce("rare_score", zero)).alias("base_score"), "score")

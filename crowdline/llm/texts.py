@@ -39,16 +39,24 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without(df: DataFrame, names: list[str], but: str) -> DataFrame:
+    """Leave out columns that new ones replace, except the one they are made of."""
+    taken = {name.lower() for name in names}
+    return df.select(*(f"`{c}`" for c in df.columns if c == but or c.lower() not in taken))
+
+
 def map_texts(df: DataFrame, text_col: str, new_columns: str,
               make: Callable[[], Callable[[str | None], tuple]]) -> DataFrame:
     """Replace the text column by columns that a function computes from it.
 
     ``make`` runs once per task and returns the function, which takes one text
-    (or null; a list of numbers works too) and returns one value per new column.  ``new_columns`` names and
-    types them as in a table definition.  The other columns pass unchanged.
+    (or null; a list of numbers works too) and returns one value per new column.
+    ``new_columns`` names and types them as in a table definition.  The other
+    columns pass unchanged; those named like a new one are replaced.
     """
-    kept = [f for f in df.schema.fields if f.name != text_col]
     added = _parse_datatype_string(new_columns).fields
+    df = without(df, [f.name for f in added], text_col)
+    kept = [f for f in df.schema.fields if f.name != text_col]
     schema = StructType(kept + added)
     types = [f.type for f in to_arrow_schema(StructType(added))]
     names = [f.name for f in schema.fields]

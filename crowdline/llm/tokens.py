@@ -143,12 +143,16 @@ def folder_vocabulary(folder: str | None = None) -> str:
 def encode_round_trip(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
     """Replace the text by ``n_tokens``, ``token_ids`` and ``restored``, whether
     the decoded ids give the text again."""
-    rows = docs.withColumn("text_hash", F.sha2(F.coalesce(text_col, F.lit("")), 256))
-    encoded = encode_texts(rows, vocabulary, text_col).withColumn("kept_ids", F.col("token_ids"))
-    decoded = decode_tokens(encoded, vocabulary)
-    return (decoded.withColumn("restored", F.sha2("decoded_text", 256) == F.col("text_hash"))
-            .withColumn("n_tokens", F.size("kept_ids").cast("long"))
-            .withColumnRenamed("kept_ids", "token_ids").drop("decoded_text", "text_hash"))
+    def make() -> Callable[[str | None], tuple]:
+        encode, encoding = chunk_encoder(vocabulary), load_encoding(vocabulary)
+
+        def round_trip(text: str | None) -> tuple:
+            ids = encode(text)
+            return len(ids), ids, encoding.decode(ids.tolist()) == (text or "")
+
+        return round_trip
+
+    return map_texts(docs, text_col, "n_tokens long, token_ids array<int>, restored boolean", make)
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
