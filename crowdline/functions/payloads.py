@@ -21,9 +21,10 @@ from crowdline.functions.times import DASHED_LAYOUT, SECOND_LAYOUT, parse_utc_an
 # One key: value pair.  Keys and string values are quoted with ' or ";
 # other values are integer literals.
 PAIR_PATTERN = r"""('[^']*'|"[^"]*")\s*:\s*('[^']*'|"[^"]*"|-?[0-9]+)"""
-# A whole payload: braces around zero or more pairs separated by commas.
+# A whole payload: braces around zero or more pairs separated by commas.  The
+# repeat is possessive, so long payloads need no deep call stack.
 DICT_PATTERN = (r"^\s*\{\s*(?:" + PAIR_PATTERN + r"(?:\s*,\s*" + PAIR_PATTERN
-                + r")*)?\s*\}\s*$")
+                + r")*+)?\s*\}\s*$")
 BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
 
 TIME_KEY = "time"

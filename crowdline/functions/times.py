@@ -74,8 +74,8 @@ def utc_text(ts, layout: str = SECOND_LAYOUT) -> Column:
 # Zero-padded layouts: every field sits at a fixed position, so one anchored
 # pattern check followed by substrings reads them.
 _LAYOUT_PATTERNS = {
-    SECOND_LAYOUT: r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
-    DASHED_LAYOUT: r"^[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}-[0-9]{2}-[0-9]{2}$",
+    SECOND_LAYOUT: r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
+    DASHED_LAYOUT: r"^[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}-[0-9]{2}-[0-9]{2}\z",
 }
 
 
@@ -87,7 +87,7 @@ def parse_utc(text, layout: str = SECOND_LAYOUT) -> Column:
     """
     t = _col(text)
     if layout == DATE_LAYOUT:
-        d = F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, DATE_LAYOUT))
+        d = F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(t, DATE_LAYOUT))
         return F.timestamp_seconds(F.unix_date(d).cast("long") * SECONDS_PER_DAY)
     ok = t.rlike(_LAYOUT_PATTERNS[layout])
     d = F.try_to_date(F.substring(t, 1, 10), DATE_LAYOUT)

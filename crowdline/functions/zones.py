@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A counts key names its zone as 'zone' + optional '_' + the whole number.
-ZONE_KEY_PATTERN = r"^zone_?([0-9]+)$"
+ZONE_KEY_PATTERN = r"^zone_?([0-9]+)\z"
 # A zone name: the same form in any letter case, outer white space ignored.
-ZONE_NAME_PATTERN = r"^(?i)zone_?([0-9]+)$"
+ZONE_NAME_PATTERN = r"^\s*(?i)zone_?([0-9]+)\s*\z"
 
 
 def _digits_to_int(digits: Column) -> Column:
@@ -22,7 +22,7 @@ def zone_id_from_key(key: Column) -> Column:
 
 def zone_id_from_name(name: Column) -> Column:
     """As ``zone_id_from_key``, ignoring letter case and outer white space."""
-    return _digits_to_int(F.regexp_extract(F.trim(name), ZONE_NAME_PATTERN, 1))
+    return _digits_to_int(F.regexp_extract(name, ZONE_NAME_PATTERN, 1))
 
 
 def entity_key(prefix: str, *parts) -> Column:

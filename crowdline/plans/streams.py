@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from crowdline.operators import aggregates as agg
 from crowdline.operators.messages import decode_messages, dedupe_messages, valid_messages
 from crowdline.operators.sinks import merge_by_key, path_exists, write_parquet
-from crowdline.operators import windows as win
 from crowdline.plans.archive import ARCHIVE_MINUTE_STATS_SQL, archive_stats, read_stats, write_stats
-from crowdline.plans.history import RECORD_COLUMNS
+from crowdline.schemas import LATEST_SCHEMA, MESSAGE_SCHEMA, RECORDS_SCHEMA
 from crowdline.session import scratch_path
 from crowdline.sources.archive import parse_archive_files
 from crowdline.sources.tables import read_table
@@ -23,6 +22,21 @@ from crowdline.streaming.state import batch_ids
 STATS_COLUMNS = ("camera_id", "time", "id_zone", "min", "max", "mean", "total")
 
 
+RUN_DOCUMENTS = "camera_id long, run_start long, minute timestamp, n_messages long, name string, document string"
+RUN_STATS = ("camera_id long, run_start long, id_zone int, minute timestamp, n_messages long, "
+             "min double, max double, mean double, total double")
+MINUTE_DOCUMENTS = "camera_id long, minute timestamp, name string, document string, n_readings long"
+ZONE_COUNTS = "camera_id long, id_zone int, time timestamp, count long"
+
+
+def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A sink's rows; none if its stream had no input."""
+    empty = spark.createDataFrame([], schema)
+    # Columns that partition the sink's folders are not among its rows' own.
+    return (spark.read.schema(empty.schema).parquet(path).select(*empty.columns)
+            if path_exists(spark, path) else empty)
+
+
 def _dirs(spark: SparkSession, name: str) -> str:
     return scratch_path(spark, name)
 
@@ -31,7 +45,7 @@ def message_scan(spark: SparkSession, root: str) -> DataFrame:
     """The log read as a stream from the earliest offset, stored unchanged."""
     base = _dirs(spark, "message-scan")
     jobs.run_to_end(jobs.scan_messages(message_stream(spark, root), f"{base}/log", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/log")
+    return _stored(spark, f"{base}/log", MESSAGE_SCHEMA)
 
 
 def history_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +53,7 @@ def history_ingest(spark: SparkSession, root: str) -> DataFrame:
     base = _dirs(spark, "history-ingest")
     jobs.run_to_end(jobs.ingest_history(message_stream(spark, root), f"{base}/records",
                                         f"{base}/quarantine", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/records").select(*RECORD_COLUMNS)
+    return _stored(spark, f"{base}/records", RECORDS_SCHEMA)
 
 
 def legacy_history_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +61,7 @@ def legacy_history_ingest(spark: SparkSession, root: str) -> DataFrame:
     base = _dirs(spark, "legacy-ingest")
     jobs.run_to_end(jobs.ingest_legacy(message_stream(spark, root), f"{base}/records",
                                        f"{base}/report", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/records").select(*RECORD_COLUMNS)
+    return _stored(spark, f"{base}/records", RECORDS_SCHEMA)
 
 
 def export_zone_counts(spark: SparkSession, root: str, jdbc: dict | None = None) -> DataFrame:
@@ -57,12 +71,12 @@ def export_zone_counts(spark: SparkSession, root: str, jdbc: dict | None = None)
                                        f"{base}/checkpoint", export=True, jdbc=jdbc))
     if jdbc:
         return spark.read.jdbc(jdbc["url"], jdbc["table"], properties=jdbc.get("properties") or {})
-    return spark.read.parquet(f"{base}/rows").select("camera_id", "id_zone", "time", "count")
+    return _stored(spark, f"{base}/rows", ZONE_COUNTS)
 
 
 def _latest_state(spark: SparkSession, folder: str) -> DataFrame:
     ids = batch_ids(spark, folder)
-    return spark.read.parquet(f"{folder}/batch={ids[-1]}")
+    return _stored(spark, f"{folder}/batch={ids[-1] if ids else 0}", LATEST_SCHEMA)
 
 
 def stream_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -100,26 +114,19 @@ def stream_minute_runs(spark: SparkSession, root: str) -> DataFrame:
     base = _dirs(spark, "minute-runs-stream")
     jobs.run_to_end(jobs.minute_runs_stream(message_stream(spark, root), f"{base}/runs",
                                             f"{base}/state", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/runs").drop("date")
+    return _stored(spark, f"{base}/runs", RUN_STATS)
 
 
 def minute_batch_job(spark: SparkSession, root: str) -> DataFrame:
     """The main consumer: minute runs archived as JSON files with their
-    statistics upserted; the result lists every run, the still-open last
-    run of each camera included."""
+    statistics upserted; the result lists every archived run, the last one of
+    each camera included."""
     base = _dirs(spark, "minute-batch")
     jobs.run_to_end(jobs.minute_runs_stream(
         message_stream(spark, root), f"{base}/runs", f"{base}/state", f"{base}/checkpoint",
         archive=f"{base}/archive", stats=f"{base}/stats", index=f"{base}/index"))
-    cols = ["camera_id", "run_start", "minute", "n_messages", "name", "document"]
-    ids = batch_ids(spark, f"{base}/state")
-    pending = spark.read.parquet(f"{base}/state/batch={ids[-1]}")
-    open_docs = win.documents(win.with_runs(pending), ("camera_id", "run_start", "minute")).select(
-        "camera_id", "run_start", "minute", F.col("n").alias("n_messages"),
-        win.archive_name(F.col("minute")).alias("name"), "document")
-    closed = spark.read.parquet(f"{base}/index").select(*cols) if path_exists(spark, f"{base}/index") \
-        else open_docs.limit(0)
-    return closed.unionByName(open_docs)
+    jobs.store_open_runs(spark, f"{base}/runs", f"{base}/state", f"{base}/archive", f"{base}/stats", f"{base}/index")
+    return _stored(spark, f"{base}/index", RUN_DOCUMENTS)
 
 
 def archive_by_minute(spark: SparkSession, root: str) -> DataFrame:
@@ -127,7 +134,7 @@ def archive_by_minute(spark: SparkSession, root: str) -> DataFrame:
     base = _dirs(spark, "archive")
     jobs.run_to_end(jobs.archive_stream(message_stream(spark, root), f"{base}/files", f"{base}/messages",
                                         f"{base}/index", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/index").select("camera_id", "minute", "name", "document", "n_readings")
+    return _stored(spark, f"{base}/index", MINUTE_DOCUMENTS)
 
 
 def _frame_job(spark: SparkSession, root: str, publish: bool) -> DataFrame:

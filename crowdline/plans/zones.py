@@ -84,7 +84,7 @@ SEED_ZONES_SQL = "SELECT DISTINCT * FROM zones"
 ZONE_NAME_IDS_SQL = """
 SELECT camera_id, id_zone, name_zone, parsed_id, COALESCE(parsed_id = id_zone, false) AS matches
 FROM (SELECT DISTINCT camera_id, id_zone, name_zone,
-             TRY_CAST(NULLIF(regexp_extract(trim(name_zone), '^(?i)zone_?([0-9]+)$', 1), '') AS INTEGER) AS parsed_id
+             TRY_CAST(NULLIF(regexp_extract(name_zone, '^\s*(?i)zone_?([0-9]+)\s*$', 1), '') AS INTEGER) AS parsed_id
       FROM zones) z
 """
 
@@ -106,7 +106,7 @@ WITH z AS (SELECT DISTINCT * FROM zones),
               CASE WHEN c.camera_id IS NULL THEN 'unknown_camera' END,
               CASE WHEN c.camera_id IS NOT NULL AND list_bool_or(list_transform(z.polygon,
                    lambda v: v.x < 0 OR v.y < 0 OR v.x > c.width OR v.y > c.height)) THEN 'outside_frame' END,
-              CASE WHEN NOT COALESCE(TRY_CAST(NULLIF(regexp_extract(trim(z.name_zone), '^(?i)zone_?([0-9]+)$', 1), '')
+              CASE WHEN NOT COALESCE(TRY_CAST(NULLIF(regexp_extract(z.name_zone, '^\s*(?i)zone_?([0-9]+)\s*$', 1), '')
                    AS INTEGER) = z.id_zone, false) THEN 'name_mismatch' END], lambda x: x IS NOT NULL)) AS reasons
            FROM z LEFT JOIN cameras c ON c.camera_id = z.camera_id)
 SELECT * FROM r WHERE len(reasons) > 0

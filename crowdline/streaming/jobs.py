@@ -3,7 +3,7 @@ returns the started ``StreamingQuery``."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,10 +14,8 @@ from crowdline.operators import spatial
 from crowdline.operators import windows as win
 from crowdline.operators.sinks import merge_newer, upsert, write_documents
 from crowdline.schemas import LATEST_SCHEMA, MESSAGE_KEY, STATS_KEY
-from crowdline.streaming.state import read_state, write_state
-
-# How long a redelivered copy may trail the original, by arrival time.
-REDELIVERY_DELAY = "10 minutes"
+from crowdline.streaming.processed import PROCESSED_SCHEMA, unprocessed, with_messages
+from crowdline.streaming.state import batch_ids, read_state, write_state
 
 COUNTS_TYPE = T.MapType(T.StringType(), T.LongType())
 OPEN_MESSAGE_SCHEMA = T.StructType([
@@ -37,13 +35,21 @@ def _start(stream: DataFrame, process, checkpoint: str, available_now: bool = Tr
     return writer.start()
 
 
-def exactly_once(stream: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
-    """Drop redelivered copies of a message (same topic, partition, offset).
+def _start_once(messages: DataFrame, process, checkpoint: str, available_now: bool = True):
+    """Start a job that processes each message once, however late it or a copy
+    of it arrives.  The offsets processed are kept beside the checkpoint."""
+    folder = f"{checkpoint}-processed"
 
-    Copies carry the same arrival timestamp, so a watermark on it bounds the
-    dedupe state to the redelivery delay.
-    """
-    return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(list(MESSAGE_KEY))
+    def once(df, batch_id):
+        if df.isEmpty():
+            return
+        processed = read_state(df.sparkSession, folder, batch_id, PROCESSED_SCHEMA)
+        new = unprocessed(df, processed)
+        if not new.select("offset").isEmpty():
+            process(new, batch_id)
+        write_state(with_messages(processed, df), folder, batch_id)
+
+    return _start(messages, once, checkpoint, available_now)
 
 
 def scan_messages(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True):
@@ -64,8 +70,6 @@ def ingest_history(stream: DataFrame, records: str, quarantine: str, checkpoint:
     undecodable messages go to the quarantine with their reason.
     """
     def process(df, batch_id):
-        if df.isEmpty():
-            return
         dec = msg.decode_messages(df, keep=("value",)).persist()
         rows = msg.history_rows(dec).withColumn("date", utc_date("time"))
         rows.write.mode("overwrite").partitionBy("date").parquet(f"{records}/batch={batch_id}")
@@ -73,7 +77,7 @@ def ingest_history(stream: DataFrame, records: str, quarantine: str, checkpoint:
             .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
         dec.unpersist()
 
-    return _start(exactly_once(stream), process, checkpoint, available_now)
+    return _start_once(stream, process, checkpoint, available_now)
 
 
 def ingest_legacy(stream: DataFrame, records: str, report: str, checkpoint: str,
@@ -88,8 +92,6 @@ def ingest_legacy(stream: DataFrame, records: str, report: str, checkpoint: str,
     from crowdline.operators.sinks import append_jdbc
 
     def process(df, batch_id):
-        if df.isEmpty():
-            return
         dec = msg.decode_messages(df.where(F.col("topic") == msg.LEGACY_TOPIC))
         rows, missing = msg.legacy_fan_out(dec)
         if export:
@@ -103,7 +105,7 @@ def ingest_legacy(stream: DataFrame, records: str, report: str, checkpoint: str,
             out.write.mode("overwrite").parquet(f"{records}/batch={batch_id}")
         missing.write.mode("overwrite").parquet(f"{report}/batch={batch_id}")
 
-    return _start(exactly_once(stream), process, checkpoint, available_now)
+    return _start_once(stream, process, checkpoint, available_now)
 
 
 def latest_from_messages(valid: DataFrame) -> DataFrame:
@@ -124,14 +126,12 @@ def keep_latest(stream: DataFrame, state: str, checkpoint: str, available_now: b
     entry of the keys it carries with its own latest row, unless the stored
     one arrived later (higher offset), and leaves the other keys alone."""
     def process(df, batch_id):
-        if df.isEmpty():
-            return
-        valid = msg.valid_messages(msg.decode_messages(df.dropDuplicates(list(MESSAGE_KEY))))
+        valid = msg.valid_messages(msg.decode_messages(df))
         batch = latest_from_messages(valid)
         store = read_state(df.sparkSession, state, batch_id, LATEST_SCHEMA)
         write_state(merge_newer(store, batch, ("camera_id", "id_zone")), state, batch_id)
 
-    return _start(exactly_once(stream), process, checkpoint, available_now)
+    return _start_once(stream, process, checkpoint, available_now)
 
 
 def _stats_table_upsert(spark, stats: DataFrame, target: str) -> None:
@@ -149,8 +149,6 @@ def minute_stats_stream(stream: DataFrame, stats: str, state: str, checkpoint: s
     table) once the watermark passes its end.
     """
     def process(df, batch_id):
-        if df.isEmpty():
-            return
         spark = df.sparkSession
         prev = read_state(spark, f"{state}/max", batch_id, MAX_SCHEMA).first()
         prev_max = prev[0] if prev else None
@@ -172,7 +170,7 @@ def minute_stats_stream(stream: DataFrame, stats: str, state: str, checkpoint: s
         pending.unpersist()
         valid.unpersist()
 
-    return _start(exactly_once(stream), process, checkpoint, available_now)
+    return _start_once(stream, process, checkpoint, available_now)
 
 
 def _split_runs(pending: DataFrame):
@@ -191,6 +189,29 @@ def _run_file(df: DataFrame) -> DataFrame:
         F.lpad(F.col("run_start").cast("string"), 12, "0"), F.lit(".json")))
 
 
+def _store_runs(rows: DataFrame, runs: str, archive: str | None, stats: str | None, index: str | None) -> None:
+    """Upsert the statistics of runs; with an archive, also write a file per run
+    and let each camera-minute's latest run stand in the stats table."""
+    spark = rows.sparkSession
+    new = win.run_stats(rows).withColumn("date", utc_date("minute")).persist()
+    upsert(spark, new, runs, ("camera_id", "run_start", "id_zone"), "date")
+    if archive:
+        docs = _run_file(win.documents(rows, ("camera_id", "run_start", "minute"))).persist()
+        write_documents(docs, archive)
+        entries = docs.select("camera_id", "run_start", "minute", F.col("n").alias("n_messages"),
+                              win.archive_name(F.col("minute")).alias("name"), "document")
+        upsert(spark, entries.withColumn("date", utc_date("minute")), index, ("camera_id", "run_start"), "date")
+        # A run may arrive after a later one of its minute, so all are compared.
+        minutes = new.select("date", "camera_id", "minute").distinct()
+        latest = (spark.read.schema(new.schema).parquet(runs).join(minutes, ["date", "camera_id", "minute"], "left_semi")
+                  .groupBy("camera_id", "minute", "id_zone")
+                  .agg(F.max_by(F.struct("min", "max", "mean", "total"), "run_start").alias("s")))
+        _stats_table_upsert(spark, latest.select(
+            "camera_id", F.col("minute").alias("time"), "id_zone", "s.*"), stats)
+        docs.unpersist()
+    new.unpersist()
+
+
 def minute_runs_stream(stream: DataFrame, runs: str, state: str, checkpoint: str,
                        archive: str | None = None, stats: str | None = None,
                        index: str | None = None, available_now: bool = True):
@@ -200,38 +221,31 @@ def minute_runs_stream(stream: DataFrame, runs: str, state: str, checkpoint: str
     emitted once the next run of its camera begins.  Emitted run statistics
     are upserted by (camera_id, run_start, id_zone), never by minute.  With
     ``archive``, ``stats`` and ``index`` the job is the main consumer: each
-    run is also archived as its own JSON file, listed in the index, and its
-    statistics replace those of earlier runs of the same camera-minute in
-    the stats table.
+    run is also archived as its own JSON file, listed in the index, and the
+    stats table holds the latest run of each camera-minute.
     """
     def process(df, batch_id):
-        if df.isEmpty():
-            return
         spark = df.sparkSession
         valid = (msg.valid_messages(msg.decode_messages(df)).where(F.col("camera_id").isNotNull())
                  .select(*[f.name for f in OPEN_MESSAGE_SCHEMA.fields]))
         pending = read_state(spark, state, batch_id, OPEN_MESSAGE_SCHEMA).unionByName(valid).persist()
         closed, still_open = _split_runs(pending)
         closed = closed.persist()
-        stats_rows = win.run_stats(closed).persist()
-        upsert(spark, stats_rows.withColumn("date", utc_date("minute")), runs,
-               ("camera_id", "run_start", "id_zone"), "date")
-        if archive:
-            docs = _run_file(win.documents(closed, ("camera_id", "run_start", "minute")))
-            write_documents(docs, archive)
-            entries = docs.select("camera_id", "run_start", "minute", F.col("n").alias("n_messages"),
-                                  win.archive_name(F.col("minute")).alias("name"), "document")
-            upsert(spark, entries.withColumn("date", utc_date("minute")), index, ("camera_id", "run_start"), "date")
-            latest = stats_rows.groupBy("camera_id", "minute", "id_zone").agg(
-                F.max_by(F.struct("min", "max", "mean", "total"), "run_start").alias("s"))
-            _stats_table_upsert(spark, latest.select(
-                "camera_id", F.col("minute").alias("time"), "id_zone", "s.*"), stats)
+        _store_runs(closed, runs, archive, stats, index)
         write_state(still_open.select(*[f.name for f in OPEN_MESSAGE_SCHEMA.fields]), state, batch_id)
-        stats_rows.unpersist()
         closed.unpersist()
         pending.unpersist()
 
-    return _start(exactly_once(stream), process, checkpoint, available_now)
+    return _start_once(stream, process, checkpoint, available_now)
+
+
+def store_open_runs(spark: SparkSession, runs: str, state: str, archive: str, stats: str, index: str) -> None:
+    """Store each camera's open run when the main consumer stops.  After a
+    restart, the longer run replaces it under the same key and file name."""
+    ids = batch_ids(spark, state)
+    if ids:
+        pending = spark.read.schema(OPEN_MESSAGE_SCHEMA).parquet(f"{state}/batch={ids[-1]}")
+        _store_runs(win.with_runs(pending), runs, archive, stats, index)
 
 
 def archive_stream(stream: DataFrame, archive: str, messages_store: str, index: str,
@@ -243,8 +257,6 @@ def archive_stream(stream: DataFrame, archive: str, messages_store: str, index:
     message arriving later lands in the right file.
     """
     def process(df, batch_id):
-        if df.isEmpty():
-            return
         spark = df.sparkSession
         valid = (msg.valid_messages(msg.decode_messages(df))
                  .select(*[f.name for f in OPEN_MESSAGE_SCHEMA.fields])
@@ -269,7 +281,7 @@ def archive_stream(stream: DataFrame, archive: str, messages_store: str, index:
                index, ("camera_id", "minute"), "date")
         docs.unpersist()
 
-    return _start(exactly_once(stream), process, checkpoint, available_now)
+    return _start_once(stream, process, checkpoint, available_now)
 
 
 def frame_occupancy_stream(frames: DataFrame, dets: DataFrame, zones: DataFrame, cameras: DataFrame,
@@ -346,9 +358,3 @@ def archive_file_stream(spark, folder: str, max_files: int | None = None) -> Dat
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified"),
         F.col("value").alias("content"))
-
-
-def stream_records(stream: DataFrame, records: str, quarantine: str, checkpoint: str,
-                   available_now: bool = True):
-    """The stateless history path from messages to fact rows."""
-    return ingest_history(stream, records, quarantine, checkpoint, available_now)

@@ -108,7 +108,10 @@ def _stream_counts(spark, lateness):
     base = tempfile.mkdtemp(prefix="run-")
     os.makedirs(f"{base}/log")
     for i, t in enumerate(_timeline_table()):
-        pq.write_table(t, f"{base}/log/part-{i}.parquet")
+        path = f"{base}/log/part-{i}.parquet"
+        pq.write_table(t, path)
+        # A file stream takes files by modification time.
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     stream = message_stream(spark, f"{base}/log", name=None, max_files=1)
     jobs.run_to_end(jobs.minute_stats_stream(stream, f"{base}/stats", f"{base}/state", f"{base}/ck", lateness))
     rows = spark.read.parquet(f"{base}/stats").collect()

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from crowdline.functions.zones import zone_id_from_name
 from crowdline.operators import messages as msg
 from crowdline.plans import messages as jobs
 from tests.conftest import data_dir
@@ -143,3 +144,22 @@ def test_message_records_and_readings_match_brute_force(spark):
     got_wide = sorted((r.topic, r.partition, r.offset, *[r[f"zone_{n}"] for n in range(1, 8)])
                       for r in jobs.message_readings(spark, root).collect())
     assert got_wide == expect_wide
+
+
+def test_very_long_payloads_and_trailing_newlines(spark):
+    # Made-up payloads: 20,000 keys, the same cut short, and a time that ends in a newline.
+    pairs = ", ".join(f"'zone_{i}': {i}" for i in range(1, 20_001))
+    whole = "{'time': '2024-03-04 08:15:48', " + pairs + "}"
+    rows = [(i, value.encode()) for i, value in enumerate(
+        [whole, whole[:-1], "{'time': '2024-03-04 08:15:48\n', 'zone_1': 1}"])]
+    log = spark.createDataFrame(rows, "offset long, value binary").selectExpr(
+        "CAST('cam-0101' AS BINARY) AS key", "value", "'zone-counts' AS topic", "0 AS partition", "offset",
+        "timestamp_seconds(0) AS timestamp")
+    found = {r.offset: (r.error is None, r.counts and len(r.counts)) for r in msg.decode_messages(log).collect()}
+    assert found[0] == (True, 20_000)
+    assert not found[1][0] and not found[2][0]
+
+
+def test_white_space_around_zone_names(spark):
+    names = spark.createDataFrame([("zone_3\t",), ("\n Zone12 ",), ("zone_3 x",)], "name string")
+    assert [r[0] for r in names.select(zone_id_from_name(F.col("name"))).collect()] == [3, 12, None]

@@ -8,6 +8,7 @@ from crowdline.operators import messages as msg
 from crowdline.operators import windows as win
 from crowdline.plans import ordered, streams
 from crowdline.streaming import jobs
+from crowdline.streaming.processed import PROCESSED_SCHEMA, unprocessed, with_messages
 from crowdline.streaming.sources import message_stream
 from tests.conftest import data_dir
 
@@ -155,3 +156,49 @@ def test_latest_stream_keeps_highest_offset_whatever_the_file_order(spark):
     got = spark.read.parquet(f"{base}/state/batch={batch_ids(spark, f'{base}/state')[-1]}")
     expect = jobs.latest_from_messages(ordered.valid(spark, root))
     assert _rows(got, expect.columns) == _rows(expect)
+
+
+def test_messages_far_behind_the_newest_are_kept_and_late_copies_dropped(spark):
+    root = data_dir("odd")
+    base = tempfile.mkdtemp(prefix="run-")
+    (old, old_path), (new, new_path) = _split_log(root, f"{base}/log")
+    # The newer half comes first, then the older half, then a copy of the newer one.
+    for table, path in ((new, new_path), (old, old_path), (new, f"{base}/log/part-9.parquet")):
+        pq.write_table(table, path)
+        log = message_stream(spark, f"{base}/log", name=None)
+        jobs.run_to_end(jobs.ingest_history(log, f"{base}/records", f"{base}/bad", f"{base}/history-checkpoint"))
+        jobs.run_to_end(jobs.archive_stream(log, f"{base}/files", f"{base}/messages", f"{base}/index",
+                                            f"{base}/archive-checkpoint"))
+    expect = streams.history_ingest(spark, root)
+    assert _rows(spark.read.parquet(f"{base}/records"), expect.columns) == _rows(expect)
+    expect = streams.archive_by_minute(spark, root)
+    assert _rows(spark.read.parquet(f"{base}/index"), expect.columns) == _rows(expect)
+
+
+def test_processed_offsets_become_few_ranges(spark):
+    def messages(*offsets):
+        return spark.createDataFrame([("t", 0, o) for o in offsets], "topic string, partition int, offset long")
+
+    seen = with_messages(spark.createDataFrame([], PROCESSED_SCHEMA), messages(5, 3, 4, 4, 9))
+    seen = with_messages(seen, messages(6, 1 << 20, 7, 8))
+    assert sorted((r["first"], r["last"]) for r in seen.collect()) == [(3, 9), (1 << 20, 1 << 20)]
+    assert sorted(r.offset for r in unprocessed(messages(2, 2, 3, 9, 10), seen).collect()) == [2, 10]
+
+
+def test_tables_of_one_file_several_files_and_none_are_read(spark):
+    root = data_dir("odd")
+    base = tempfile.mkdtemp(prefix="run-")
+    log = spark.read.parquet(f"{root}/messages.parquet")
+    log.repartition(3).write.parquet(f"{base}/many/messages.parquet")
+    log.limit(0).write.parquet(f"{base}/none/messages.parquet")
+    assert _rows(streams.history_ingest(spark, f"{base}/many")) == _rows(streams.history_ingest(spark, root))
+    for job in (streams.message_scan, streams.history_ingest, streams.archive_by_minute, streams.stream_latest,
+                streams.stream_minute_stats, streams.stream_minute_runs, streams.minute_batch_job):
+        assert job(spark, f"{base}/none").count() == 0
+
+
+def test_main_consumer_archives_every_run(spark):
+    root = data_dir("odd")
+    runs = {(r.camera_id, r.run_start, r.minute, r.n_messages) for r in ordered.minute_runs(spark, root).collect()}
+    stored = {(r.camera_id, r.run_start, r.minute, r.n_messages) for r in streams.minute_batch_job(spark, root).collect()}
+    assert stored == runs
