@@ -91,10 +91,11 @@ def classifier(dictionaries: dict[str, bytes]) -> Callable[[str | None], tuple[s
 
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes],
-                       text_col: str = "text", narrow: float = NARROW) -> DataFrame:
-    """Replace the text by ``lang_pred``, ``score``, ``margin`` and ``rejected``."""
+                       text_col: str = "text", narrow: float = NARROW, keep_text: bool = False) -> DataFrame:
+    """Replace the text by ``lang_pred``, ``score``, ``margin`` and ``rejected``;
+    with ``keep_text`` it stays."""
     found = map_texts(docs, text_col, "lang_pred string, score double, margin double",
-                      lambda: classifier(dictionaries))
+                      lambda: classifier(dictionaries), keep_text)
     return found.withColumn(
         "rejected", (F.col("lang_pred") == UNKNOWN) | (F.col("margin") < narrow))
 
@@ -102,9 +103,11 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes],
 def drop_unclear(docs: DataFrame, dictionaries: dict[str, bytes], text_col: str = "text",
                  narrow: float = NARROW) -> DataFrame:
     """The documents whose language is clear, all columns unchanged."""
-    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
-    return (identify_languages(rows, dictionaries, "text", narrow)
-            .filter(~F.col("rejected")).select("row.*"))
+    # Columns are named by position on the way, so that no name clashes.
+    names = docs.columns
+    found = identify_languages(docs.toDF(*map(str, range(len(names)))), dictionaries,
+                               str(names.index(text_col)), narrow, keep_text=True)
+    return found.filter(~F.col("rejected")).select(*(F.col(str(i)).alias(name) for i, name in enumerate(names)))
 
 
 def held_out(id_col: str, folds: int) -> Column:

@@ -39,7 +39,7 @@ MOST_SEGMENTS = 2048
 PROBES = 3
 TOP_LEVEL = 48
 FREQUENT_WORDS = 500_000
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 100_000
 
 # Weight of the pair estimate against the single-word estimate.
 PAIR_WEIGHT = 0.1

@@ -52,7 +52,7 @@ AGREE = 36
 
 # Groups of up to so many sets are sent to every task with their ids.
 BROADCAST_ROWS = 1_000_000
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 100_000
 
 _random = np.random.default_rng(11)
 _PATH = _random.integers(0, 2**63, RUNS + DEEPER, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

@@ -46,8 +46,8 @@ def without(df: DataFrame, names: list[str], but: str) -> DataFrame:
 
 
 def map_texts(df: DataFrame, text_col: str, new_columns: str,
-              make: Callable[[], Callable[[str | None], tuple]]) -> DataFrame:
-    """Replace the text column by columns that a function computes from it.
+              make: Callable[[], Callable[[str | None], tuple]], keep_text: bool = False) -> DataFrame:
+    """Replace the text column (or follow it, with ``keep_text``) by columns that a function computes from it.
 
     ``make`` runs once per task and returns the function, which takes one text
     (or null; a list of numbers works too) and returns one value per new column.
@@ -56,7 +56,7 @@ def map_texts(df: DataFrame, text_col: str, new_columns: str,
     """
     added = _parse_datatype_string(new_columns).fields
     df = without(df, [f.name for f in added], text_col)
-    kept = [f for f in df.schema.fields if f.name != text_col]
+    kept = [f for f in df.schema.fields if keep_text or f.name != text_col]
     schema = StructType(kept + added)
     types = [f.type for f in to_arrow_schema(StructType(added))]
     names = [f.name for f in schema.fields]
@@ -70,7 +70,7 @@ def map_texts(df: DataFrame, text_col: str, new_columns: str,
         function = make()
         for batch in batches:
             place = batch.schema.get_field_index(text_col)
-            others = [i for i in range(batch.num_columns) if i != place]
+            others = [i for i in range(batch.num_columns) if keep_text or i != place]
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
                 values = zip(*(function(read(cell)) for cell in part.column(place)), strict=True)
@@ -78,6 +78,8 @@ def map_texts(df: DataFrame, text_col: str, new_columns: str,
                     [part.column(i) for i in others]
                     + [pa.array(v, type=kind) for v, kind in zip(values, types, strict=True)],
                     names=names)
+        # Workers live on for later tasks; give back what this one's batches took.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

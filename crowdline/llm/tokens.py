@@ -36,7 +36,7 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 # A cut follows a byte where these bits of the rolling hash are zero: one in
 # 1,024.  The hash covers the last 16 bytes.
 CUT_BITS = np.uint32(1023 << 6)
-MEMORY_CHUNKS = 20_000
+MEMORY_CHUNKS = 8_000
 
 _MIX = np.random.default_rng(7).integers(0, 2**32, 256, dtype=np.uint32)
 
