@@ -24,6 +24,13 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
     return readings.dropDuplicates(["seq"])
 
 
+def gathered_readings(readings: DataFrame, keys) -> DataFrame:
+    """As ``distinct_readings``, with the rows of each group of ``keys`` in one
+    partition, so that statistics by those keys need no further shuffle.
+    Copies of a reading are whole-row equal, so they share their group."""
+    return readings.repartition(*keys).dropDuplicates([*keys, "seq"])
+
+
 def wide_stats(df: DataFrame, zones=SEVEN_ZONES, by=()) -> DataFrame:
     """Min, max, total and avg of each zone column, in that order, per group.
 
@@ -53,12 +60,8 @@ def window_seconds(duration) -> int:
 def windowed_wide_stats(readings: DataFrame, zones=SEVEN_ZONES, by=("camera_id",),
                         duration=60) -> DataFrame:
     """Wide statistics per group and tumbling window; ``time`` is the start."""
-    seconds = window_seconds(duration)
-    # Copies of a reading are whole-row equal, so null times can be left out
-    # before the dedupe shuffle rather than after it.
-    timed = (distinct_readings(readings.where(F.col("time").isNotNull()))
-             .withColumn("time", floor_time("time", seconds)))
-    return wide_stats(timed, zones, by=(*by, "time"))
+    timed = readings.where(F.col("time").isNotNull()).withColumn("time", floor_time("time", window_seconds(duration)))
+    return wide_stats(gathered_readings(timed, (*by, "time")), zones, by=(*by, "time"))
 
 
 def window_stats(readings: DataFrame, zones=SEVEN_ZONES, by=("camera_id",),
@@ -77,7 +80,7 @@ def minute_stats(readings: DataFrame, zones=SEVEN_ZONES, by=("camera_id",)) -> D
 
 def instant_stats(readings: DataFrame, zones=SEVEN_ZONES, by=("camera_id",)) -> DataFrame:
     """As ``minute_stats`` but grouped by the exact reading time."""
-    timed = distinct_readings(readings.where(F.col("time").isNotNull()))
+    timed = gathered_readings(readings.where(F.col("time").isNotNull()), (*by, "time"))
     wide = wide_stats(timed, zones, by=(*by, "time"))
     return unpivot_stats(wide, zones, by=(*by, "time"))
 

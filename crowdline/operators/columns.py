@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdline.functions.keys import random_record_id, record_id
-from crowdline.functions.times import epoch_seconds, minute_start, normalize_time, parse_utc, utc_text
+from crowdline.functions.times import minute_start, normalize_time, parse_utc, utc_text
 from crowdline.functions.zones import entity_key as entity_key_column
 from crowdline.functions.zones import zone_id_from_key
 from crowdline.operators.windows import archive_name as archive_name_column
@@ -72,8 +72,3 @@ def add_record_id(df: DataFrame, parts=("topic", "partition", "offset", "zone"),
     """Give each fact row a unique id: derived from ``parts`` (the same on
     every replay), or a fresh random UUID."""
     return df.withColumn(target, record_id(*parts) if deterministic else random_record_id())
-
-
-def epoch_column(df: DataFrame, column: str = "time", target: str = "epoch_s") -> DataFrame:
-    """Whole epoch seconds of a timestamp, rounded down."""
-    return df.withColumn(target, epoch_seconds(column))

@@ -40,21 +40,3 @@ def frames_to_readings(frames: DataFrame, zones: DataFrame, cameras: DataFrame,
     zone of each frame's camera, one wide reading per frame."""
     dets = detect_objects(frames, detector_factory)
     return spatial.frame_occupancy(frames.select("frame_id", "camera_id", "time"), dets, zones, cameras)
-
-
-class OnnxDetector:
-    """A detector backed by an ONNX model run with onnxruntime.
-
-    ``decode`` turns image bytes into the model's input array and ``boxes``
-    turns the model's outputs into ``(class_id, confidence, x1, y1, x2, y2)``
-    tuples; both depend on the model, so the caller supplies them.
-    """
-
-    def __init__(self, model_path: str, decode, boxes):
-        import onnxruntime as ort
-        self.session = ort.InferenceSession(model_path, providers=["CPUExecutionProvider"])
-        self.input = self.session.get_inputs()[0].name
-        self.decode, self.boxes = decode, boxes
-
-    def __call__(self, image: bytes):
-        return self.boxes(self.session.run(None, {self.input: self.decode(image)}))

@@ -111,11 +111,6 @@ def encode_readings(readings: DataFrame, zones=SEVEN_ZONES, base64: bool = False
                            encode_payload(F.col("time"), zones, base64).alias("value"))
 
 
-def encode_messages(readings: DataFrame, zones=SEVEN_ZONES, base64: bool = False) -> DataFrame:
-    """Readings as wire messages keyed by camera code, optionally base64."""
-    return encode_readings(readings, zones, base64=base64, keep=("seq",))
-
-
 def pack_json_batches(decoded: DataFrame) -> DataFrame:
     """One JSON array document per camera and minute of valid messages, in
     offset order, labelled with the minute's archive name."""

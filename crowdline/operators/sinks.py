@@ -3,8 +3,8 @@ writers to external stores.
 
 Plain Parquet has no transactional merge, so keyed upserts rewrite only the
 partitions the new rows touch: old rows of those partitions that the new
-rows do not replace, plus the new rows, are written to a staging folder and
-then swapped in with a dynamic partition overwrite.
+rows do not replace, plus the new rows, are written to a folder beside the
+table and then put in its place with a dynamic partition overwrite.
 """
 
 from __future__ import annotations
@@ -14,14 +14,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdline.session import file_system, remove_folder
+
 log = logging.getLogger(__name__)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists, on whatever file system holds it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = file_system(spark, path)
     return fs.exists(hpath)
 
 
@@ -58,18 +58,17 @@ def publish_messages(df: DataFrame, target, order=("seq",), by=("key",)) -> None
 
     ``target`` is a folder that a file stream or batch scan reads as a
     topic, or a dict with ``servers`` and ``topic`` for a broker (Spark's
-    Kafka sink; the connector must be on the classpath).  Rows are
-    range-partitioned by ``by`` then ``order`` and sorted within each task,
-    so each key's messages leave in order, and a key holding many rows
-    spans several tasks rather than one.
+    Kafka sink; the connector must be on the classpath).  A broker stores
+    messages as they are sent, so one task sends all of a key's messages, in
+    order.  In a folder, files are range-partitioned by ``by`` then ``order``,
+    and a key holding many rows spans several tasks.
     """
     cols = [*by, *order]
-    ordered = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
     if isinstance(target, dict):
-        (ordered.select("key", "value").write.format("kafka")
+        (df.repartition(*by).sortWithinPartitions(*cols).select("key", "value").write.format("kafka")
          .option("kafka.bootstrap.servers", target["servers"]).option("topic", target["topic"]).save())
         return
-    ordered.write.mode("append").parquet(target)
+    df.repartitionByRange(*cols).sortWithinPartitions(*cols).write.mode("append").parquet(target)
 
 
 def cluster_records(df: DataFrame, keys=("time",), partition_col: str | None = "date") -> DataFrame:
@@ -83,10 +82,26 @@ def cluster_records(df: DataFrame, keys=("time",), partition_col: str | None = "
     return df.repartitionByRange(*lead, *keys).sortWithinPartitions(*lead, *keys)
 
 
-def append_records(df: DataFrame, path: str, partition_col: str = "date") -> None:
-    """Append fact rows to the date-partitioned history folder; duplicates stay."""
-    clustered = cluster_records(df, ("time",), partition_col)
-    clustered.write.mode("append").partitionBy(partition_col).parquet(path)
+def append_records(df: DataFrame, path: str, batch_id: int | None = None) -> None:
+    """Append fact rows to the history folder, partitioned by ``date`` and
+    clustered by time; duplicates stay.
+
+    The rows of a stream's batch get a folder of their own (``batch=<id>``),
+    so a replayed batch replaces its rows instead of repeating them.
+    """
+    writer = cluster_records(df).write.partitionBy("date")
+    if batch_id is None:
+        writer.mode("append").parquet(path)
+    else:
+        writer.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
+def _replace(rows: DataFrame, path: str, partition_col: str | None) -> None:
+    """Replace the table, or the partitions that ``rows`` touch."""
+    writer = rows.write.mode("overwrite")
+    if partition_col:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)
+    writer.parquet(path)
 
 
 def upsert(spark: SparkSession, new: DataFrame, path: str, keys, partition_col: str | None = None) -> None:
@@ -96,14 +111,18 @@ def upsert(spark: SparkSession, new: DataFrame, path: str, keys, partition_col:
     The incoming rows must have unique keys, so a replay writes the same
     table.  With ``partition_col``, only partitions that ``new`` touches are
     read and rewritten.
+
+    The merged rows are written in full to ``<path>-pending`` before the table
+    changes.  If a crash cuts the change short, the next upsert repeats it from
+    there first, so no stored row is lost.
     """
-    from crowdline.session import scratch_path
     keys = list(keys)
+    pending = f"{path.rstrip('/')}-pending"
+    if path_exists(spark, f"{pending}/_SUCCESS"):
+        _replace(spark.read.schema(new.schema).parquet(pending), path, partition_col)
+    new = new.checkpoint()
     if not path_exists(spark, path):
-        writer = new.write.mode("overwrite")
-        if partition_col:
-            writer = writer.partitionBy(partition_col)
-        writer.parquet(path)
+        _replace(new, path, partition_col)
         return
     # The stored table has the incoming rows' schema; reading with it also
     # works when earlier writes were empty and left no data files.
@@ -115,14 +134,9 @@ def upsert(spark: SparkSession, new: DataFrame, path: str, keys, partition_col:
         old = old.where(F.col(partition_col).isin(touched))
     kept = null_safe_anti_join(old, new.select(*keys), keys)
     merged = kept.unionByName(new.select(*old.columns))
-    staging = scratch_path(spark, "upsert-staging")
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    if partition_col:
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(path))
-    else:
-        staged.write.mode("overwrite").parquet(path)
+    merged.write.mode("overwrite").parquet(pending)
+    _replace(spark.read.schema(new.schema).parquet(pending), path, partition_col)
+    remove_folder(spark, pending)
 
 
 def null_safe_anti_join(old: DataFrame, new_keys: DataFrame, keys) -> DataFrame:
@@ -191,7 +205,8 @@ def write_documents(df: DataFrame, root: str, path_col: str = "relpath", body_co
     """
     def run(rows):
         import pyarrow.fs as pafs
-        fs, base = pafs.FileSystem.from_uri(root)
+        # Arrow knows Hadoop's s3a file system by the plain name.
+        fs, base = pafs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
         for row in rows:
             target = f"{base.rstrip('/')}/{row[path_col]}"
             fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
@@ -214,9 +229,3 @@ def append_jdbc_counts(df: DataFrame, url: str, table: str, properties: dict | N
     keys = [c for c in ("topic", "partition", "offset") if c in df.columns]
     rows = df.repartition(*keys) if keys else df
     append_jdbc(rows.select("camera_id", "id_zone", "time", "count"), url, table, properties)
-
-
-def upsert_latest(spark: SparkSession, batch: DataFrame, path: str) -> None:
-    """Overwrite the stored latest entry of each camera-zone in ``batch``;
-    entries of other camera-zones stay."""
-    upsert(spark, batch, path, ("camera_id", "id_zone"))

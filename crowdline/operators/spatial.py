@@ -135,8 +135,3 @@ def detection_problems(dets: DataFrame, frames: DataFrame, cameras: DataFrame) -
     reasons = F.array_sort(F.filter(F.array(*checks), lambda c: c.isNotNull()))
     return (m.select(*DETECTION_COLUMNS, "copies", reasons.alias("reasons"))
              .where(F.size("reasons") > 0))
-
-
-def count_per_zone(frames: DataFrame, dets: DataFrame, zones: DataFrame, cameras: DataFrame) -> DataFrame:
-    """Counted people per frame and zone of its camera, 0 when none."""
-    return frame_zone_counts(frames, dets, zones, cameras)

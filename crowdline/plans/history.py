@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from crowdline.functions.times import minute_start, utc_date
 from crowdline.operators import aggregates as agg
 from crowdline.operators.joins import check_zone_references
-from crowdline.operators.sinks import cluster_records, write_parquet
+from crowdline.operators.sinks import cluster_records, create_tables, path_exists, write_parquet
 from crowdline.schemas import RECORDS_SCHEMA
 from crowdline.session import scratch_path
-from crowdline.sources.tables import read_table
+from crowdline.sources.tables import read_table, scan_table
 
 RECORD_COLUMNS = [f.name for f in RECORDS_SCHEMA.fields]
 
@@ -50,15 +50,12 @@ def dedupe_records(spark: SparkSession, root: str, target: str | None = None) ->
 
 
 def zone_reference_check(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Split records into accepted rows and orphans, written apart."""
+    """Split records into accepted rows and orphans, written apart as the
+    partitions of one table."""
     target = target or scratch_path(spark, "zone-references")
-    checked = check_zone_references(_records(spark, root), read_table(spark, root, "zones")).persist()
-    write_parquet(checked.where(~F.col("orphan")).drop("orphan"), f"{target}/accepted")
-    write_parquet(checked.where(F.col("orphan")).drop("orphan"), f"{target}/orphans")
-    checked.unpersist()
-    accepted = spark.read.parquet(f"{target}/accepted").withColumn("orphan", F.lit(False))
-    orphans = spark.read.parquet(f"{target}/orphans").withColumn("orphan", F.lit(True))
-    return accepted.unionByName(orphans).select(*RECORD_COLUMNS, "orphan")
+    checked = check_zone_references(_records(spark, root), read_table(spark, root, "zones"))
+    write_parquet(checked, target, partition_by=("orphan",))
+    return spark.read.schema(checked.schema).parquet(target).select(*RECORD_COLUMNS, "orphan")
 
 
 def cluster_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -84,20 +81,14 @@ def read_history_range(spark: SparkSession, path: str, camera_id: int, start, en
 def history_range(spark: SparkSession, root: str, camera_id: int = 101,
                   start: str = "2024-03-04 09:15:00+00:00", end: str = "2024-03-04 10:45:00+00:00",
                   target: str | None = None) -> DataFrame:
-    """Lay the history out by date and time, then read one camera's range."""
+    """Read one camera's range from the clustered history at ``target``, which
+    is laid out first if it is absent."""
     target = target or scratch_path(spark, "history")
-    rows = _records(spark, root).withColumn("date", utc_date("time"))
-    write_parquet(cluster_records(rows), target, partition_by=("date",))
+    if not path_exists(spark, target):
+        cluster_history(spark, root, target)
     return read_history_range(spark, target, camera_id, start, end)
 
 
-def create_history_table(spark: SparkSession, table: str, location: str) -> None:
-    """Create the history table if absent, partitioned by nothing, stored
-    as Parquet at ``location``."""
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RECORDS_SCHEMA.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet LOCATION '{location}'")
-
-
 def insert_rows(df: DataFrame, table: str) -> None:
     """Insert rows into a catalog table, matching columns by name."""
     spark = df.sparkSession
@@ -105,12 +96,14 @@ def insert_rows(df: DataFrame, table: str) -> None:
     df.select(*columns).write.insertInto(table)
 
 
-def load_warehouse_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Load the records into the warehouse history table and scan it back."""
-    table = table or f"history_{uuid.uuid4().hex[:12]}"
-    create_history_table(spark, table, scratch_path(spark, "warehouse"))
-    insert_rows(_records(spark, root), table)
-    return spark.table(table)
+def load_warehouse_history(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Create the warehouse's tables if absent, load the records into its
+    history table and scan that back."""
+    database = database or f"occupancy_{uuid.uuid4().hex[:12]}"
+    create_tables(spark, database, scratch_path(spark, "warehouse"))
+    rows = _records(spark, root).withColumn("date", utc_date("time"))
+    insert_rows(cluster_records(rows), f"{database}.records")
+    return scan_table(spark, f"{database}.records").select(*RECORD_COLUMNS)
 
 
 HISTORY_MINUTE_STATS_SQL = """

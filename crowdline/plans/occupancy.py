@@ -60,13 +60,13 @@ def detection_checks(spark: SparkSession, root: str, target: str | None = None)
     """Quarantine detection rows that fail validation; clean rows apart."""
     dets, frames, cameras = _tables(spark, root, "detections", "frames", "cameras")
     target = target or scratch_path(spark, "detection-checks")
-    problems = spatial.detection_problems(dets, frames, cameras)
-    write_parquet(problems, f"{target}/quarantine")
+    write_parquet(spatial.detection_problems(dets, frames, cameras), f"{target}/quarantine")
+    problems = spark.read.parquet(f"{target}/quarantine")
     # Flagged rows often hold nulls (no confidence, no box), so they are
     # matched null-safely when set apart from the clean rows.
     clean = null_safe_anti_join(dets, problems.select(*spatial.DETECTION_COLUMNS), spatial.DETECTION_COLUMNS)
     write_parquet(clean, f"{target}/clean")
-    return spark.read.parquet(f"{target}/quarantine")
+    return problems
 
 
 def occupancy_messages(wide: DataFrame, cameras: DataFrame) -> DataFrame:

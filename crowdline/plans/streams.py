@@ -11,7 +11,7 @@ from crowdline.operators import aggregates as agg
 from crowdline.operators.messages import decode_messages, dedupe_messages, valid_messages
 from crowdline.operators.sinks import merge_by_key, path_exists, write_parquet
 from crowdline.plans.archive import ARCHIVE_MINUTE_STATS_SQL, archive_stats, read_stats, write_stats
-from crowdline.schemas import LATEST_SCHEMA, MESSAGE_SCHEMA, RECORDS_SCHEMA
+from crowdline.schemas import LATEST_SCHEMA, MESSAGE_SCHEMA, RECORDS_SCHEMA, TWELVE_ZONES
 from crowdline.session import scratch_path
 from crowdline.sources.archive import parse_archive_files
 from crowdline.sources.tables import read_table
@@ -27,6 +27,8 @@ RUN_STATS = ("camera_id long, run_start long, id_zone int, minute timestamp, n_m
              "min double, max double, mean double, total double")
 MINUTE_DOCUMENTS = "camera_id long, minute timestamp, name string, document string, n_readings long"
 ZONE_COUNTS = "camera_id long, id_zone int, time timestamp, count long"
+FRAME_READINGS = "frame_id long, camera_id long, time timestamp, " + ", ".join(f"{z} long" for z in TWELVE_ZONES)
+FRAME_MESSAGES = "frame_id long, key binary, value binary"
 
 
 def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -143,7 +145,7 @@ def _frame_job(spark: SparkSession, root: str, publish: bool) -> DataFrame:
     dets, zones, cameras = (read_table(spark, root, n) for n in ("detections", "zones", "cameras"))
     jobs.run_to_end(jobs.frame_occupancy_stream(frames, dets, zones, cameras, f"{base}/out",
                                                 f"{base}/checkpoint", publish=publish))
-    return spark.read.parquet(f"{base}/out").drop("batch")
+    return _stored(spark, f"{base}/out", FRAME_MESSAGES if publish else FRAME_READINGS)
 
 
 def stream_frame_occupancy(spark: SparkSession, root: str) -> DataFrame:
@@ -153,7 +155,7 @@ def stream_frame_occupancy(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_publish_occupancy(spark: SparkSession, root: str) -> DataFrame:
     """Frames read as a stream, counted and published one message each."""
-    return _frame_job(spark, root, True).select("frame_id", "key", "value")
+    return _frame_job(spark, root, True)
 
 
 def upsert_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,6 @@ def seed_zones(spark: SparkSession, root: str, target: str | None = None) -> Dat
     target = target or scratch_path(spark, "zones")
     rows = distinct_zones(read_table(spark, root, "zones"))
     upsert(spark, rows, target, ZONE_KEY)
-    upsert(spark, rows, target, ZONE_KEY)
     return spark.read.parquet(target)
 
 
@@ -81,7 +80,7 @@ def format_frame_times(spark: SparkSession, root: str) -> DataFrame:
 
 SEED_ZONES_SQL = "SELECT DISTINCT * FROM zones"
 
-ZONE_NAME_IDS_SQL = """
+ZONE_NAME_IDS_SQL = r"""
 SELECT camera_id, id_zone, name_zone, parsed_id, COALESCE(parsed_id = id_zone, false) AS matches
 FROM (SELECT DISTINCT camera_id, id_zone, name_zone,
              TRY_CAST(NULLIF(regexp_extract(name_zone, '^\s*(?i)zone_?([0-9]+)\s*$', 1), '') AS INTEGER) AS parsed_id
@@ -98,7 +97,7 @@ SELECT frame_id, strftime(time, '%Y-%m-%d %H:%M:%S') AS time_text,
 FROM frames
 """
 
-ZONE_CHECKS_SQL = """
+ZONE_CHECKS_SQL = r"""
 WITH z AS (SELECT DISTINCT * FROM zones),
      r AS (SELECT z.camera_id, z.id_zone, z.name_zone, list_sort(list_filter([
               CASE WHEN z.polygon IS NULL THEN 'null_polygon' END,

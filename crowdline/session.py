@@ -51,3 +51,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/crowdline/{name}/{uuid.uuid4().hex}"
+
+
+def file_system(spark: SparkSession, path: str):
+    """A path as Hadoop's path object, and the file system that holds it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote earlier in this run."""
+    hpath, fs = file_system(spark, path)
+    fs.delete(hpath, True)

@@ -12,7 +12,8 @@ from crowdline.functions.zones import camera_code, zone_id_from_key
 from crowdline.operators import messages as msg
 from crowdline.operators import spatial
 from crowdline.operators import windows as win
-from crowdline.operators.sinks import merge_newer, upsert, write_documents
+from crowdline.operators.joins import small_side
+from crowdline.operators.sinks import append_jdbc_counts, append_records, merge_newer, upsert, write_documents
 from crowdline.schemas import LATEST_SCHEMA, MESSAGE_KEY, STATS_KEY
 from crowdline.streaming.processed import PROCESSED_SCHEMA, unprocessed, with_messages
 from crowdline.streaming.state import batch_ids, read_state, write_state
@@ -71,8 +72,7 @@ def ingest_history(stream: DataFrame, records: str, quarantine: str, checkpoint:
     """
     def process(df, batch_id):
         dec = msg.decode_messages(df, keep=("value",)).persist()
-        rows = msg.history_rows(dec).withColumn("date", utc_date("time"))
-        rows.write.mode("overwrite").partitionBy("date").parquet(f"{records}/batch={batch_id}")
+        append_records(msg.history_rows(dec).withColumn("date", utc_date("time")), records, batch_id)
         (dec.where(F.col("error").isNotNull()).select(*MESSAGE_KEY, "camera_id", "value", "error")
             .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
         dec.unpersist()
@@ -89,10 +89,8 @@ def ingest_legacy(stream: DataFrame, records: str, report: str, checkpoint: str,
     ``table``); otherwise history rows with replay-stable ids.  Messages
     lacking a named key are reported.
     """
-    from crowdline.operators.sinks import append_jdbc
-
     def process(df, batch_id):
-        dec = msg.decode_messages(df.where(F.col("topic") == msg.LEGACY_TOPIC))
+        dec = msg.decode_messages(df.where(F.col("topic") == msg.LEGACY_TOPIC)).persist()
         rows, missing = msg.legacy_fan_out(dec)
         if export:
             out = rows.select("camera_id", "id_zone", "time", "count")
@@ -100,10 +98,11 @@ def ingest_legacy(stream: DataFrame, records: str, report: str, checkpoint: str,
             out = msg.with_record_ids(rows, "id_zone").select(
                 "id_record", "camera_id", "time", F.col("count").alias("client_count"), "id_zone")
         if export and jdbc:
-            append_jdbc(out, jdbc["url"], jdbc["table"], jdbc.get("properties"))
+            append_jdbc_counts(rows, jdbc["url"], jdbc["table"], jdbc.get("properties"))
         else:
             out.write.mode("overwrite").parquet(f"{records}/batch={batch_id}")
         missing.write.mode("overwrite").parquet(f"{report}/batch={batch_id}")
+        dec.unpersist()
 
     return _start_once(stream, process, checkpoint, available_now)
 
@@ -296,7 +295,9 @@ def frame_occupancy_stream(frames: DataFrame, dets: DataFrame, zones: DataFrame,
     def process(df, batch_id):
         if df.isEmpty():
             return
-        wide = spatial.frame_occupancy(df, dets, zones, cameras)
+        # Only detections of the batch's own frames are shuffled.
+        arrived = small_side(df.select("frame_id").distinct())
+        wide = spatial.frame_occupancy(df, dets.join(arrived, "frame_id", "left_semi"), zones, cameras)
         if publish:
             out = occupancy_messages(wide, cameras)
             out = out.repartitionByRange("camera_id", "frame_id").sortWithinPartitions("camera_id", "frame_id")
