@@ -2,15 +2,15 @@
 
 Words are lower-cased (A to Z) and split at ASCII white space; every text ends
 with an end token.  Counts of words and word pairs are quantised to powers of
-two.  An n-gram of level q is entered q times, as (n-gram, 1) to (n-gram, q), so
-its count is read back by probing until a probe fails.  Pairs seen once carry
-almost no information and are left out.
+two: level 1 is a count of one, level 2 a count of two or three, and so on.  An
+n-gram of level q is entered q times, as (n-gram, 1) to (n-gram, q), so its count
+is read back by probing until a probe fails.
 
 The filter is built in parallel from segments, one per ``SEGMENT_TOKENS`` training
 tokens, and sent to every task.  Its size grows with the corpus up to
 ``MOST_SEGMENTS`` segments (256 MB).  Beyond that, segments fill up further:
 nothing is dropped, but wrong hits become more frequent; a pair found by
-mistake counts as seen twice.
+mistake counts as seen once.
 
 The base score uses exact counts instead.  Words frequent enough to be among the
 first ``FREQUENT_WORDS`` are looked up in memory; the rare ones are joined.
@@ -33,7 +33,7 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 from crowdline.llm.language import held_out
 from crowdline.llm.texts import ROWS_AT_ONCE, map_groups, read_documents, without, written
 
-SEGMENT_TOKENS = 500_000
+SEGMENT_TOKENS = 160_000
 SEGMENT_BITS = 1 << 20
 MOST_SEGMENTS = 2048
 PROBES = 3
@@ -139,15 +139,14 @@ def build_filter(texts: DataFrame, words: DataFrame, total: int) -> np.ndarray:
     def word_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                # Twice the count, so that words seen once are entered too.
                 yield in_segments(mixed(batch["word"].to_numpy().view(np.uint64)),
-                                  np.minimum(2 * batch["n"].to_numpy(), 2**32 - 1), groups)
+                                  np.minimum(batch["n"].to_numpy(), 2**32 - 1), groups)
 
     def set_bits(table: pa.Table) -> list[tuple]:
         grams, counts = added_up(
             np.frombuffer(b"".join(table["grams"].to_pylist()), np.uint64),
             np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32).astype(np.int64))
-        levels = np.log2(counts).astype(int)
+        levels = np.log2(counts).astype(int) + 1
         bits = np.zeros(SEGMENT_BITS, np.uint8)
         for level in range(1, levels.max() + 1):
             for place in places(grams[levels >= level], level):
@@ -198,19 +197,22 @@ def probe_levels(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return levels
 
 
+def mean_counts(levels: np.ndarray) -> np.ndarray:
+    """The count that each level stands for."""
+    # The mean of the counts from 2**q to 2**(q+1) is 2 ln 2 times the first.
+    return np.where(levels > 1, 2 * math.log(2) * 2.0 ** (levels - 1), levels)
+
+
 def log_probabilities(table: np.ndarray, codes: np.ndarray, starts: np.ndarray, total: int,
                       distinct: int) -> np.ndarray:
     """log10 of each token's smoothed probability after the token before it."""
     present, where = np.unique(codes, return_inverse=True)
-    level = probe_levels(table, mixed(present))
-    # The mean count of a level from 2**q to 2**(q+1) is 2 ln 2 times its start.
-    counts = np.where(level > 1, 2 * math.log(2) * 2.0 ** (level - 1), level)[where]
+    counts = mean_counts(probe_levels(table, mixed(present)))[where]
     single = (counts + 0.5) / (total + 0.5 * (distinct + 1))
     before = np.concatenate([[0], counts[:-1]])
     before[starts] = len(starts) and counts[codes == END][0]
     grams, place = np.unique(pairs(codes, starts), return_inverse=True)
-    level = probe_levels(table, grams)
-    together = np.where(level > 0, 2 * math.log(2) * 2.0 ** level, 0)[place]
+    together = mean_counts(probe_levels(table, grams))[place]
     after = np.minimum(together / np.maximum(before, 1), 1)
     return np.log10(PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * single)
 

@@ -57,6 +57,12 @@ def test_filter_returns_quantised_counts(spark):
     assert (levels == expected).mean() > 0.99
 
 
+def test_pairs_seen_once_raise_the_score(documents):
+    docs = documents((1, "red fox sees blue owl"), (2, "red owl sees blue fox"))
+    scores = {r.doc_id: r.score for r in score_texts(docs, docs.filter("doc_id = 1")).collect()}
+    assert scores[1] > scores[2] + 0.5
+
+
 def test_whole_table(spark):
     docs = [(r.doc_id, r.text) for r in read_documents(spark, data_dir("sf0.001")).select("doc_id", "text").collect()]
     scored = document_scores(spark, data_dir("sf0.001"))
