@@ -8,6 +8,7 @@ import numpy as np
 from tests.conftest import data_dir
 from pyspark.sql import functions as F
 
+from crowdline.llm import language_model
 from crowdline.llm.language_model import build_filter, count_words, document_scores, mixed, probe_levels, score_texts
 from crowdline.llm.texts import read_documents
 
@@ -63,6 +64,23 @@ def test_pairs_seen_once_raise_the_score(documents):
     assert scores[1] > scores[2] + 0.5
 
 
+def test_a_filter_too_large_to_send_gives_the_same_scores(spark, monkeypatch):
+    docs = read_documents(spark, data_dir("sf0.001"))
+
+    def scores():
+        return sorted((r.doc_id, r.n_known, round(r.base_score, 6), round(r.score, 6))
+                      for r in score_texts(docs, docs.filter("doc_id % 5 > 0")).collect())
+
+    monkeypatch.setattr(language_model, "SEGMENT_TOKENS", 500)
+    sent = scores()
+    monkeypatch.setattr(language_model, "SENT_SEGMENTS", 10)
+    assert scores() == sent
+
+
+def test_the_filter_grows_with_the_training_texts():
+    assert language_model.segments_for(10**11) > 9 * language_model.segments_for(10**10)
+
+
 def test_whole_table(spark):
     docs = [(r.doc_id, r.text) for r in read_documents(spark, data_dir("sf0.001")).select("doc_id", "text").collect()]
     scored = document_scores(spark, data_dir("sf0.001"))
