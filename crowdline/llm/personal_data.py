@@ -5,10 +5,11 @@ around them: e-mail addresses, IPv4 addresses, payment card numbers that pass
 the Luhn check, and international phone numbers.
 
 Two further kinds need more evidence, since their patterns alone are weak:
-``iban`` (account numbers that pass the mod-97 check) and ``short_card`` (card
-numbers of 13 to 15 digits that pass Luhn).  Each has a prior score; a context
-word within ``CONTEXT`` characters raises it, a word for some other kind of
-number lowers it, and spans under ``LEAST`` are dropped.
+``iban`` (account numbers of their country's length that pass the mod-97 check)
+and ``short_card`` (card numbers of 13 to 15 digits that pass Luhn).  Each has a
+prior score; a context word within ``CONTEXT`` characters raises it, and a word for
+some other kind of number lowers it.  Short cards under ``LEAST`` are dropped;
+account numbers are kept at any score.
 
 A null text counts as empty and holds no span.  Offsets are code points, the
 end exclusive.
@@ -38,6 +39,15 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 DIGIT = re.compile(r"[0-9]")
+ALNUM = re.compile(r"[A-Za-z0-9]")
+
+# Characters of an account number by country, without spaces.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC",
+    32: "LC", 33: "RU"}.items() for country in countries.split()}
 
 CARD_WORDS = re.compile(r"\b(?:card|credit|debit|amex|visa|payment|karte|carte|tarjeta)\b", re.I)
 BANK_WORDS = re.compile(r"\b(?:iban|bank|account|konto|compte|cuenta)\b", re.I)
@@ -60,6 +70,22 @@ def passes_mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers, each cut to its country's length, since the pattern also
+    takes in short words that follow.  Other countries' end with the pattern."""
+    found = IBAN.search(text)
+    while found:
+        start, end = found.span()
+        length = IBAN_LENGTHS.get(text[start:start + 2])
+        if length:
+            ends = [i + 1 for i in range(start, end) if text[i] != " "]
+            end = ends[length - 1] if len(ends) >= length else start
+        whole = end > start and not ALNUM.match(text, end) and passes_mod97(text[start:end])
+        if whole:
+            yield start, end
+        found = IBAN.search(text, end if whole else start + 1)
+
+
 def emails(text: str) -> Iterator[tuple[int, int]]:
     """Addresses, found from each at sign outwards."""
     free = 0
@@ -110,9 +136,7 @@ def find_spans(text: str | None) -> list[Span]:
     if "+" in text:
         spans += [("phone", m.start(), m.end(), 1.0) for m in PHONE.finditer(text)
                   if 8 <= len(digits_of(m.group())) <= 15]
-    spans += [("iban", m.start(), m.end(), score) for m in IBAN.finditer(text)
-              if passes_mod97(m.group())
-              and (score := scored(text, m.start(), m.end(), 0.7, BANK_WORDS)) >= LEAST]
+    spans += [("iban", start, end, scored(text, start, end, 0.7, BANK_WORDS)) for start, end in ibans(text)]
     return spans + [span for span in short if span[3] >= LEAST]
 
 
