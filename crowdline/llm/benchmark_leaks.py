@@ -11,8 +11,11 @@ pears" may become "7 apples, 7 pears", not "7 apples, 8 pears"); otherwise the
 windows with slots do not count.  A document leaks an item when at least half of the
 item's windows are found.
 
-Only Spark expressions are used.  Null and short texts (under five words) hold no
-window, so such items are never found.  Rows that repeat an id are told apart by
+An item under five words is one window of all its words.  If all windows of an item
+share one template, each position counts; and if that template holds fewer than
+three plain words, as in a run of numbers, the values must be the item's own.
+
+Only Spark expressions are used.  Items without a word are never found.  Rows that repeat an id are told apart by
 their texts.  With an empty table nothing leaks.
 """
 
@@ -27,6 +30,7 @@ from crowdline.sources.tables import read_table
 
 WINDOW = 5
 FOUND = 0.5
+PLAIN_WORDS = 3
 BROADCAST_ROWS = 1_000_000
 
 UNITS = ("mm|cm|m|km|mg|g|kg|t|ml|l|s|h|min|mph|kmh|inch|inches|feet|foot|miles?|pounds?|ounces?|liters?|litres?|"
@@ -51,11 +55,11 @@ def template(words: Column) -> Column:
                        .when(w.startswith(NAME), 1).when(w.startswith(UNIT), 2).otherwise(3))
 
 
-def windows(codes: Column) -> Column:
-    """The hash of each run of five template words, by position."""
-    return F.when(F.size(codes) >= WINDOW, F.transform(
-        F.sequence(F.lit(0), F.size(codes) - WINDOW),
-        lambda i: F.xxhash64(*(F.get(codes, i + k) for k in range(WINDOW)))))
+def windows(codes: Column, length: int = WINDOW) -> Column:
+    """The hash of each run of ``length`` template words, by position."""
+    return F.when(F.size(codes) >= length, F.transform(
+        F.sequence(F.lit(0), F.size(codes) - length),
+        lambda i: F.xxhash64(*(F.get(codes, i + k) for k in range(length)))))
 
 
 def with_words(texts: DataFrame, text_col: str = "text") -> DataFrame:
@@ -67,20 +71,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                item_col: str = "item_id") -> DataFrame:
     """One row per document and item found in it: both ids, ``found`` (the share of
     the item's windows), ``changed`` (whether slot values differ) and ``text_hash``."""
-    items = with_words(benchmark.select(F.col(item_col).alias("item_id"), F.col("text"))).withColumn(
-        "windows", windows(template(F.col("words")))).filter("windows IS NOT NULL").checkpoint()
-    wanted = (items.select("item_id", F.size(F.array_distinct("windows")).alias("n_windows"),
-                           F.posexplode("windows").alias("item_at", "window"))
-              .groupBy("item_id", "n_windows", "window").agg(F.min("item_at").alias("item_at")))
+    codes = F.col("codes")
+    alike = F.size(F.array_distinct("windows")) == 1
+    items = (with_words(benchmark.select(F.col(item_col).alias("item_id"), F.col("text")))
+             .withColumn("codes", template(F.col("words")))
+             .withColumn("windows", F.coalesce(*(windows(codes, n) for n in range(WINDOW, 0, -1))))
+             .filter("windows IS NOT NULL")
+             .withColumn("parts", F.when(alike, F.transform("windows", lambda w, i: i.cast("long"))).otherwise(
+                 F.col("windows")))
+             .withColumn("own_values", alike & (F.size(F.filter("words", lambda w: w >= "a")) < PLAIN_WORDS))
+             .drop("codes").checkpoint())
+    lengths = {WINDOW} | {row.n for row in items.select(F.least(F.size("words"), F.lit(WINDOW)).alias("n"))
+                          .distinct().collect()}
+    wanted = items.select("item_id", F.size(F.array_distinct("parts")).alias("n_windows"),
+                          F.posexplode("windows").alias("item_at", "window"))
 
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                         F.col(text_col).alias("text"))
     hits = (with_words(texts).select("id", "text_hash", template(F.col("words")).alias("codes"))
-            .select("id", "text_hash", F.posexplode(windows(F.col("codes"))).alias("at", "window"))
+            .select("id", "text_hash", F.explode(F.array(*(windows(codes, n) for n in sorted(lengths)))).alias("runs"))
+            .select("id", "text_hash", F.posexplode("runs").alias("at", "window"))
             .join(small_side(wanted), "window")
             .groupBy("id", "text_hash", "item_id", "n_windows", (F.col("at") - F.col("item_at")).alias("offset"))
             .agg(F.collect_set("item_at").alias("places"))
-            .filter(F.size("places") >= 2).checkpoint())
+            .filter(F.size("places") >= F.least(F.lit(2), "n_windows")).checkpoint())
     close = (hits.groupBy("id", "text_hash", "item_id").agg(F.sum(F.size("places")).alias("n"),
                                                             F.first("n_windows").alias("n_windows"))
              .filter(F.col("n") >= FOUND * F.col("n_windows")).select("id", "text_hash", "item_id"))
@@ -94,7 +108,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         F.col("id").alias("of"), F.col("text_hash").alias("of_text"), F.col("words").alias("doc_words"))
     compared = (near.join(suspect_words, F.col("id").eqNullSafe(F.col("of"))
                           & F.col("text_hash").eqNullSafe(F.col("of_text")))
-                .join(small_side(items.select(F.col("item_id").alias("item"), F.col("words").alias("item_words"))),
+                .join(small_side(items.select(F.col("item_id").alias("item"), F.col("words").alias("item_words"),
+                                              "parts", "own_values")),
                       F.col("item_id").eqNullSafe(F.col("item"))))
 
     # Slot values that face each other: item value, document value.
@@ -107,9 +122,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     plain = F.filter("places", lambda p: ~F.exists(
         F.slice("item_words", p + 1, WINDOW), lambda w: w < "a"))
     judged = compared.select(
-        "id", "text_hash", "item_id", "n_windows",
-        F.when(consistent, F.col("places")).otherwise(plain).alias("places"),
-        F.exists(slots, lambda pair: pair.item != pair.doc).alias("changed"))
+        "id", "text_hash", "item_id", "n_windows", "own_values",
+        F.transform(F.when(consistent, F.col("places")).otherwise(plain),
+                    lambda p: F.get("parts", p)).alias("places"),
+        F.exists(slots, lambda pair: pair.item != pair.doc).alias("changed")).filter("NOT (own_values AND changed)")
     return (judged.groupBy("id", "text_hash", "item_id", "n_windows")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n"),
                  F.max("changed").alias("changed"))

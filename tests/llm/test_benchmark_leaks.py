@@ -34,6 +34,15 @@ def test_values_that_contradict_each_other_count_less(spark, documents):
     assert found.get(2, 0) < found[1]
 
 
+def test_items_with_a_single_window_are_found(spark, documents):
+    items = benchmark(spark, "What is 3 plus 4?", "3 1 4 1 5 9 2 6", "Name seven seas")
+    docs = documents((1, FILLER + ". What is 3 plus 4? " + FILLER), (2, FILLER + ". What is 8 plus 9? " + FILLER),
+                     (3, FILLER + "3 1 4 1 5 9 2 6 " + FILLER), (4, FILLER + "2 7 1 8 2 8 1 8 " + FILLER),
+                     (5, FILLER + "name seven seas " + FILLER), (6, FILLER))
+    assert sorted((r.doc_id, r.item_id, r.changed) for r in find_leaks(docs, items).collect()) == [
+        (1, 0, False), (2, 0, True), (3, 1, False), (5, 2, False)]
+
+
 def test_leaking_documents_go_and_columns_stay(spark, documents):
     docs = documents((1, ITEM), (2, FILLER), (2, FILLER), (None, ITEM), (None, FILLER), (3, None))
     kept = drop_leaking(docs, benchmark(spark, ITEM, ITEM))
