@@ -7,9 +7,10 @@ memory of bounded size.  No text is shuffled.
 
 A cut may fall inside a word, so chunks are not simply strung together.  Each
 join is repaired: the stretch around the cut is widened on both sides to the
-nearest place where no token can reach across (a space after a visible ASCII
-character), where the chunk's tokens and the whole text's tokens agree, and is
-encoded anew.  The ids are those of the whole text encoded at once.
+nearest place where no token can reach across (a space after a visible
+character, or a full stop or comma after a Chinese character), where the chunk's
+tokens and the whole text's tokens agree, and is encoded anew.  The ids are those
+of the whole text encoded at once.
 
 A null text counts as empty and has no ids.  Strings of special tokens inside a
 text become their special ids, as the vocabulary file prescribes.
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -26,6 +28,7 @@ import numpy as np
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from crowdline.llm.texts import map_texts, read_documents
 
@@ -36,7 +39,10 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 # A cut follows a byte where these bits of the rolling hash are zero: one in
 # 1,024.  The hash covers the last 16 bytes.
 CUT_BITS = np.uint32(1023 << 6)
-MEMORY_CHUNKS = 8_000
+# Each task remembers chunks whose bytes and ids together take up to this much.
+MEMORY_BYTES = 64 << 20
+# The fast encoder's split rule runs out of stack within very long white space.
+LONG_SPACE = 100_000
 
 _MIX = np.random.default_rng(7).integers(0, 2**32, 256, dtype=np.uint32)
 
@@ -63,6 +69,12 @@ def load_encoding(vocabulary: str) -> tiktoken.Encoding:
                              special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def load_tokenizer(vocabulary: str) -> Tokenizer:
+    """A slower encoder of the same vocabulary that takes any text."""
+    return Tokenizer.from_str(vocabulary)
+
+
 def cuts(data: np.ndarray) -> np.ndarray:
     """Places after which the rolling hash ends a chunk."""
     rolling = _MIX[data]
@@ -73,14 +85,37 @@ def cuts(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero((rolling & CUT_BITS) == 0) + 1
 
 
+def safe_places(codes: np.ndarray) -> np.ndarray:
+    """Places that no token reaches across, in a text's UTF-8 bytes.
+
+    A space starts a new token after any character that is not white space:
+    visible ASCII, or one whose UTF-8 form is led by a byte that leads no white
+    space.  So do the ideographic comma and full stop and the wide comma after a
+    Chinese character.
+    """
+    space = codes == 32
+    visible = (codes > 32) & (codes < 127)
+    two = (codes >= 0xC3) & (codes <= 0xDF)
+    three = (codes >= 0xE4) & (codes <= 0xED)
+    places = np.zeros(len(codes), bool)
+    places[1:] = space[1:] & visible[:-1]
+    places[2:] |= space[2:] & two[:-2]
+    places[3:] |= space[3:] & three[:-3]
+    chinese = (codes[:-5] >= 0xE5) & (codes[:-5] <= 0xE8)
+    first, second, third = codes[3:-2], codes[4:-1], codes[5:]
+    stop = (first == 0xE3) & (second == 0x80) & ((third == 0x81) | (third == 0x82))
+    comma = (first == 0xEF) & (second == 0xBC) & (third == 0x8C)
+    places[3:-2] |= chinese & (stop | comma)
+    return np.flatnonzero(places)
+
+
 def pieces(data: bytes) -> list[tuple[int, int, bool]]:
     """Split a text into (start, end, reusable): the inner parts of its chunks
     and the stretches around the cuts between them."""
     if len(data) < 32:
         return [(0, len(data), False)]
     codes = np.frombuffer(data, np.uint8)
-    safe = np.flatnonzero((codes[1:] == 32) & (codes[:-1] > 32) & (codes[:-1] < 127)) + 1
-    places = cuts(codes)
+    safe, places = safe_places(codes), cuts(codes)
     if not len(safe) or not len(places):
         return [(0, len(data), True)]
     at = np.searchsorted(safe, places)
@@ -98,18 +133,33 @@ def pieces(data: bytes) -> list[tuple[int, int, bool]]:
     return out
 
 
-def chunk_encoder(vocabulary: str) -> Callable[[str | None], list[int]]:
+def chunk_encoder(vocabulary: str) -> Callable[[str | None], np.ndarray]:
     """A function from a whole text to its ids, with a memory of chunks."""
     encoding = load_encoding(vocabulary)
+    remembered: dict[bytes, np.ndarray] = {}
+    held = 0
 
     def encode(piece: bytes) -> list[int]:
-        return encoding.encode(piece.decode(), allowed_special="all")
-
-    remembered = lru_cache(maxsize=MEMORY_CHUNKS)(lambda piece: np.array(encode(piece), np.int32))
+        text = piece.decode()
+        if len(text) > LONG_SPACE and max(map(len, re.findall(r"\s+", text)), default=0) > LONG_SPACE:
+            return load_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids
+        return encoding.encode(text, allowed_special="all")
+
+    def encode_once(piece: bytes) -> np.ndarray:
+        nonlocal held
+        ids = remembered.get(piece)
+        if ids is None:
+            ids = np.array(encode(piece), np.int32)
+            held += len(piece) + ids.nbytes
+            if held > MEMORY_BYTES:
+                remembered.clear()
+                held = len(piece) + ids.nbytes
+            remembered[piece] = ids
+        return ids
 
     def encode_text(text: str | None) -> np.ndarray:
         data = (text or "").encode()
-        parts = [remembered(data[start:end]) if reusable else encode(data[start:end])
+        parts = [encode_once(data[start:end]) if reusable else encode(data[start:end])
                  for start, end, reusable in pieces(data)]
         return np.concatenate(parts).astype(np.int32)
 

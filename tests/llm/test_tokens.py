@@ -44,6 +44,22 @@ def test_shared_passages_give_the_same_chunks_anywhere():
     assert sum(map(len, shared)) > 0.8 * len(passage)
 
 
+def test_other_scripts_are_cut_into_chunks(vocabulary, reference):
+    draw = random.Random(6)
+    chinese = "".join(draw.choice("漢字文書検索大学生活時間，。、") for _ in range(20_000))
+    russian = " ".join("".join(draw.choices("абвгдежзик", k=6)) for _ in range(5_000))
+    encode = chunk_encoder(vocabulary)
+    for text in (chinese, russian):
+        assert max(end - start for start, end, _ in pieces(text.encode())) < 20_000
+        assert encode(text).tolist() == reference(text)
+
+
+@pytest.mark.parametrize("space", [" ", "\n"])
+def test_very_long_white_space(vocabulary, reference, space):
+    text = "before" + space * 2_000_000 + "after it"
+    assert chunk_encoder(vocabulary)(text).tolist() == reference(text)
+
+
 def test_decoding_restores_every_text(documents, vocabulary):
     docs = documents(*enumerate(odd_texts()), (3, "a"))
     encoded = encode_texts(docs, vocabulary)
