@@ -7,6 +7,9 @@ words, and an edge joins two pairs that overlap in a run of three words.
 1. Only the edges are counted: one run per word, which is shorter at a piece's
    end.  All other counts follow from them.  A pair occurs as often as edges and
    piece ends leave its node; a word as often as runs start with it.
+   Most edges are too rare to matter.  A first pass counts pairs by a hash, and a
+   run ends early where it would go on with a pair that is certainly rare.  It
+   still counts for its node, so no sum changes.
 2. Phrases of two and three words are scored by the cut that binds them least,
    in exact whole numbers.
 3. Where every occurrence of a pair goes on with the same word, and every
@@ -21,34 +24,134 @@ null language is ``und``.  An empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crowdline.llm.texts import lower_ascii, read_documents, written
+from crowdline.llm.texts import read_documents, written
 
 LEAST = 10
 # A phrase goes if a longer one around it has this share of its occurrences.
 COVERED_PERCENT = 50
 BEST = 2000
 
-# Stands between the pieces of a text; no word is a line feed.
-PIECE_END = "\n"
-
-
-def count_edges(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
-    """How often each run of words ``a``, ``b``, ``c`` occurs per ``lang``; runs
-    at the end of a piece hold one or two words, and nulls."""
-    pieces = F.regexp_replace(lower_ascii(F.col(text_col)), r"[.,;:!?\x0A-\x0D]+", f" {PIECE_END} ")
-    words = F.filter(F.split(pieces, r"[\x20\x09]+"), lambda word: word != "")
-    texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), words.alias("words"))
-    rest = F.size("words") + 1
-    runs = texts.select("lang", F.inline(F.arrays_zip(
-        F.col("words").alias("a"), F.slice("words", F.lit(2), rest).alias("b"),
-        F.slice("words", F.lit(3), rest).alias("c")))).filter(F.col("a") != PIECE_END)
-    second = F.when(F.col("b") != PIECE_END, F.col("b"))
-    third = F.when(second.isNotNull() & (F.col("c") != PIECE_END), F.col("c"))
-    return (runs.select("lang", "a", second.alias("b"), third.alias("c"))
-            .groupBy("lang", "a", "b", "c").agg(F.count("*").alias("n")))
+# Pairs are counted in so many places, with one bit for each in every task.  Where
+# pairs of a very large corpus share places, more edges are kept than needed.
+PLACES = 1 << 27
+# Words and bytes of text that a task works on at the same time.
+WORDS_AT_ONCE = 500_000
+SPAN = 4 << 20
+
+# Upper case becomes lower case, a tab a space, and all that ends a piece a line feed.
+_BYTES = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 10 if chr(b) in ".,;:!?\n\v\f\r" else b
+               for b in range(256))
+_MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+
+
+class WordHashes(dict):
+    """Hashes of words; the end of a piece has the hash 0."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 200_000:
+            self.clear()
+        self[word] = value = xxhash.xxh64_intdigest(word) | 1 if word != b"\n" else 0
+        return value
+
+
+def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray, list[str]]]:
+    """Words of many texts, their hashes, the number of each word's language, and
+    the languages.  Every piece ends with a line feed."""
+    hashes = WordHashes()
+    words: list[bytes] = []
+    sizes: list[int] = []
+    langs: list[str] = []
+
+    def block() -> tuple:
+        found, numbers = np.unique(langs, return_inverse=True)
+        codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+        return words, codes, np.repeat(numbers, sizes), found.tolist()
+
+    for batch in batches:
+        for lang, text in zip(batch[0], batch[1], strict=True):
+            data = (text.as_py() or "").encode().translate(_BYTES)
+            start = 0
+            while start < len(data):
+                end = data.find(b"\n", start + SPAN) + 1 or len(data)
+                part = data[start:end].replace(b"\n", b" \n ").split(b" ")
+                part = [word for word in part if word] + [b"\n"]
+                words += part
+                sizes.append(len(part))
+                langs.append(lang.as_py())
+                start = end
+                if len(words) >= WORDS_AT_ONCE:
+                    yield block()
+                    words, sizes, langs = [], [], []
+    if words:
+        yield block()
+    pa.default_memory_pool().release_unused()
+
+
+def pair_places(codes: np.ndarray, numbers: np.ndarray, langs: list[str]) -> np.ndarray:
+    """The place, from 1, in which each word's pair with the next one is counted;
+    0 at the end of a piece."""
+    seeds = np.array([xxhash.xxh64_intdigest(lang) for lang in langs], np.uint64)
+    mixed = (codes[:-1] * _MIX[0] ^ codes[1:] * _MIX[1] ^ seeds[numbers[:-1]]) * _MIX[2]
+    places = (mixed >> np.uint64(65 - PLACES.bit_length())).astype(np.int64) + 1
+    return np.append(places * ((codes[:-1] != 0) & (codes[1:] != 0)), 0)
+
+
+def frequent_places(texts: DataFrame, least: int) -> np.ndarray:
+    """One bit per place, set where pairs were counted ``least`` times or more."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, codes, numbers, langs in word_blocks(batches):
+            places = pair_places(codes, numbers, langs)
+            places, counts = np.unique(places[places > 0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(counts)], names=["place", "n"])
+
+    frequent = (texts.mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
+                .filter(F.col("n") >= least))
+    # Spark's bitmaps hold 4 kB each, so the driver gets PLACES / 8 bytes at most.
+    maps = (frequent.groupBy(F.bitmap_bucket_number("place").alias("part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
+    bits = np.zeros((PLACES >> 15, 4096), np.uint8)
+    for part in maps:
+        bits[part["part"] - 1] = np.frombuffer(part["bits"], np.uint8)
+    return bits.reshape(-1)
+
+
+def count_edges(docs: DataFrame, least: int = LEAST, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
+    """How often each run of words ``a``, ``b``, ``c`` occurs per ``lang``.  Runs
+    that end early hold one or two words, and nulls."""
+    texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), text_col)
+    bits = texts.sparkSession.sparkContext.broadcast(frequent_places(texts, least))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, codes, numbers, langs in word_blocks(batches):
+            places = pair_places(codes, numbers, langs)
+            bit = places - 1
+            two = (places > 0) & (bits.value[bit >> 3] >> (bit & 7) & 1 == 1)
+            three = two & np.append(two[1:], False)
+            after = np.append(codes[1:], np.uint64(0)) * two
+            last = np.append(after[1:], np.uint64(0)) * three
+            run_hash = codes * _MIX[0] + after * _MIX[1] + last * _MIX[2]
+            run_hash = (run_hash ^ run_hash >> np.uint64(31)) * _MIX[0] + numbers.astype(np.uint64)
+            starts = np.flatnonzero(codes)
+            _, first, counts = np.unique(run_hash[starts], return_index=True, return_counts=True)
+            at = starts[first]
+            column = [[words[i] for i in at.tolist()]]
+            for more, there in ((1, two[at]), (2, three[at])):
+                column.append([words[i + more] if yes else None
+                               for i, yes in zip(at.tolist(), there.tolist(), strict=True)])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(langs).take(pa.array(numbers[at])), *(pa.array(c, pa.string()) for c in column),
+                 pa.array(counts)], names=["lang", "a", "b", "c", "n"])
+
+    runs = texts.mapInArrow(run, "lang string, a string, b string, c string, n long")
+    return runs.groupBy("lang", "a", "b", "c").agg(F.sum("n").alias("n"))
 
 
 def binding(whole: str, left: Column, right: Column) -> Column:
