@@ -7,9 +7,9 @@ words, and an edge joins two pairs that overlap in a run of three words.
 1. Only the edges are counted: one run per word, which is shorter at a piece's
    end.  All other counts follow from them.  A pair occurs as often as edges and
    piece ends leave its node; a word as often as runs start with it.
-   Most edges are too rare to matter.  A first pass counts pairs by a hash, and a
-   run ends early where it would go on with a pair that is certainly rare.  It
-   still counts for its node, so no sum changes.
+   Most edges are too rare to matter.  A first pass counts runs of two and three
+   words by a hash, and a run ends early where it is certainly rare with its next
+   word.  It still counts for its node, so no sum changes.
 2. Phrases of two and three words are scored by the cut that binds them least,
    in exact whole numbers.
 3. Where every occurrence of a pair goes on with the same word, and every
@@ -39,9 +39,11 @@ LEAST = 10
 COVERED_PERCENT = 50
 BEST = 2000
 
-# Pairs are counted in so many places, with one bit for each in every task.  Where
-# pairs of a very large corpus share places, more edges are kept than needed.
-PLACES = 1 << 27
+# Runs are counted by a hash of so many bits.  Each task gets one bit for each of
+# ``PLACES`` values of its lower part, 32 MB in all.  Where a very large corpus fills
+# them, more edges are kept than needed.
+HASH_BITS = 40
+PLACES = 1 << 28
 # Words and bytes of text that a task works on at the same time.
 WORDS_AT_ONCE = 500_000
 SPAN = 4 << 20
@@ -95,28 +97,32 @@ def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.nd
     pa.default_memory_pool().release_unused()
 
 
-def pair_places(codes: np.ndarray, numbers: np.ndarray, langs: list[str]) -> np.ndarray:
-    """The place, from 1, in which each word's pair with the next one is counted;
-    0 at the end of a piece."""
+def run_hashes(codes: np.ndarray, numbers: np.ndarray, langs: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes, from 1, of the runs of two and of three words that start at each
+    word; 0 where the piece ends before."""
     seeds = np.array([xxhash.xxh64_intdigest(lang) for lang in langs], np.uint64)
-    mixed = (codes[:-1] * _MIX[0] ^ codes[1:] * _MIX[1] ^ seeds[numbers[:-1]]) * _MIX[2]
-    places = (mixed >> np.uint64(65 - PLACES.bit_length())).astype(np.int64) + 1
-    return np.append(places * ((codes[:-1] != 0) & (codes[1:] != 0)), 0)
+    codes = np.append(codes, np.zeros(2, np.uint64))
+    first, second, third = codes[:-2], codes[1:-1], codes[2:]
+    pair = (first * _MIX[0] ^ second * _MIX[1] ^ seeds[numbers]) * _MIX[2]
+    triple = ((pair ^ pair >> np.uint64(31)) + third) * _MIX[0]
+    pair, triple = ((h >> np.uint64(64 - HASH_BITS)).astype(np.int64) + 1 for h in (pair, triple))
+    whole = (first != 0) & (second != 0)
+    return pair * whole, triple * (whole & (third != 0))
 
 
-def frequent_places(texts: DataFrame, least: int) -> np.ndarray:
-    """One bit per place, set where pairs were counted ``least`` times or more."""
+def frequent_runs(texts: DataFrame, least: int) -> np.ndarray:
+    """One bit per place, set for the runs that were counted ``least`` times or more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, codes, numbers, langs in word_blocks(batches):
-            places = pair_places(codes, numbers, langs)
-            places, counts = np.unique(places[places > 0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(counts)], names=["place", "n"])
+            for hashes in run_hashes(codes, numbers, langs):
+                found, counts = np.unique(hashes[hashes > 0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], names=["run", "n"])
 
-    frequent = (texts.mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
-                .filter(F.col("n") >= least))
+    frequent = (texts.mapInArrow(run, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+                .filter(F.col("n") >= least).select((F.pmod(F.col("run") - 1, F.lit(PLACES)) + 1).alias("place")))
     # Spark's bitmaps hold 4 kB each, so the driver gets PLACES / 8 bytes at most.
     maps = (frequent.groupBy(F.bitmap_bucket_number("place").alias("part"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).toLocalIterator())
     bits = np.zeros((PLACES >> 15, 4096), np.uint8)
     for part in maps:
         bits[part["part"] - 1] = np.frombuffer(part["bits"], np.uint8)
@@ -127,16 +133,16 @@ def count_edges(docs: DataFrame, least: int = LEAST, lang_col: str = "lang", tex
     """How often each run of words ``a``, ``b``, ``c`` occurs per ``lang``.  Runs
     that end early hold one or two words, and nulls."""
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), text_col)
-    bits = texts.sparkSession.sparkContext.broadcast(frequent_places(texts, least))
+    bits = texts.sparkSession.sparkContext.broadcast(frequent_runs(texts, least))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, codes, numbers, langs in word_blocks(batches):
-            places = pair_places(codes, numbers, langs)
-            bit = places - 1
-            two = (places > 0) & (bits.value[bit >> 3] >> (bit & 7) & 1 == 1)
-            three = two & np.append(two[1:], False)
+            two, three = (
+                (run > 0) & (bits.value[(run - 1) % PLACES >> 3] >> (run - 1 & 7) & 1 == 1)
+                for run in run_hashes(codes, numbers, langs))
+            three &= two
             after = np.append(codes[1:], np.uint64(0)) * two
-            last = np.append(after[1:], np.uint64(0)) * three
+            last = np.append(codes[2:], np.zeros(2, np.uint64))[:len(codes)] * three
             run_hash = codes * _MIX[0] + after * _MIX[1] + last * _MIX[2]
             run_hash = (run_hash ^ run_hash >> np.uint64(31)) * _MIX[0] + numbers.astype(np.uint64)
             starts = np.flatnonzero(codes)
@@ -240,9 +246,12 @@ def document_phrases(spark: SparkSession, root: str) -> DataFrame:
     the repeated passage that a phrase belongs to, if any."""
     edges = written(count_edges(read_documents(spark, root)), "word-runs")
     phrases = find_phrases(edges).checkpoint()
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("n_phrase"), "phrase")
-    best = (phrases.filter("not covered").withColumn("phrase", F.concat_ws(" ", "a", "b", "c"))
-            .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= BEST))
+    best = phrases.filter("not covered").select(
+        "*", F.concat_ws(" ", "a", "b", "c").alias("phrase"), F.spark_partition_id().alias("slice"))
+    # Each slice's best come first, so that no task ranks all phrases of a language.
+    for group in (["lang", "slice"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("n_phrase"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= BEST)
     paths = compact_paths(phrases)
     lengths = paths.groupBy("lang", "end").agg((F.max("steps") + 2).alias("passage_words"))
     passages = paths.select("lang", "a", "b", "c", "end").join(lengths, ["lang", "end"]).drop("end")
