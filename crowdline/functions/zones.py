@@ -39,7 +39,7 @@ def camera_code(camera_id) -> Column:
 
 def camera_id_from_code(code: Column) -> Column:
     """The number after 'cam-' in a camera code, null for any other form."""
-    digits = F.regexp_extract(code, r"^cam-([0-9]+)$", 1)
+    digits = F.regexp_extract(code, r"^cam-([0-9]+)\z", 1)
     return F.when(digits != "", digits.try_cast("long"))
 
 

@@ -116,6 +116,25 @@ def frame_occupancy(frames: DataFrame, dets: DataFrame, zones: DataFrame, camera
     return pivot_counts(frame_zone_counts(frames, dets, zones, cameras, how="left"), wide_zones)
 
 
+def people_cells(frames: DataFrame, dets: DataFrame, zones: DataFrame, cameras: DataFrame,
+                 cell: int = 120) -> DataFrame:
+    """People per square of ``cell`` pixels of each camera's frame, and how many
+    of them stand in no zone.
+
+    All zones of a camera meet a person in one row, so someone in several zones
+    counts once.
+    """
+    people = _frame_detections(frames, dets, cameras).where(F.col("class_id").isNotNull() & F.col("width").isNotNull())
+    shapes = small_side(zone_shapes(zones).where(F.col("_edges").isNotNull())
+                        .groupBy("camera_id").agg(F.collect_list("_edges").alias("_zones")))
+    unzoned = ~F.coalesce(F.exists("_zones", lambda edges: contains_point(edges, F.col("_px"), F.col("_py"))),
+                          F.lit(False))
+    return (people.join(shapes, "camera_id", "left")
+            .groupBy("camera_id", F.floor(F.col("_px") / cell).cast("int").alias("cell_x"),
+                     F.floor(F.col("_py") / cell).cast("int").alias("cell_y"))
+            .agg(F.count("*").alias("n_people"), F.count_if(unzoned).alias("n_unzoned")))
+
+
 def detection_problems(dets: DataFrame, frames: DataFrame, cameras: DataFrame) -> DataFrame:
     """Merged detection rows failing a check, with ``copies`` and the sorted
     list of failed checks."""

@@ -8,12 +8,23 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdline.functions.keys import record_id
 from crowdline.functions.times import minute_start, utc_date
 from crowdline.operators import aggregates as agg
 from crowdline.operators.joins import check_zone_references
-from crowdline.operators.sinks import cluster_records, create_tables, path_exists, write_parquet
+from crowdline.operators.reshape import unpivot_zones
+from crowdline.operators.sinks import (
+    append_records,
+    cluster_records,
+    create_tables,
+    null_safe_anti_join,
+    path_exists,
+    write_parquet,
+)
+from crowdline.plans.zones import distinct_zones
 from crowdline.schemas import RECORDS_SCHEMA
 from crowdline.session import scratch_path
+from crowdline.sources.archive import parse_archive_files
 from crowdline.sources.tables import read_table, scan_table
 
 RECORD_COLUMNS = [f.name for f in RECORDS_SCHEMA.fields]
@@ -28,13 +39,17 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["id_record"])
 
 
-def history_minute_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Minute statistics per camera and zone from the long fact table."""
-    r = distinct_records(_records(spark, root)).where(F.col("id_zone").isNotNull())
+def minute_stats_of(records: DataFrame) -> DataFrame:
+    r = distinct_records(records).where(F.col("id_zone").isNotNull())
     return agg.long_stats(r.withColumn("time", minute_start("time")),
                           ("camera_id", "time", "id_zone"), "client_count")
 
 
+def history_minute_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Minute statistics per camera and zone from the long fact table."""
+    return minute_stats_of(_records(spark, root))
+
+
 def history_daily_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per camera, UTC day and zone: highest, mean, total and row count."""
     r = distinct_records(_records(spark, root)).where(F.col("id_zone").isNotNull())
@@ -106,6 +121,95 @@ def load_warehouse_history(spark: SparkSession, root: str, database: str | None
     return scan_table(spark, f"{database}.records").select(*RECORD_COLUMNS)
 
 
+def setup_warehouse(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """First run of a new installation: create the tables, load zones and history,
+    fill the statistics, and report what each table holds per camera.
+
+    Only what is absent is created, and only empty tables are loaded.  So a second
+    run changes nothing, and a run after a crash loads what is missing.
+    """
+    database = database or f"occupancy_{uuid.uuid4().hex[:12]}"
+    create_tables(spark, database, scratch_path(spark, "warehouse"))
+    records = _records(spark, root).withColumn("date", utc_date("time"))
+    loads = {
+        "zones": lambda: distinct_zones(read_table(spark, root, "zones")),
+        "records": lambda: cluster_records(records),
+        # The statistics come from the stored history.
+        "stats": lambda: minute_stats_of(scan_table(spark, f"{database}.records")).withColumn("date", utc_date("time")),
+    }
+    for table, rows in loads.items():
+        if scan_table(spark, f"{database}.{table}").isEmpty():
+            insert_rows(rows(), f"{database}.{table}")
+    report = None
+    for table in loads:
+        rows = scan_table(spark, f"{database}.{table}")
+        time = F.col("time") if "time" in rows.columns else F.lit(None).cast("timestamp")
+        held = rows.groupBy(F.lit(table).alias("table_name"), "camera_id").agg(
+            F.count("*").alias("n_rows"), F.min(time).alias("first_time"), F.max(time).alias("last_time"))
+        report = report.unionByName(held) if report else held
+    return report
+
+
+def store_by_id(records: DataFrame, path: str) -> None:
+    """Write the history sorted by record id and zone.  Each row group then holds a
+    narrow range of ids, and a Bloom filter of them."""
+    rows = cluster_records(records, ("id_record", "id_zone"), partition_col=None)
+    (rows.write.option("parquet.bloom.filter.enabled#id_record", "true")
+     .option("parquet.bloom.filter.adaptive.enabled#id_record", "true").parquet(path))
+
+
+def read_records_by_id(spark: SparkSession, path: str, ids: list[str]) -> DataFrame:
+    """The rows with one of a few ids.  The ids reach the Parquet reader, which
+    skips all row groups that cannot hold them."""
+    # The reader looks up ten values one by one, and only the range of longer lists.
+    ids = sorted(set(ids))
+    wanted = F.lit(False)
+    for start in range(0, len(ids), 10):
+        wanted = wanted | F.col("id_record").isin(ids[start:start + 10])
+    return spark.read.schema(RECORDS_SCHEMA).parquet(path).where(wanted)
+
+
+def find_records(spark: SparkSession, root: str, ids: list[str] | None = None, target: str | None = None) -> DataFrame:
+    """Look up history rows by record id, by default the lowest id of each camera.
+    The store at ``target`` is laid out first if it is absent."""
+    target = target or scratch_path(spark, "records-by-id")
+    if not path_exists(spark, target):
+        store_by_id(_records(spark, root), target)
+    if ids is None:
+        lowest = _records(spark, root).groupBy("camera_id").agg(F.min("id_record").alias("id"))
+        ids = [row.id for row in lowest.collect()]
+    return read_records_by_id(spark, target, ids)
+
+
+def lost_records(readings: DataFrame, records: DataFrame) -> DataFrame:
+    """Fact rows for the archived readings of every camera-minute that the history
+    lacks altogether.  Their ids come from the reading's file, place and zone, so
+    equal readings stay apart and a rerun gives the same ids."""
+    minute = ("camera_id", "minute")
+    timed = readings.where(F.col("time").isNotNull()).withColumn("minute", minute_start("time"))
+    present = records.select("camera_id", minute_start("time").alias("minute")).distinct()
+    lost = null_safe_anti_join(timed, present, minute)
+    rows = unpivot_zones(lost, ids=("path", "idx", "camera_id", "time")).where(F.col("value").isNotNull())
+    return rows.select(record_id(F.lit("archive"), "path", "idx", "id_zone").alias("id_record"), "camera_id", "time",
+                       F.col("value").cast("long").alias("client_count"), "id_zone")
+
+
+def backfill_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Restore from the archive what the history at ``target`` missed, and return
+    the rows added.  A history that is absent is filled from ``records`` first."""
+    target = target or scratch_path(spark, "history")
+    if not path_exists(spark, target):
+        cluster_history(spark, root, target)
+    # Of times that name only a day, the minute is unknown.
+    readings = parse_archive_files(read_table(spark, root, "archive_files"), exact_time=True)
+    # Written first, since the rows come from the table that they are added to.
+    restored = scratch_path(spark, "restored")
+    write_parquet(lost_records(readings, spark.read.parquet(target)), restored)
+    added = spark.read.schema(RECORDS_SCHEMA).parquet(restored)
+    append_records(added.withColumn("date", utc_date("time")), target)
+    return added
+
+
 HISTORY_MINUTE_STATS_SQL = """
 SELECT camera_id, date_trunc('minute', time) AS time, id_zone,
        min(client_count)::DOUBLE AS min, max(client_count)::DOUBLE AS max,
@@ -138,3 +242,16 @@ WHERE camera_id = 101 AND time >= TIMESTAMPTZ '2024-03-04 09:15:00+00' AND time
 """
 
 LOAD_WAREHOUSE_HISTORY_SQL = "SELECT * FROM records"
+
+FIND_RECORDS_SQL = """
+SELECT * FROM records WHERE id_record IN (SELECT min(id_record) FROM records GROUP BY camera_id)
+"""
+
+SETUP_WAREHOUSE_SQL = f"""
+SELECT 'zones' AS table_name, camera_id, count(DISTINCT id_zone) AS n_rows, NULL::TIMESTAMPTZ AS first_time,
+       NULL::TIMESTAMPTZ AS last_time FROM zones GROUP BY camera_id
+UNION ALL
+SELECT 'records', camera_id, count(*), min(time), max(time) FROM records GROUP BY camera_id
+UNION ALL
+SELECT 'stats', camera_id, count(*), min(time), max(time) FROM ({HISTORY_MINUTE_STATS_SQL}) s GROUP BY camera_id
+"""

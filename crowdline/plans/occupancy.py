@@ -86,6 +86,12 @@ def publish_frame_occupancy(spark: SparkSession, root: str, target: str | None =
     return spark.read.parquet(target).select("frame_id", "key", "value")
 
 
+def people_heatmap(spark: SparkSession, root: str, cell: int = 120) -> DataFrame:
+    """Where people stand in each camera's frame, and how many stand outside every
+    zone, for drawing and correcting the zones."""
+    return spatial.people_cells(*_tables(spark, root, "frames", "detections", "zones", "cameras"), cell=cell)
+
+
 PERSON_DETECTIONS_SQL = "SELECT * FROM detections WHERE class_id = 0 AND confidence > 0.5"
 
 
@@ -176,3 +182,10 @@ PUBLISH_FRAME_OCCUPANCY_SQL = f"""
 SELECT o.frame_id, encode(c.code) AS key, encode({_payload_sql(12, "o.")}) AS value
 FROM ({FRAME_OCCUPANCY_SQL}) o LEFT JOIN cameras c ON c.camera_id = o.camera_id
 """
+
+PEOPLE_HEATMAP_SQL = f"""
+WITH a AS ({_anchors_sql(_COUNTED_SQL)}), e AS ({_EDGES_SQL}), p AS ({_INSIDE_SQL})
+SELECT camera_id, (px // 120)::INTEGER AS cell_x, (py // 120)::INTEGER AS cell_y, count(*) AS n_people,
+       count(*) FILTER (WHERE rid NOT IN (SELECT rid FROM p)) AS n_unzoned
+FROM a GROUP BY ALL
+"""

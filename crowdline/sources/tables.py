@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("cameras", "zones", "frames", "detections", "messages", "readings",
-          "records", "archive_files")
+          "records", "archive_files", "detector", "video_frames")
 
 
 def table_path(root: str, name: str) -> str:

@@ -10,10 +10,17 @@ from pyspark.sql import types as T
 from crowdline.functions.times import minute_start, utc_date, utc_text
 from crowdline.functions.zones import camera_code, zone_id_from_key
 from crowdline.operators import messages as msg
-from crowdline.operators import spatial
+from crowdline.operators import inference, spatial
 from crowdline.operators import windows as win
 from crowdline.operators.joins import small_side
-from crowdline.operators.sinks import append_jdbc_counts, append_records, merge_newer, upsert, write_documents
+from crowdline.operators.sinks import (
+    append_jdbc_counts,
+    append_records,
+    merge_newer,
+    path_exists,
+    upsert,
+    write_documents,
+)
 from crowdline.schemas import LATEST_SCHEMA, MESSAGE_KEY, STATS_KEY
 from crowdline.streaming.processed import PROCESSED_SCHEMA, unprocessed, with_messages
 from crowdline.streaming.state import batch_ids, read_state, write_state
@@ -247,6 +254,13 @@ def store_open_runs(spark: SparkSession, runs: str, state: str, archive: str, st
         _store_runs(win.with_runs(pending), runs, archive, stats, index)
 
 
+def minute_files(rows: DataFrame) -> DataFrame:
+    """One JSON array document per camera and minute, with its archive path."""
+    return win.documents(rows, ("camera_id", "minute")).withColumn("relpath", F.concat(
+        F.lit("occupancy/"), F.coalesce(camera_code("camera_id"), F.lit("cam-unknown")), F.lit("/"),
+        F.date_format(utc_date("minute"), "yyyy-MM-dd"), F.lit("/"), win.archive_name(F.col("minute"))))
+
+
 def archive_stream(stream: DataFrame, archive: str, messages_store: str, index: str,
                    checkpoint: str, available_now: bool = True):
     """Archive valid messages as one JSON array per camera and minute.
@@ -269,10 +283,7 @@ def archive_stream(stream: DataFrame, archive: str, messages_store: str, index:
         rows = stored.join(
             touched.drop("date"), stored["camera_id"].eqNullSafe(touched["camera_id"]) & (stored["minute"] == touched["minute"]),
             "left_semi")
-        docs = win.documents(rows, ("camera_id", "minute"))
-        docs = docs.withColumn("relpath", F.concat(
-            F.lit("occupancy/"), F.coalesce(camera_code("camera_id"), F.lit("cam-unknown")), F.lit("/"),
-            F.date_format(utc_date("minute"), "yyyy-MM-dd"), F.lit("/"), win.archive_name(F.col("minute")))).persist()
+        docs = minute_files(rows).persist()
         write_documents(docs, archive)
         upsert(spark, docs.select("camera_id", "minute", win.archive_name(F.col("minute")).alias("name"),
                                   "document", F.col("n").alias("n_readings"), "relpath",
@@ -308,6 +319,26 @@ def frame_occupancy_stream(frames: DataFrame, dets: DataFrame, zones: DataFrame,
     return _start(frames, process, checkpoint, available_now)
 
 
+def detection_stream(frames: DataFrame, detector: DataFrame, cameras: DataFrame, detections: str, broken: str,
+                     checkpoint: str, available_now: bool = True):
+    """Detect objects in pictures as they arrive.  Each batch appends its boxes to
+    the detections and lists its broken pictures."""
+    def process(df, batch_id):
+        scanned = inference.scan_pictures(df, detector).checkpoint()
+        boxes = inference.scanned_detections(scanned, cameras)
+        boxes.write.mode("overwrite").parquet(f"{detections}/batch={batch_id}")
+        inference.broken_pictures(scanned).write.mode("overwrite").parquet(f"{broken}/batch={batch_id}")
+
+    return _start(frames, process, checkpoint, available_now)
+
+
+def stored_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that a stream's batches have written below ``path``, if any."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).drop("batch")
+
+
 def run_to_end(query) -> None:
     """Wait for an ``availableNow`` query to finish and surface its error."""
     query.awaitTermination()

@@ -1,52 +1,12 @@
-import hashlib
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
-from crowdline.operators import spatial
-from crowdline.operators.inference import detect_objects, frames_to_readings
 from crowdline.operators.sinks import merge_by_key, upsert, write_partitions
 from tests.conftest import data_dir
 
 
-class HashDetector:
-    """Made up for the test: derives up to three boxes from a hash of the
-    image bytes, so the same image always gives the same boxes."""
-
-    def __call__(self, image: bytes):
-        h = hashlib.sha256(image).digest()
-        for i in range(h[0] % 4):
-            x, y = h[1 + 2 * i] * 8, h[2 + 2 * i] * 15
-            yield (i % 2, 0.4 + h[9 + i] / 400, float(x), float(y), float(x + 40), float(y + 100))
-
-
-def _expected_boxes(frames):
-    det = HashDetector()
-    return sorted((f.frame_id, *b) for f in frames if f.content is not None for b in det(bytes(f.content)))
-
-
-def test_detect_objects_applies_detector_per_frame(spark):
-    frames = spark.read.parquet(f"{data_dir('odd')}/frames.parquet")
-    got = sorted(tuple(r) for r in detect_objects(frames, HashDetector).collect())
-    assert got == _expected_boxes(frames.collect())
-
-
-def test_frames_to_readings_equals_counting_detected_boxes(spark):
-    root = data_dir("odd")
-    frames = spark.read.parquet(f"{root}/frames.parquet")
-    zones = spark.read.parquet(f"{root}/zones.parquet")
-    cameras = spark.read.parquet(f"{root}/cameras.parquet")
-    whole = frames_to_readings(frames, zones, cameras, HashDetector)
-    boxes = spark.createDataFrame(_expected_boxes(frames.collect()),
-                                  "frame_id long, class_id int, confidence double, x1 double, y1 double, "
-                                  "x2 double, y2 double")
-    stepwise = spatial.frame_occupancy(frames, boxes, zones, cameras)
-    key = sorted
-    assert key(tuple(r) for r in whole.collect()) == key(tuple(r) for r in stepwise.collect())
-    assert whole.count() == frames.count()
-
-
 class ListStore:
     """Made up for the test: a store that rejects rows with an odd value."""
 
