@@ -35,7 +35,11 @@ MAX_SCHEMA = T.StructType([T.StructField("max_time", T.TimestampType())])
 
 def _start(stream: DataFrame, process, checkpoint: str, available_now: bool = True,
            name: str | None = None):
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    def process_rows(df, batch_id):
+        if not df.isEmpty():
+            process(df, batch_id)
+
+    writer = stream.writeStream.foreachBatch(process_rows).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     if available_now:
@@ -49,8 +53,6 @@ def _start_once(messages: DataFrame, process, checkpoint: str, available_now: bo
     folder = f"{checkpoint}-processed"
 
     def once(df, batch_id):
-        if df.isEmpty():
-            return
         processed = read_state(df.sparkSession, folder, batch_id, PROCESSED_SCHEMA)
         new = unprocessed(df, processed)
         if not new.select("offset").isEmpty():
@@ -60,6 +62,18 @@ def _start_once(messages: DataFrame, process, checkpoint: str, available_now: bo
     return _start(messages, once, checkpoint, available_now)
 
 
+def _not_stored(rows: DataFrame, path: str, batch_id: int, keys, date: str | None = None) -> DataFrame:
+    """Rows whose key no earlier batch has stored.  With ``date``, only the dates
+    that the rows touch are looked through."""
+    if not batch_id or not path_exists(rows.sparkSession, path):
+        return rows
+    schema = T.StructType([*rows.schema.fields, T.StructField("batch", T.IntegerType())])
+    stored = rows.sparkSession.read.schema(schema).parquet(path).where(F.col("batch") < batch_id)
+    if date:
+        stored = stored.where(F.col(date).isin([r[0] for r in rows.select(date).distinct().collect()]))
+    return rows.join(stored.select(*keys), list(keys), "left_anti")
+
+
 def scan_messages(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True):
     """Copy the log, unchanged, to a Parquet folder (exactly-once file sink)."""
     writer = (stream.writeStream.format("parquet").option("path", target)
@@ -75,16 +89,19 @@ def ingest_history(stream: DataFrame, records: str, quarantine: str, checkpoint:
 
     Each micro-batch writes its own folder (``batch=<id>``, date-partitioned
     inside), so a replayed batch replaces its rows instead of repeating them;
-    undecodable messages go to the quarantine with their reason.
+    undecodable messages go to the quarantine with their reason.  Record ids come
+    from the message, so a copy that arrives in a later batch is known by its ids.
     """
     def process(df, batch_id):
-        dec = msg.decode_messages(df, keep=("value",)).persist()
-        append_records(msg.history_rows(dec).withColumn("date", utc_date("time")), records, batch_id)
-        (dec.where(F.col("error").isNotNull()).select(*MESSAGE_KEY, "camera_id", "value", "error")
-            .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
+        dec = msg.decode_messages(msg.dedupe_messages(df), keep=("value",)).persist()
+        rows = msg.history_rows(dec).withColumn("date", utc_date("time"))
+        append_records(_not_stored(rows, records, batch_id, ("id_record",), "date"), records, batch_id)
+        bad = dec.where(F.col("error").isNotNull()).select(*MESSAGE_KEY, "camera_id", "value", "error")
+        (_not_stored(bad, quarantine, batch_id, MESSAGE_KEY)
+         .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
         dec.unpersist()
 
-    return _start_once(stream, process, checkpoint, available_now)
+    return _start(stream, process, checkpoint, available_now)
 
 
 def ingest_legacy(stream: DataFrame, records: str, report: str, checkpoint: str,
@@ -130,14 +147,15 @@ def latest_from_messages(valid: DataFrame) -> DataFrame:
 def keep_latest(stream: DataFrame, state: str, checkpoint: str, available_now: bool = True):
     """Keep each camera-zone's last value: every batch overwrites the stored
     entry of the keys it carries with its own latest row, unless the stored
-    one arrived later (higher offset), and leaves the other keys alone."""
+    one arrived later (higher offset), and leaves the other keys alone.  Copies
+    of a message change nothing."""
     def process(df, batch_id):
         valid = msg.valid_messages(msg.decode_messages(df))
         batch = latest_from_messages(valid)
         store = read_state(df.sparkSession, state, batch_id, LATEST_SCHEMA)
         write_state(merge_newer(store, batch, ("camera_id", "id_zone")), state, batch_id)
 
-    return _start_once(stream, process, checkpoint, available_now)
+    return _start(stream, process, checkpoint, available_now)
 
 
 def _stats_table_upsert(spark, stats: DataFrame, target: str) -> None:
@@ -151,8 +169,9 @@ def minute_stats_stream(stream: DataFrame, stats: str, state: str, checkpoint: s
     The watermark follows every message: a message is dropped when its
     minute ended at or before the largest earlier event time less the
     lateness, whatever the micro-batch boundaries.  Kept messages of open
-    minutes are the state; a minute is emitted (upserted into the stats
-    table) once the watermark passes its end.
+    minutes are the state, each once; a minute is emitted (upserted into the
+    stats table) once the watermark passes its end.  A copy that arrives after
+    that is late like any other message.
     """
     def process(df, batch_id):
         spark = df.sparkSession
@@ -164,7 +183,7 @@ def minute_stats_stream(stream: DataFrame, stats: str, state: str, checkpoint: s
         batch_max = valid.agg(F.max("time")).first()[0]
         new_max = max([t for t in (prev_max, batch_max) if t is not None], default=None)
         pending = (read_state(spark, f"{state}/open", batch_id, OPEN_MESSAGE_SCHEMA).unionByName(kept)
-                   .withColumn("minute", minute_start("time")).persist())
+                   .dropDuplicates(list(MESSAGE_KEY)).withColumn("minute", minute_start("time")).persist())
         if new_max is not None:
             done = win.closed(pending, new_max, lateness_s)
             _stats_table_upsert(spark, win.window_zone_stats(done), stats)
@@ -176,7 +195,7 @@ def minute_stats_stream(stream: DataFrame, stats: str, state: str, checkpoint: s
         pending.unpersist()
         valid.unpersist()
 
-    return _start_once(stream, process, checkpoint, available_now)
+    return _start(stream, process, checkpoint, available_now)
 
 
 def _split_runs(pending: DataFrame):
@@ -224,7 +243,8 @@ def minute_runs_stream(stream: DataFrame, runs: str, state: str, checkpoint: str
     """Cut each camera's messages into minute runs in arrival order.
 
     The open run of each camera (its messages) is the state; a run is
-    emitted once the next run of its camera begins.  Emitted run statistics
+    emitted once the next run of its camera begins.  Messages that arrive after
+    later ones, with offsets below the open run, form runs of their own.  Emitted run statistics
     are upserted by (camera_id, run_start, id_zone), never by minute.  With
     ``archive``, ``stats`` and ``index`` the job is the main consumer: each
     run is also archived as its own JSON file, listed in the index, and the
@@ -234,13 +254,18 @@ def minute_runs_stream(stream: DataFrame, runs: str, state: str, checkpoint: str
         spark = df.sparkSession
         valid = (msg.valid_messages(msg.decode_messages(df)).where(F.col("camera_id").isNotNull())
                  .select(*[f.name for f in OPEN_MESSAGE_SCHEMA.fields]))
-        pending = read_state(spark, state, batch_id, OPEN_MESSAGE_SCHEMA).unionByName(valid).persist()
+        opened = read_state(spark, state, batch_id, OPEN_MESSAGE_SCHEMA)
+        # One row per camera.
+        first = opened.groupBy("camera_id").agg(F.min("offset").alias("first_offset"))
+        valid = valid.join(first, "camera_id", "left").withColumn(
+            "late", F.coalesce(F.col("offset") < F.col("first_offset"), F.lit(False))).drop("first_offset").persist()
+        pending = opened.unionByName(valid.where(~F.col("late")).drop("late"))
         closed, still_open = _split_runs(pending)
-        closed = closed.persist()
+        closed = closed.unionByName(win.with_runs(valid.where("late").drop("late"))).persist()
         _store_runs(closed, runs, archive, stats, index)
         write_state(still_open.select(*[f.name for f in OPEN_MESSAGE_SCHEMA.fields]), state, batch_id)
         closed.unpersist()
-        pending.unpersist()
+        valid.unpersist()
 
     return _start_once(stream, process, checkpoint, available_now)
 
@@ -283,7 +308,7 @@ def archive_stream(stream: DataFrame, archive: str, messages_store: str, index:
         rows = stored.join(
             touched.drop("date"), stored["camera_id"].eqNullSafe(touched["camera_id"]) & (stored["minute"] == touched["minute"]),
             "left_semi")
-        docs = minute_files(rows).persist()
+        docs = minute_files(rows.dropDuplicates(list(MESSAGE_KEY))).persist()
         write_documents(docs, archive)
         upsert(spark, docs.select("camera_id", "minute", win.archive_name(F.col("minute")).alias("name"),
                                   "document", F.col("n").alias("n_readings"), "relpath",
@@ -291,7 +316,7 @@ def archive_stream(stream: DataFrame, archive: str, messages_store: str, index:
                index, ("camera_id", "minute"), "date")
         docs.unpersist()
 
-    return _start_once(stream, process, checkpoint, available_now)
+    return _start(stream, process, checkpoint, available_now)
 
 
 def frame_occupancy_stream(frames: DataFrame, dets: DataFrame, zones: DataFrame, cameras: DataFrame,
@@ -304,8 +329,6 @@ def frame_occupancy_stream(frames: DataFrame, dets: DataFrame, zones: DataFrame,
     from crowdline.plans.occupancy import occupancy_messages
 
     def process(df, batch_id):
-        if df.isEmpty():
-            return
         # Only detections of the batch's own frames are shuffled.
         arrived = small_side(df.select("frame_id").distinct())
         wide = spatial.frame_occupancy(df, dets.join(arrived, "frame_id", "left_semi"), zones, cameras)
@@ -360,8 +383,6 @@ def refresh_stats(files: DataFrame, stats: str, store: str, checkpoint: str, ava
     from crowdline.sources.archive import parse_archive_files
 
     def process(df, batch_id):
-        if df.isEmpty():
-            return
         spark = df.sparkSession
         readings = (parse_archive_files(df).where(F.col("time").isNotNull())
                     .withColumn("minute", minute_start("time")).withColumn("date", utc_date("minute")))

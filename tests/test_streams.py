@@ -175,6 +175,34 @@ def test_messages_far_behind_the_newest_are_kept_and_late_copies_dropped(spark):
     assert _rows(spark.read.parquet(f"{base}/index"), expect.columns) == _rows(expect)
 
 
+def test_runs_of_late_messages_take_nothing_from_other_runs(spark):
+    def summaries(rows):
+        return {(r.camera_id, r.run_start): (r.minute, r.n_messages) for r in rows.collect()}
+
+    base = tempfile.mkdtemp(prefix="run-")
+    halves = []
+    for i, (table, path) in enumerate(_split_log(data_dir("odd"), f"{base}/log")):
+        os.makedirs(f"{base}/{i}/messages.parquet")
+        pq.write_table(table, f"{base}/{i}/messages.parquet/part.parquet")
+        halves.append((table, path, f"{base}/{i}"))
+    # The newer half comes first, then the older one.
+    for table, path, _ in reversed(halves):
+        pq.write_table(table, path)
+        jobs.run_to_end(jobs.minute_runs_stream(message_stream(spark, f"{base}/log", name=None), f"{base}/runs",
+                                                f"{base}/state", f"{base}/checkpoint"))
+    stored = summaries(spark.read.parquet(f"{base}/runs"))
+    newer = summaries(ordered.closed_runs(spark, halves[1][2]))
+    assert newer and newer.items() <= stored.items()
+    # Nothing is lost but what each camera's open run still holds.
+    older = summaries(ordered.minute_runs(spark, halves[0][2]))
+    last = {}
+    for table in halves:
+        for (camera, start), (_, n) in summaries(ordered.minute_runs(spark, table[2])).items():
+            last[camera] = max(last.get(camera, (0, 0)), (start, n))
+    total = sum(n for _, n in older.values()) + sum(n for _, n in summaries(ordered.minute_runs(spark, halves[1][2])).values())
+    assert sum(n for _, n in stored.values()) == total - sum(n for _, n in last.values())
+
+
 def test_processed_offsets_become_few_ranges(spark):
     def messages(*offsets):
         return spark.createDataFrame([("t", 0, o) for o in offsets], "topic string, partition int, offset long")
