@@ -1,7 +1,7 @@
 """Benchmark passages in documents, also with other numbers, names or units.
 
-Texts become templates: numbers, capitalised words inside a sentence, and units
-after a number turn into typed slots; other words are lower-cased, and
+Texts become templates: numbers, capitalised words, and units after a number turn
+into typed slots; other words are lower-cased, and
 punctuation is dropped.  Every window of five template words of every document
 is looked up among the benchmark's windows by hash.
 
@@ -13,7 +13,7 @@ item's windows are found.
 
 An item under five words is one window of all its words.  If all windows of an item
 share one template, each position counts; and if that template holds fewer than
-three plain words, as in a run of numbers, the values must be the item's own.
+two plain words, as in a run of numbers, the values must be the item's own.
 
 Only Spark expressions are used.  Items without a word are never found.  Rows that repeat an id are told apart by
 their texts.  With an empty table nothing leaks.
@@ -30,8 +30,10 @@ from crowdline.sources.tables import read_table
 
 WINDOW = 5
 FOUND = 0.5
-PLAIN_WORDS = 3
+PLAIN_WORDS = 2
 BROADCAST_ROWS = 1_000_000
+# Hashes of 8 bytes each.
+BROADCAST_HASHES = 5_000_000
 
 UNITS = ("mm|cm|m|km|mg|g|kg|t|ml|l|s|h|min|mph|kmh|inch|inches|feet|foot|miles?|pounds?|ounces?|liters?|litres?|"
          "meters?|metres?|seconds?|minutes?|hours?|days?|weeks?|months?|years?|dollars?|euros?|cents?|percent")
@@ -40,9 +42,13 @@ UNITS = ("mm|cm|m|km|mg|g|kg|t|ml|l|s|h|min|mph|kmh|inch|inches|feet|foot|miles?
 NAME, UNIT = "\x01", "\x02"
 
 
-def marked_words(text: Column) -> Column:
-    """The words of a text, lower-cased, slots starting with a mark or digit."""
-    named = F.regexp_replace(text, r" (?<=[\p{Ll},;:] )(?=\p{Lu}\p{Ll})", " " + NAME)
+def marked_words(text: Column, first_words: bool = True) -> Column:
+    """The words of a text, lower-cased, slots starting with a mark or digit.
+
+    A name may start a sentence, where an ordinary word is capitalised too;
+    without ``first_words`` such words are taken as ordinary."""
+    before = r"[ \n]" if first_words else r" (?<=[\p{Ll},;:] )"
+    named = F.regexp_replace(F.concat(F.lit(" "), text), before + r"(?=\p{Lu}\p{Ll})", " " + NAME)
     measured = F.when(F.col("numbers"), F.regexp_replace(
         named, rf"(?<=\p{{N}}) ?\b(?=(?:{UNITS})\b)", " " + UNIT)).otherwise(named)
     words = F.split(F.lower(measured), rf"[^\p{{L}}\p{{N}}{NAME}{UNIT}]+")
@@ -67,31 +73,44 @@ def with_words(texts: DataFrame, text_col: str = "text") -> DataFrame:
             .withColumn("words", marked_words(F.col(text_col))).drop("numbers", text_col))
 
 
+def value(word: Column) -> Column:
+    """A slot's value without its mark."""
+    return F.translate(word, NAME + UNIT, "")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id") -> DataFrame:
     """One row per document and item found in it: both ids, ``found`` (the share of
     the item's windows), ``changed`` (whether slot values differ) and ``text_hash``."""
-    codes = F.col("codes")
     alike = F.size(F.array_distinct("windows")) == 1
-    items = (with_words(benchmark.select(F.col(item_col).alias("item_id"), F.col("text")))
-             .withColumn("codes", template(F.col("words")))
-             .withColumn("windows", F.coalesce(*(windows(codes, n) for n in range(WINDOW, 0, -1))))
+
+    def runs(words: Column) -> Column:
+        return F.coalesce(*(windows(template(words), n) for n in range(WINDOW, 0, -1)))
+
+    # A copied sentence may start in lower case, so its windows are wanted both ways.
+    items = (benchmark.select(F.col(item_col).alias("item_id"), F.col("text"), F.col("text").rlike(r"\p{N}").alias("numbers"))
+             .select("item_id", marked_words(F.col("text")).alias("words"),
+                     marked_words(F.col("text"), first_words=False).alias("plain_words"))
+             .withColumn("windows", runs(F.col("words"))).withColumn("plain_windows", runs(F.col("plain_words")))
              .filter("windows IS NOT NULL")
              .withColumn("parts", F.when(alike, F.transform("windows", lambda w, i: i.cast("long"))).otherwise(
                  F.col("windows")))
              .withColumn("own_values", alike & (F.size(F.filter("words", lambda w: w >= "a")) < PLAIN_WORDS))
-             .drop("codes").checkpoint())
+             .drop("plain_words").checkpoint())
     lengths = {WINDOW} | {row.n for row in items.select(F.least(F.size("words"), F.lit(WINDOW)).alias("n"))
                           .distinct().collect()}
     wanted = items.select("item_id", F.size(F.array_distinct("parts")).alias("n_windows"),
-                          F.posexplode("windows").alias("item_at", "window"))
+                          F.posexplode(F.arrays_zip("windows", "plain_windows")).alias("item_at", "both")).select(
+        "item_id", "n_windows", "item_at", F.explode(F.array_distinct(F.array("both.windows", "both.plain_windows"))).alias("window"))
+    # With very many items, only the places that hold one of their windows are shuffled.
+    known_windows = small_side(wanted.select("window").distinct(), BROADCAST_HASHES)
 
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                         F.col(text_col).alias("text"))
     hits = (with_words(texts).select("id", "text_hash", template(F.col("words")).alias("codes"))
-            .select("id", "text_hash", F.explode(F.array(*(windows(codes, n) for n in sorted(lengths)))).alias("runs"))
+            .select("id", "text_hash", F.explode(F.array(*(windows(F.col("codes"), n) for n in sorted(lengths)))).alias("runs"))
             .select("id", "text_hash", F.posexplode("runs").alias("at", "window"))
-            .join(small_side(wanted), "window")
+            .join(known_windows, "window", "left_semi").join(small_side(wanted), "window")
             .groupBy("id", "text_hash", "item_id", "n_windows", (F.col("at") - F.col("item_at")).alias("offset"))
             .agg(F.collect_set("item_at").alias("places"))
             .filter(F.size("places") >= F.least(F.lit(2), "n_windows")).checkpoint())
@@ -117,7 +136,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     faced = F.filter(F.transform(covered, lambda i: F.struct(
         F.get("item_words", i).alias("item"), F.get("doc_words", i + F.col("offset")).alias("doc"))),
         lambda pair: pair.item < "a")
-    slots = F.array_distinct(faced)
+    slots = F.array_distinct(F.transform(faced, lambda pair: F.struct(
+        value(pair.item).alias("item"), value(pair.doc).alias("doc"))))
     consistent = F.size(slots) == F.size(F.array_distinct(F.transform(slots, lambda pair: pair.item)))
     plain = F.filter("places", lambda p: ~F.exists(
         F.slice("item_words", p + 1, WINDOW), lambda w: w < "a"))

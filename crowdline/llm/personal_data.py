@@ -71,15 +71,14 @@ def passes_mod97(account: str) -> bool:
 
 
 def ibans(text: str) -> Iterator[tuple[int, int]]:
-    """Account numbers, each cut to its country's length, since the pattern also
-    takes in short words that follow.  Other countries' end with the pattern."""
+    """Account numbers of known countries, each cut to its country's length, since
+    the pattern also takes in short words that follow."""
     found = IBAN.search(text)
     while found:
         start, end = found.span()
-        length = IBAN_LENGTHS.get(text[start:start + 2])
-        if length:
-            ends = [i + 1 for i in range(start, end) if text[i] != " "]
-            end = ends[length - 1] if len(ends) >= length else start
+        length = IBAN_LENGTHS.get(text[start:start + 2], 0)
+        ends = [i + 1 for i in range(start, end) if text[i] != " "]
+        end = ends[length - 1] if 0 < length <= len(ends) else start
         whole = end > start and not ALNUM.match(text, end) and passes_mod97(text[start:end])
         if whole:
             yield start, end

@@ -18,8 +18,9 @@ row count grows with the square of a group; the comparisons inside the tasks do,
 as matrix products.  Equal sets are compared once.
 
 A text without words (null, empty) is a class of its own without links.  Rows
-that repeat a text are copies and linked to each other.  An empty table gives an
-empty result.
+that repeat a text are copies and linked to each other.  Rows without an id are
+linked like others; a class that holds only such rows has no id.  An empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -219,13 +220,15 @@ def buckets(sets: DataFrame) -> DataFrame:
 def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``class_id`` (the smallest id of the texts
     it is linked to, directly or through others), ``n_links`` (documents linked
-    to it directly) and ``text_hash``."""
+    to it directly), ``text_hash`` and that of the class's first row, ``class_text``."""
     text = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                        F.col(text_col).alias("text"))
     rows = written(map_texts(text, "text", "set_key long, path array<long>, signature binary", sampler),
                    "text-sets")
+    # The lowest id comes first, rows without one last.
+    row_order = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash")
     members = (rows.filter("set_key IS NOT NULL").groupBy("set_key")
-               .agg(F.count("*").alias("copies"), F.min("id").alias("first_id")))
+               .agg(F.count("*").alias("copies"), F.min(row_order).alias("first")))
     sets = written(rows.filter("set_key IS NOT NULL").select("set_key", "path", "signature")
                    .dropDuplicates(["set_key"]), "distinct-sets")
 
@@ -237,7 +240,8 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     grouped = probable.union(probable.select("root", "root").distinct())
     sizes = grouped.groupBy("root").agg(F.count("*").alias("size"))
     wanted = (grouped.withColumnRenamed("node", "set_key").join(sizes, "root").join(members, "set_key")
-              .select("root", "set_key", "size", "copies", F.col("first_id").alias("id")).checkpoint())
+              .select("root", "set_key", "size", "copies", F.col("first.id").alias("of"),
+                      F.col("first.text_hash").alias("of_text")).checkpoint())
 
     def full_sets() -> Callable[[str | None], tuple]:
         shingles = shingler()
@@ -249,7 +253,8 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
         return full
 
-    full = map_texts(text.select("id", "text").join(small_side(wanted, BROADCAST_ROWS), "id"),
+    full = map_texts(text.join(small_side(wanted, BROADCAST_ROWS), F.col("id").eqNullSafe(F.col("of"))
+                               & (F.col("text_hash") == F.col("of_text"))).drop("id", "text_hash", "of", "of_text"),
                      "text", "found_key long, shingles binary", full_sets)
     compared = map_groups(
         in_blocks(full.filter("found_key = set_key"), "root", "size", "set_key")
@@ -261,22 +266,27 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = (members.join(links, "set_key", "left")
              .join(classes.withColumnRenamed("node", "set_key"), "set_key", "left")
              .withColumn("root", F.coalesce("root", "set_key")))
-    lowest = found.groupBy("root").agg(F.min("first_id").alias("class_id"))
+    lowest = found.groupBy("root").agg(F.min("first").alias("first_of_class"))
     result = found.join(lowest, "root").select(
-        "set_key", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")).checkpoint()
+        "set_key", "first_of_class", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")).checkpoint()
     return rows.select("id", "text_hash", "set_key").join(result, "set_key", "left").select(
-        F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "text_hash")
+        F.col("id").alias(id_col), F.when(F.col("n_links").isNull(), F.col("id")).otherwise(
+            F.col("first_of_class.id")).alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "text_hash",
+        F.coalesce("first_of_class.text_hash", "text_hash").alias("class_text"))
 
 
 def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with one of each class, all columns unchanged."""
     classes = similar_classes(docs, id_col, text_col)
-    dropped = (classes.filter(~F.col(id_col).eqNullSafe(F.col("class_id")))
+    first = F.col(id_col).eqNullSafe(F.col("class_id")) & F.col("text_hash").eqNullSafe(F.col("class_text"))
+    dropped = (classes.filter(~first)
                .select(F.col(id_col).alias("id"), "text_hash").distinct())
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"),
                        F.xxhash64(text_col).alias("text_hash"))
-    kept = rows.join(small_side(dropped, BROADCAST_ROWS), ["id", "text_hash"], "left_anti")
+    dropped = small_side(dropped.toDF("dropped_id", "dropped_text"), BROADCAST_ROWS)
+    kept = rows.join(dropped, F.col("id").eqNullSafe(F.col("dropped_id"))
+                     & (F.col("text_hash") == F.col("dropped_text")), "left_anti")
     return one_row_each(kept, ["id", "text_hash"]).select("row.*")
 
 

@@ -34,6 +34,15 @@ def test_values_that_contradict_each_other_count_less(spark, documents):
     assert found.get(2, 0) < found[1]
 
 
+def test_names_at_the_start_of_sentences_may_change(spark, documents):
+    item = "Tom has 5 apples. Ann has 3 apples. Tom gives Ann 2 apples. How many does Ann have?"
+    changed = item.replace("Tom", "Rob").replace("Ann", "Eve").replace("5", "8").replace("3", "4").replace("2", "6")
+    other = "Rob has 8 cousins. Eve likes 4 of them. Rob sends Nina 6 letters. How often does Paul write?"
+    docs = documents((1, f"{FILLER}\n{changed} {FILLER}"), (2, f"{FILLER}\n{other} {FILLER}"), (3, changed))
+    assert {(r.doc_id, r.found, r.changed) for r in find_leaks(docs, benchmark(spark, item)).collect()} == {
+        (1, 1.0, True), (3, 1.0, True)}
+
+
 def test_items_with_a_single_window_are_found(spark, documents):
     items = benchmark(spark, "What is 3 plus 4?", "3 1 4 1 5 9 2 6", "Name seven seas")
     docs = documents((1, FILLER + ". What is 3 plus 4? " + FILLER), (2, FILLER + ". What is 8 plus 9? " + FILLER),

@@ -70,3 +70,15 @@ def test_one_document_of_each_class_stays(documents):
     assert kept.schema == docs.schema
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 9]
     assert drop_similar(docs.filter("false")).count() == 0
+
+
+def test_rows_without_an_id_are_linked_and_dropped(documents):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(None, text), (None, text + " more"), (None, text + " more"), (None, "quite another text of six words"),
+            (4, "The text of a row with an id " * 3), (None, "the text of a row with an id " * 3)]
+    docs = documents(*rows)
+    assert sorted((r.doc_id or 0, r.class_id or 0, r.n_links) for r in similar_classes(docs).collect()) == [
+        (0, 0, 0), (0, 0, 2), (0, 0, 2), (0, 0, 2), (0, 4, 1), (4, 4, 1)]
+    kept = [(r.doc_id, r.text) for r in drop_similar(docs).collect()]
+    assert len(kept) == 3
+    assert {rows[3], rows[4]} < {*kept}
