@@ -7,7 +7,7 @@ words, and an edge joins two pairs that overlap in a run of three words.
 1. Only the edges are counted: one run per word, which is shorter at a piece's
    end.  All other counts follow from them.  A pair occurs as often as edges and
    piece ends leave its node; a word as often as runs start with it.
-   Most edges are too rare to matter.  A first pass counts runs of two and three
+   Most edges are too rare to matter.  A first pass counts runs of one to three
    words by a hash, and a run ends early where it is certainly rare with its next
    word.  It still counts for its node, so no sum changes.
 2. Phrases of two and three words are scored by the cut that binds them least,
@@ -97,17 +97,19 @@ def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.nd
     pa.default_memory_pool().release_unused()
 
 
-def run_hashes(codes: np.ndarray, numbers: np.ndarray, langs: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes, from 1, of the runs of two and of three words that start at each
+def run_hashes(codes: np.ndarray, numbers: np.ndarray, langs: list[str]) -> list[np.ndarray]:
+    """Hashes, from 1, of the runs of one, two and three words that start at each
     word; 0 where the piece ends before."""
     seeds = np.array([xxhash.xxh64_intdigest(lang) for lang in langs], np.uint64)
     codes = np.append(codes, np.zeros(2, np.uint64))
     first, second, third = codes[:-2], codes[1:-1], codes[2:]
+    single = (first ^ seeds[numbers]) * _MIX[1]
     pair = (first * _MIX[0] ^ second * _MIX[1] ^ seeds[numbers]) * _MIX[2]
     triple = ((pair ^ pair >> np.uint64(31)) + third) * _MIX[0]
-    pair, triple = ((h >> np.uint64(64 - HASH_BITS)).astype(np.int64) + 1 for h in (pair, triple))
-    whole = (first != 0) & (second != 0)
-    return pair * whole, triple * (whole & (third != 0))
+    one = first != 0
+    two = one & (second != 0)
+    return [((h >> np.uint64(64 - HASH_BITS)).astype(np.int64) + 1) * there
+            for h, there in ((single, one), (pair, two), (triple, two & (third != 0)))]
 
 
 def frequent_runs(texts: DataFrame, least: int) -> np.ndarray:
@@ -118,7 +120,9 @@ def frequent_runs(texts: DataFrame, least: int) -> np.ndarray:
                 found, counts = np.unique(hashes[hashes > 0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], names=["run", "n"])
 
-    frequent = (texts.mapInArrow(run, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    # Tasks have counted whole blocks, so few of their rows could still be joined
+    # before the shuffle.
+    frequent = (texts.mapInArrow(run, "run long, n long").repartition("run").groupBy("run").agg(F.sum("n").alias("n"))
                 .filter(F.col("n") >= least).select((F.pmod(F.col("run") - 1, F.lit(PLACES)) + 1).alias("place")))
     # Spark's bitmaps hold 4 kB each, so the driver gets PLACES / 8 bytes at most.
     maps = (frequent.groupBy(F.bitmap_bucket_number("place").alias("part"))
@@ -131,27 +135,26 @@ def frequent_runs(texts: DataFrame, least: int) -> np.ndarray:
 
 def count_edges(docs: DataFrame, least: int = LEAST, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
     """How often each run of words ``a``, ``b``, ``c`` occurs per ``lang``.  Runs
-    that end early hold one or two words, and nulls."""
+    that end early hold nulls after one or two words, or only nulls."""
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), text_col)
     bits = texts.sparkSession.sparkContext.broadcast(frequent_runs(texts, least))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, codes, numbers, langs in word_blocks(batches):
-            two, three = (
+            one, two, three = (
                 (run > 0) & (bits.value[(run - 1) % PLACES >> 3] >> (run - 1 & 7) & 1 == 1)
                 for run in run_hashes(codes, numbers, langs))
+            two &= one
             three &= two
             after = np.append(codes[1:], np.uint64(0)) * two
             last = np.append(codes[2:], np.zeros(2, np.uint64))[:len(codes)] * three
-            run_hash = codes * _MIX[0] + after * _MIX[1] + last * _MIX[2]
+            run_hash = codes * one * _MIX[0] + after * _MIX[1] + last * _MIX[2]
             run_hash = (run_hash ^ run_hash >> np.uint64(31)) * _MIX[0] + numbers.astype(np.uint64)
             starts = np.flatnonzero(codes)
             _, first, counts = np.unique(run_hash[starts], return_index=True, return_counts=True)
             at = starts[first]
-            column = [[words[i] for i in at.tolist()]]
-            for more, there in ((1, two[at]), (2, three[at])):
-                column.append([words[i + more] if yes else None
-                               for i, yes in zip(at.tolist(), there.tolist(), strict=True)])
+            column = [[words[i + more] if yes else None for i, yes in zip(at.tolist(), there[at].tolist(), strict=True)]
+                      for more, there in enumerate((one, two, three))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(langs).take(pa.array(numbers[at])), *(pa.array(c, pa.string()) for c in column),
                  pa.array(counts)], names=["lang", "a", "b", "c", "n"])
