@@ -39,8 +39,10 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 # A cut follows a byte where these bits of the rolling hash are zero: one in
 # 1,024.  The hash covers the last 16 bytes.
 CUT_BITS = np.uint32(1023 << 6)
-# Each task remembers chunks whose bytes and ids together take up to this much.
-MEMORY_BYTES = 64 << 20
+# Each task remembers chunks that take up to this much, with about so much for the
+# objects that hold one.
+MEMORY_BYTES = 16 << 20
+ENTRY_BYTES = 300
 # The fast encoder's split rule runs out of stack within very long white space.
 LONG_SPACE = 100_000
 
@@ -150,10 +152,11 @@ def chunk_encoder(vocabulary: str) -> Callable[[str | None], np.ndarray]:
         ids = remembered.get(piece)
         if ids is None:
             ids = np.array(encode(piece), np.int32)
-            held += len(piece) + ids.nbytes
+            size = len(piece) + ids.nbytes + ENTRY_BYTES
+            held += size
             if held > MEMORY_BYTES:
                 remembered.clear()
-                held = len(piece) + ids.nbytes
+                held = size
             remembered[piece] = ids
         return ids
 
