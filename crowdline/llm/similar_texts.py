@@ -13,9 +13,10 @@ sets have a Jaccard similarity of 0.8 or more.
    of probable links, written as one link per set, never as pairs.
 4. Each group's full sets are compared exactly, and the links are counted.
 
-Large groups are compared in blocks, one pair of blocks per task, so no task or
-row count grows with the square of a group; the comparisons inside the tasks do,
-as matrix products.  Equal sets are compared once.
+Large groups are dealt into blocks of a bounded number of sets and shingles, and
+each pair of blocks is compared by itself, as a matrix product, so memory does
+not grow with a group or its texts.  To count every link, each set of a group of n
+blocks is sent n times.  Equal sets are compared once.
 
 A text without words (null, empty) is a class of its own without links.  Rows
 that repeat a text are copies and linked to each other.  Rows without an id are
@@ -31,7 +32,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdline.llm.components import connected
@@ -44,7 +45,9 @@ RECALL = 0.99999
 RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILAR))
 DEEPER = 16
 BUCKET = 1024
-BLOCK = 2048
+# A block holds about so many sets, and so many shingles, at most.
+BLOCK = 4096
+BLOCK_SHINGLES = 2_000_000
 
 # Signatures: 64 positions.  A pair at the threshold agrees on 51 on average,
 # and on fewer than 36 once in a million.
@@ -86,13 +89,13 @@ def shingler() -> Callable[[str | None], np.ndarray]:
 
 
 def sampler() -> Callable[[str | None], tuple]:
-    """A function from a text to its set's key, sampled tokens and signature."""
+    """A function from a text to its set's key, size, sampled tokens and signature."""
     shingles = shingler()
 
     def sample(text: str | None) -> tuple:
         tokens = shingles(text)
         if not len(tokens):
-            return None, None, None
+            return None, None, None, None
         path = np.full(len(_PATH), 2**64 - 1, np.uint64)
         sign = np.full(SIGNATURE, 2**32 - 1, np.uint32)
         for start in range(0, len(tokens), 4096):
@@ -101,15 +104,14 @@ def sampler() -> Callable[[str | None], tuple]:
             short = (part >> np.uint64(32)).astype(np.uint32)
             sign = np.minimum(sign, (short[:, None] * _SIGN).min(axis=0))
         key = np.uint64(xxhash.xxh64_intdigest(tokens.tobytes())).astype(np.int64)
-        return int(key), path.view(np.int64), (sign & 255).astype(np.uint8).tobytes()
+        return int(key), len(tokens), path.view(np.int64), (sign & 255).astype(np.uint8).tobytes()
 
     return sample
 
 
-def in_blocks(rows: DataFrame, owner: str, size: str, key: str) -> DataFrame:
-    """Deal each owner's rows into blocks, and give every pair of blocks a
-    ``group``; ``block`` is null where rows of one block meet each other."""
-    blocks = F.ceil(F.col(size) / BLOCK).cast("int")
+def in_blocks(rows: DataFrame, owner: str, blocks: Column, key: str) -> DataFrame:
+    """Deal each owner's rows into a number of blocks, and give every pair of
+    blocks a ``group``; ``block`` is null where rows of one block meet each other."""
     own = F.when(blocks == 1, 0).otherwise(F.pmod(F.xxhash64(key, F.lit(5)), blocks)).cast("int")
     other = F.explode(F.sequence(F.lit(0), blocks - 1))
     return (rows.withColumn("own", own).withColumn("other", other)
@@ -118,23 +120,30 @@ def in_blocks(rows: DataFrame, owner: str, size: str, key: str) -> DataFrame:
             .drop("own", "other"))
 
 
-def across(table: pa.Table) -> np.ndarray | None:
-    """Which pairs of rows this pair of blocks has to compare; null: all."""
-    block = table["block"].to_numpy(zero_copy_only=False)
-    return None if table["block"].null_count else block[:, None] != block
+def sides(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows to compare with each other: all, or those of one block with those
+    of the other."""
+    if table["block"].null_count:
+        return np.arange(len(table)), np.arange(len(table))
+    block = table["block"].to_numpy()
+    return np.flatnonzero(block == block[0]), np.flatnonzero(block != block[0])
 
 
-def roots(linked: np.ndarray) -> np.ndarray:
-    """The first row of each row's component, for a matrix of links."""
-    root = np.full(len(linked), -1)
-    for start in range(len(linked)):
-        if root[start] >= 0:
+def roots(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The first row found of each row's component, for a matrix that says which
+    ``left`` rows are linked to which ``right`` ones."""
+    root = np.arange(max(left.max(), right.max(initial=0)) + 1)
+    seen = np.zeros(len(root), bool)
+    for start, row in enumerate(left):
+        if seen[row]:
             continue
-        root[start] = start
+        seen[row] = True
         front = np.array([start])
         while len(front):
-            front = np.flatnonzero(linked[front].any(axis=0) & (root < 0))
-            root[front] = start
+            met = np.flatnonzero(linked[front].any(axis=0) & ~seen[right])
+            root[right[met]], seen[right[met]] = row, True
+            front = np.flatnonzero(linked[:, met].any(axis=1) & ~seen[left])
+            root[left[front]], seen[left[front]] = row, True
     return root
 
 
@@ -142,19 +151,38 @@ def probable_links(table: pa.Table) -> list[tuple]:
     """Compare the signatures of one bucket; one link per linked set."""
     keys = table["set_key"].to_numpy()
     signs = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, SIGNATURE)
+    left, right = sides(table)
     if len(keys) <= 64:
-        agree = (signs[:, None, :] == signs[None, :, :]).sum(axis=2)
+        agree = (signs[left][:, None, :] == signs[right]).sum(axis=2)
     else:
-        agree = np.zeros((len(keys), len(keys)), np.uint8)
+        agree = np.zeros((len(left), len(right)), np.uint8)
         for column in np.ascontiguousarray(signs.T):
-            agree += column[:, None] == column
-    linked = agree >= AGREE
-    pairs = across(table)
-    root = roots(linked if pairs is None else linked & pairs)
+            agree += column[left][:, None] == column[right]
+    root = roots(agree >= AGREE, left, right)
     rows = np.flatnonzero(root != np.arange(len(root)))
     return list(zip(keys[rows].tolist(), keys[root[rows]].tolist(), strict=True))
 
 
+def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many tokens each ``left`` set shares with each ``right`` one."""
+    tokens, place, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Only tokens of two or more sets can add to an overlap.
+    shared = seen[place] > 1
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])[shared]
+    place = (np.cumsum(seen > 1, dtype=np.int32) - 1)[place[shared]]
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[order], place[order]
+    overlap = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int((seen > 1).sum()), 1024):
+        low, high = np.searchsorted(place, [start, start + 1024])
+        ones = np.zeros((len(sets), 1024), np.float32)
+        ones[owner[low:high], place[low:high] - start] = 1
+        others = ones[right].T
+        for row in range(0, len(left), 1024):
+            overlap[row:row + 1024] += ones[left[row:row + 1024]] @ others
+    return overlap
+
+
 def exact_links(table: pa.Table) -> list[tuple]:
     """Compare full sets: per set its component's first set in this group, and
     the documents it is linked to."""
@@ -163,27 +191,19 @@ def exact_links(table: pa.Table) -> list[tuple]:
     keys, copies = table["set_key"].to_numpy(), table["copies"].to_numpy()
     sets = [np.frombuffer(data, np.uint32) for data in table["shingles"].to_pylist()]
     sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    tokens, place, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    # Only tokens of two or more sets can add to an overlap.
-    column = np.cumsum(seen > 1) - 1
-    shared = seen[place] > 1
-    owner, place = owner[shared], column[place[shared]]
-    overlap = np.zeros((len(sets), len(sets)), np.float32)
-    order = np.argsort(place, kind="stable")
-    owner, place = owner[order], place[order]
-    for start in range(0, int((seen > 1).sum()), 2048):
-        low, high = np.searchsorted(place, [start, start + 2048])
-        ones = np.zeros((len(sets), 2048), np.float32)
-        ones[owner[low:high], place[low:high] - start] = 1
-        overlap += ones @ ones.T
-    linked = overlap >= SIMILAR * (sizes[:, None] + sizes - overlap) - 1e-3
-    pairs = across(table)
-    if pairs is not None:
-        linked &= pairs
-    np.fill_diagonal(linked, False)
-    links = linked @ copies.astype(np.float64)
-    return list(zip(keys.tolist(), keys[roots(linked)].tolist(), links.astype(int).tolist(), strict=True))
+    left, right = sides(table)
+    overlap = overlaps(sets, left, right)
+    linked = np.zeros(overlap.shape, bool)
+    links = np.zeros(len(sets), np.int64)
+    for row, size in enumerate(sizes[left]):
+        linked[row] = overlap[row] >= SIMILAR * (size + sizes[right] - overlap[row].astype(float)) - 1e-3
+        linked[row] &= right != left[row]
+        links[left[row]] = copies[right[linked[row]]].sum()
+    if table["block"].null_count == 0:
+        for column, row in enumerate(right):
+            links[row] = copies[left[linked[:, column]]].sum()
+    root = roots(linked, left, right)
+    return list(zip(keys.tolist(), keys[root].tolist(), links.tolist(), strict=True))
 
 
 def buckets(sets: DataFrame) -> DataFrame:
@@ -223,24 +243,26 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     to it directly), ``text_hash`` and that of the class's first row, ``class_text``."""
     text = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                        F.col(text_col).alias("text"))
-    rows = written(map_texts(text, "text", "set_key long, path array<long>, signature binary", sampler),
+    rows = written(map_texts(text, "text", "set_key long, n_shingles int, path array<long>, signature binary", sampler),
                    "text-sets")
     # The lowest id comes first, rows without one last.
     row_order = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash")
     members = (rows.filter("set_key IS NOT NULL").groupBy("set_key")
-               .agg(F.count("*").alias("copies"), F.min(row_order).alias("first")))
+               .agg(F.count("*").alias("copies"), F.max("n_shingles").alias("n_shingles"),
+                    F.min(row_order).alias("first")))
     sets = written(rows.filter("set_key IS NOT NULL").select("set_key", "path", "signature")
                    .dropDuplicates(["set_key"]), "distinct-sets")
 
-    meeting = in_blocks(buckets(sets), "node", "size", "set_key").join(
+    meeting = in_blocks(buckets(sets), "node", F.ceil(F.col("size") / BLOCK).cast("int"), "set_key").join(
         sets.select("set_key", "signature"), "set_key").select("group", "set_key", "block", "signature")
     probable = connected(map_groups(
         meeting, probable_links, "a long, b long", ["a", "b"], [pa.int64()] * 2))
 
-    grouped = probable.union(probable.select("root", "root").distinct())
-    sizes = grouped.groupBy("root").agg(F.count("*").alias("size"))
-    wanted = (grouped.withColumnRenamed("node", "set_key").join(sizes, "root").join(members, "set_key")
-              .select("root", "set_key", "size", "copies", F.col("first.id").alias("of"),
+    grouped = (probable.union(probable.select("root", "root").distinct())
+               .withColumnRenamed("node", "set_key").join(members, "set_key"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    wanted = (grouped.join(grouped.groupBy("root").agg(blocks.alias("blocks")), "root")
+              .select("root", "set_key", "blocks", "copies", F.col("first.id").alias("of"),
                       F.col("first.text_hash").alias("of_text")).checkpoint())
 
     def full_sets() -> Callable[[str | None], tuple]:
@@ -257,7 +279,7 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                & (F.col("text_hash") == F.col("of_text"))).drop("id", "text_hash", "of", "of_text"),
                      "text", "found_key long, shingles binary", full_sets)
     compared = map_groups(
-        in_blocks(full.filter("found_key = set_key"), "root", "size", "set_key")
+        in_blocks(full.filter("found_key = set_key"), "root", F.col("blocks"), "set_key")
         .select("group", "set_key", "block", "copies", "shingles"),
         exact_links, "set_key long, first_key long, links long",
         ["set_key", "first_key", "links"], [pa.int64()] * 3).checkpoint()
