@@ -74,6 +74,24 @@ def _not_stored(rows: DataFrame, path: str, batch_id: int, keys, date: str | Non
     return rows.join(stored.select(*keys), list(keys), "left_anti")
 
 
+def _rows_of_touched_minutes(rows: DataFrame, store: str, batch_id: int) -> DataFrame:
+    """Store a batch's rows (with ``camera_id`` and ``minute``), and return all
+    stored rows of the camera-minutes among them.  The store is divided by hour,
+    so only the hours that the batch touches are read."""
+    spark = rows.sparkSession
+    (rows.withColumn("hour", F.date_format("minute", "yyyy-MM-dd-HH"))
+     .write.mode("overwrite").partitionBy("hour").parquet(f"{store}/batch={batch_id}"))
+    # A batch without a valid row leaves no file that tells its columns.
+    schema = T.StructType([*rows.schema.fields, T.StructField("hour", T.StringType())])
+    touched = (spark.read.schema(schema).parquet(f"{store}/batch={batch_id}")
+               .select(F.col("camera_id").alias("camera"), F.col("minute").alias("at"), "hour").distinct())
+    hours = [r[0] for r in touched.select("hour").distinct().collect()]
+    stored = (spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.IntegerType())])).parquet(store)
+              .where((F.col("batch") <= batch_id) & F.col("hour").isin(hours)))
+    same = F.col("camera_id").eqNullSafe(F.col("camera")) & (F.col("minute") == F.col("at"))
+    return stored.join(touched.drop("hour"), same, "left_semi").select(*rows.columns)
+
+
 def scan_messages(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True):
     """Copy the log, unchanged, to a Parquet folder (exactly-once file sink)."""
     writer = (stream.writeStream.format("parquet").option("path", target)
@@ -299,15 +317,7 @@ def archive_stream(stream: DataFrame, archive: str, messages_store: str, index:
         valid = (msg.valid_messages(msg.decode_messages(df))
                  .select(*[f.name for f in OPEN_MESSAGE_SCHEMA.fields])
                  .withColumn("minute", minute_start("time")))
-        valid.withColumn("date", utc_date("minute")).write.mode("overwrite").partitionBy("date") \
-            .parquet(f"{messages_store}/batch={batch_id}")
-        touched = spark.read.parquet(f"{messages_store}/batch={batch_id}").select("camera_id", "minute", "date").distinct()
-        dates = [r[0] for r in touched.select("date").distinct().collect()]
-        stored = (spark.read.parquet(messages_store)
-                  .where((F.col("batch") <= batch_id) & F.col("date").isin(dates)).drop("batch"))
-        rows = stored.join(
-            touched.drop("date"), stored["camera_id"].eqNullSafe(touched["camera_id"]) & (stored["minute"] == touched["minute"]),
-            "left_semi")
+        rows = _rows_of_touched_minutes(valid, messages_store, batch_id)
         docs = minute_files(rows.dropDuplicates(list(MESSAGE_KEY))).persist()
         write_documents(docs, archive)
         upsert(spark, docs.select("camera_id", "minute", win.archive_name(F.col("minute")).alias("name"),
@@ -377,26 +387,16 @@ def refresh_stats(files: DataFrame, stats: str, store: str, checkpoint: str, ava
 
     ``files`` is a stream of ``(path, modified, content)`` rows, one per
     file.  Parsed readings of every file are kept in ``store`` (one folder
-    per batch, date-partitioned) so old files are not parsed again.
+    per batch, divided by hour) so old files are not parsed again.
     """
     from crowdline.plans.archive import archive_stats
     from crowdline.sources.archive import parse_archive_files
 
     def process(df, batch_id):
-        spark = df.sparkSession
         readings = (parse_archive_files(df).where(F.col("time").isNotNull())
-                    .withColumn("minute", minute_start("time")).withColumn("date", utc_date("minute")))
-        readings.write.mode("overwrite").partitionBy("date").parquet(f"{store}/batch={batch_id}")
-        new = spark.read.parquet(f"{store}/batch={batch_id}")
-        touched = new.select("camera_id", "minute", "date").distinct()
-        dates = [r[0] for r in touched.select("date").distinct().collect()]
-        everything = (spark.read.parquet(store)
-                      .where((F.col("batch") <= batch_id) & F.col("date").isin(dates)).drop("batch"))
-        t = touched.drop("date")
-        rows = everything.join(
-            t, everything["camera_id"].eqNullSafe(t["camera_id"]) & (everything["minute"] == t["minute"]),
-            "left_semi")
-        _stats_table_upsert(spark, archive_stats(rows.drop("minute", "date")), stats)
+                    .withColumn("minute", minute_start("time")))
+        rows = _rows_of_touched_minutes(readings, store, batch_id)
+        _stats_table_upsert(df.sparkSession, archive_stats(rows.drop("minute")), stats)
 
     return _start(files, process, checkpoint, available_now)
 

@@ -111,3 +111,22 @@ def test_broken_archive_files_are_reported(spark):
      .write.parquet(f"{root}/archive_files.parquet"))
     got = {r.path[-6]: r.error for r in archive.archive_file_report(spark, root).collect()}
     assert got == {"1": "invalid json", "2": "not a json array", "3": "invalid json"}
+
+
+def test_rows_join_the_stored_ones_of_their_minute(spark):
+    store = f"{_folder()}/store"
+    schema = "camera_id long, minute timestamp, n int"
+    eight, nine = dt.datetime(2024, 3, 4, 8, 15), dt.datetime(2024, 3, 4, 9, 15)
+
+    def touched(batch, *rows):
+        return jobs._rows_of_touched_minutes(spark.createDataFrame(rows, schema), store, batch)
+
+    assert touched(0).count() == 0
+    assert touched(1, (101, eight, 1), (101, nine, 2), (None, eight, 3)).count() == 3
+    late = touched(2, (101, eight, 4))
+    assert sorted(r.n for r in late.collect()) == [1, 4]
+    assert late.columns == ["camera_id", "minute", "n"]
+    # Other hours are not read.
+    assert "hour#" in late._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+    # A replay of a batch stores its rows once.
+    assert touched(2, (101, eight, 4)).count() == 2
