@@ -8,7 +8,7 @@ never read.
 
 Reading: the selected index rows are sorted by archive and offset, neighbours
 are joined into byte ranges of up to ``RANGE_BYTES``, and each range is read with
-one request.
+one request.  The number of tasks follows the bytes to read.
 
 Of pages with equal payloads of at least ``LEAST_PAYLOAD`` bytes, the one with
 the smallest id is a response record; the others are revisit records that refer
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import math
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -31,13 +32,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdline.llm.texts import ROWS_AT_ONCE, written
+from crowdline.operators.joins import small_side
 from crowdline.session import scratch_path
 from crowdline.sources.tables import read_table
 
 LEAST_PAYLOAD = 100
+# So many repeated payloads are sent to every task: a digest and an id each.
+REPEATED_PAYLOADS = 500_000
 ARCHIVE_BYTES = 256 << 20
 RANGE_BYTES = 4 << 20
 RANGE_GAP = 64 << 10
+TASK_BYTES = 8 << 20
 GZIP_LEVEL = 1
 
 INDEX = ("page_id long, url string, archive string, offset long, length long, "
@@ -77,7 +82,8 @@ def find_revisits(pages: DataFrame) -> DataFrame:
               .select("page_id", F.sha2("html", 256).alias("payload_digest"))
               .groupBy("payload_digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
               .filter("n > 1").select("payload_digest", "first"))
-    return (keyed.join(stored, "payload_digest", "left")
+    # Pages stay where they are unless very many payloads repeat.
+    return (keyed.join(small_side(stored, REPEATED_PAYLOADS), "payload_digest", "left")
             .withColumn("refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")))
             .drop("first"))
 
@@ -192,8 +198,9 @@ def read_records(index: DataFrame, folder: str, with_payload: bool = True) -> Da
         if run:
             yield pa.RecordBatch.from_pylist(fetch(store, inner, run), schema=schema)
 
+    size = index.agg(F.sum("length")).first()[0] or 0
     places = (index.select("archive", "offset", "length")
-              .repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset"))
+              .repartitionByRange(math.ceil(size / TASK_BYTES) or 1, "archive", "offset").sortWithinPartitions("archive", "offset"))
     return places.mapInArrow(read, RECORDS)
 
 
