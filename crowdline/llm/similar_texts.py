@@ -15,8 +15,10 @@ sets have a Jaccard similarity of 0.8 or more.
 
 Large groups are dealt into blocks of a bounded number of sets and shingles, and
 each pair of blocks is compared by itself, as a matrix product, so memory does
-not grow with a group or its texts.  To count every link, each set of a group of n
-blocks is sent n times.  Equal sets are compared once.
+not grow with a group or its texts.  Sets close to the centre of a large group are
+all linked to each other and are not compared among themselves (see ``blocks``), so
+rows grow with the size of such a group, and with its square only for sets far from
+its centre.  Equal sets are compared once.
 
 A text without words (null, empty) is a class of its own without links.  Rows
 that repeat a text are copies and linked to each other.  Rows without an id are
@@ -32,9 +34,10 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdline.llm.blocks import block_pairs, core_links, one_block, with_blocks, with_core
 from crowdline.llm.components import connected
 from crowdline.llm.texts import map_groups, map_texts, one_row_each, read_documents, written
 from crowdline.operators.joins import small_side
@@ -109,15 +112,21 @@ def sampler() -> Callable[[str | None], tuple]:
     return sample
 
 
-def in_blocks(rows: DataFrame, owner: str, blocks: Column, key: str) -> DataFrame:
-    """Deal each owner's rows into a number of blocks, and give every pair of
-    blocks a ``group``; ``block`` is null where rows of one block meet each other."""
-    own = F.when(blocks == 1, 0).otherwise(F.pmod(F.xxhash64(key, F.lit(5)), blocks)).cast("int")
-    other = F.explode(F.sequence(F.lit(0), blocks - 1))
-    return (rows.withColumn("own", own).withColumn("other", other)
-            .withColumn("group", F.xxhash64(owner, F.least("own", "other"), F.greatest("own", "other")))
-            .withColumn("block", F.when(F.col("own") != F.col("other"), F.col("own")))
-            .drop("own", "other"))
+def signature_tokens(signature: bytes) -> np.ndarray:
+    """A signature as a set: each position with its value."""
+    return np.frombuffer(signature, np.uint8) + np.arange(0, SIGNATURE * 256, 256, dtype=np.uint32)
+
+
+def shingle_tokens(shingles: bytes) -> np.ndarray:
+    return np.frombuffer(shingles, np.uint32)
+
+
+def near_signature(shared: int, own: int, centre: int) -> bool:
+    return 2 * shared >= SIGNATURE + AGREE
+
+
+def near_set(shared: int, own: int, centre: int) -> bool:
+    return shared >= (1 + SIMILAR) / 2 * (own + centre - shared)
 
 
 def sides(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -237,6 +246,51 @@ def buckets(sets: DataFrame) -> DataFrame:
     return leaves.union(level.join(sizes, "node").select("node", "set_key", "size"))
 
 
+def bucket_links(leaves: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Probable links between the sets of each bucket, one per linked set."""
+    rows = leaves.withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int")).join(signatures, "set_key")
+    meeting = one_block(rows.filter("blocks = 1"), "node").select("group", "set_key", "block", "signature")
+    core = None
+    if not leaves.filter(F.col("size") > BLOCK).isEmpty():
+        large = rows.filter("blocks > 1").withColumns({"weight": F.lit(1 / BLOCK), "copies": F.lit(1)})
+        marked = with_core(large, "node", "signature", signature_tokens, near_signature)
+        core = core_links(marked, "node").select("set_key", "first_key")
+        meeting = meeting.union(block_pairs(marked, "node").select(*meeting.columns))
+    links = map_groups(meeting, probable_links, "a long, b long", ["a", "b"], [pa.int64()] * 2)
+    return links.union(core) if core else links
+
+
+def compare_groups(text: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Compare the full sets of each group: ``set_key``, ``first_key`` and ``links``,
+    in several rows per set.  ``wanted`` names a text (``of``, ``of_text``) for each set."""
+    def full_sets() -> Callable[[str | None], tuple]:
+        shingles = shingler()
+
+        def full(text: str | None) -> tuple:
+            tokens = shingles(text)
+            key = np.uint64(xxhash.xxh64_intdigest(tokens.tobytes())).astype(np.int64)
+            return int(key), np.unique((tokens >> np.uint64(32)).astype(np.uint32)).tobytes()
+
+        return full
+
+    def sets_of(groups: DataFrame) -> DataFrame:
+        same = F.col("id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_text"))
+        found = text.join(small_side(groups, BROADCAST_ROWS), same).drop("id", "text_hash", "of", "of_text")
+        return map_texts(found, "text", "found_key long, shingles binary", full_sets).filter("found_key = set_key")
+
+    columns = ["group", "set_key", "block", "copies", "shingles"]
+    meeting = one_block(sets_of(wanted.filter("blocks = 1")), "root").select(*columns)
+    core = None
+    large = wanted.filter("blocks > 1")
+    if not large.isEmpty():
+        marked = with_core(written(sets_of(large), "large-groups"), "root", "shingles", shingle_tokens, near_set)
+        core = core_links(marked, "root")
+        meeting = meeting.union(block_pairs(marked, "root").select(*columns))
+    links = map_groups(meeting, exact_links, "set_key long, first_key long, links long",
+                       ["set_key", "first_key", "links"], [pa.int64()] * 3)
+    return links.union(core) if core else links
+
+
 def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``class_id`` (the smallest id of the texts
     it is linked to, directly or through others), ``n_links`` (documents linked
@@ -253,36 +307,14 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = written(rows.filter("set_key IS NOT NULL").select("set_key", "path", "signature")
                    .dropDuplicates(["set_key"]), "distinct-sets")
 
-    meeting = in_blocks(buckets(sets), "node", F.ceil(F.col("size") / BLOCK).cast("int"), "set_key").join(
-        sets.select("set_key", "signature"), "set_key").select("group", "set_key", "block", "signature")
-    probable = connected(map_groups(
-        meeting, probable_links, "a long, b long", ["a", "b"], [pa.int64()] * 2))
+    probable = connected(bucket_links(buckets(sets), sets.select("set_key", "signature")))
 
+    weight = F.greatest(F.lit(1 / BLOCK), F.col("n_shingles") / BLOCK_SHINGLES).alias("weight")
     grouped = (probable.union(probable.select("root", "root").distinct())
-               .withColumnRenamed("node", "set_key").join(members, "set_key"))
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-    wanted = (grouped.join(grouped.groupBy("root").agg(blocks.alias("blocks")), "root")
-              .select("root", "set_key", "blocks", "copies", F.col("first.id").alias("of"),
-                      F.col("first.text_hash").alias("of_text")).checkpoint())
-
-    def full_sets() -> Callable[[str | None], tuple]:
-        shingles = shingler()
-
-        def full(text: str | None) -> tuple:
-            tokens = shingles(text)
-            key = np.uint64(xxhash.xxh64_intdigest(tokens.tobytes())).astype(np.int64)
-            return int(key), np.unique((tokens >> np.uint64(32)).astype(np.uint32)).tobytes()
-
-        return full
-
-    full = map_texts(text.join(small_side(wanted, BROADCAST_ROWS), F.col("id").eqNullSafe(F.col("of"))
-                               & (F.col("text_hash") == F.col("of_text"))).drop("id", "text_hash", "of", "of_text"),
-                     "text", "found_key long, shingles binary", full_sets)
-    compared = map_groups(
-        in_blocks(full.filter("found_key = set_key"), "root", F.col("blocks"), "set_key")
-        .select("group", "set_key", "block", "copies", "shingles"),
-        exact_links, "set_key long, first_key long, links long",
-        ["set_key", "first_key", "links"], [pa.int64()] * 3).checkpoint()
+               .withColumnRenamed("node", "set_key").join(members, "set_key")
+               .select("root", "set_key", "copies", weight, F.col("first.id").alias("of"),
+                       F.col("first.text_hash").alias("of_text")))
+    compared = compare_groups(text, with_blocks(grouped, "root").checkpoint()).checkpoint()
     classes = connected(compared.select("set_key", "first_key"))
     links = compared.groupBy("set_key").agg(F.sum("links").alias("links"))
     found = (members.join(links, "set_key", "left")
