@@ -16,6 +16,16 @@ MAIN_TOPIC = "zone-counts"
 LEGACY_KEYS = {"zone1": 1, "zone2": 2}
 
 
+def spread_messages(messages: DataFrame) -> DataFrame:
+    """Deal messages out by their id, which no camera can skew.
+
+    A log compresses so well that one task reads millions of messages.  Jobs
+    that sort, cache or gather decoded messages spread them first, so that no
+    task holds all of those.
+    """
+    return messages.repartition(*MESSAGE_KEY)
+
+
 def dedupe_messages(messages: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset); redelivered copies dropped.
 

@@ -314,11 +314,13 @@ def archive_stream(stream: DataFrame, archive: str, messages_store: str, index:
     """
     def process(df, batch_id):
         spark = df.sparkSession
-        valid = (msg.valid_messages(msg.decode_messages(df))
+        valid = (msg.valid_messages(msg.decode_messages(msg.spread_messages(df)))
                  .select(*[f.name for f in OPEN_MESSAGE_SCHEMA.fields])
                  .withColumn("minute", minute_start("time")))
-        rows = _rows_of_touched_minutes(valid, messages_store, batch_id)
-        docs = minute_files(rows.dropDuplicates(list(MESSAGE_KEY))).persist()
+        # One shuffle brings a document's messages together, copies included.
+        minute = ("camera_id", "minute")
+        rows = _rows_of_touched_minutes(valid, messages_store, batch_id).repartition(*minute)
+        docs = minute_files(rows.dropDuplicates([*minute, *MESSAGE_KEY])).persist()
         write_documents(docs, archive)
         upsert(spark, docs.select("camera_id", "minute", win.archive_name(F.col("minute")).alias("name"),
                                   "document", F.col("n").alias("n_readings"), "relpath",
