@@ -30,11 +30,10 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset); redelivered copies dropped.
 
     A redelivered copy repeats the whole stored row, so a distinct over all
-    columns keeps one row per message id.  It runs as a hash aggregate with
-    a map-side combine, spread by the hash of the whole row, which no camera
-    can skew.
+    columns keeps one row per message id.  Copies are few, so they are looked
+    for once the messages are spread, not in the tasks that read the log.
     """
-    return messages.distinct()
+    return spread_messages(messages).distinct()
 
 
 def decode_messages(messages: DataFrame, legacy_topic: str = LEGACY_TOPIC,

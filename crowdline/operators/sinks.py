@@ -82,14 +82,17 @@ def cluster_records(df: DataFrame, keys=("time",), partition_col: str | None = "
     return df.repartitionByRange(*lead, *keys).sortWithinPartitions(*lead, *keys)
 
 
-def append_records(df: DataFrame, path: str, batch_id: int | None = None) -> None:
+def append_records(df: DataFrame, path: str, batch_id: int | None = None, in_ranges: bool = False) -> None:
     """Append fact rows to the history folder, partitioned by ``date`` and
-    clustered by time; duplicates stay.
+    clustered by time; duplicates stay.  With ``in_ranges``, each partition of
+    ``df`` already holds a range of time of its own.
 
     The rows of a stream's batch get a folder of their own (``batch=<id>``),
     so a replayed batch replaces its rows instead of repeating them.
     """
-    writer = cluster_records(df).write.partitionBy("date")
+    rows = df.sortWithinPartitions("date", "time") if in_ranges else cluster_records(df)
+    # Record ids are random hex digits: only a codec that packs digits shortens them.
+    writer = rows.write.option("compression", "zstd").partitionBy("date")
     if batch_id is None:
         writer.mode("append").parquet(path)
     else:

@@ -30,6 +30,8 @@ OPEN_MESSAGE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()), T.StructField("camera_id", T.LongType()),
     T.StructField("time", T.TimestampType()), T.StructField("counts", COUNTS_TYPE)])
+# Messages whose history rows one task sorts and writes to a file.
+MESSAGES_PER_FILE = 200_000
 MAX_SCHEMA = T.StructType([T.StructField("max_time", T.TimestampType())])
 
 
@@ -112,8 +114,12 @@ def ingest_history(stream: DataFrame, records: str, quarantine: str, checkpoint:
     """
     def process(df, batch_id):
         dec = msg.decode_messages(msg.dedupe_messages(df), keep=("value",)).persist()
-        rows = msg.history_rows(dec).withColumn("date", utc_date("time"))
-        append_records(_not_stored(rows, records, batch_id, ("id_record",), "date"), records, batch_id)
+        # Messages are laid out by time before they become several rows each.
+        valid = msg.valid_messages(dec)
+        by_time = valid.repartitionByRange(valid.count() // MESSAGES_PER_FILE + 1, "time")
+        rows = msg.history_rows(by_time).withColumn("date", utc_date("time"))
+        new = _not_stored(rows, records, batch_id, ("id_record",), "date")
+        append_records(new, records, batch_id, in_ranges=new is rows)
         bad = dec.where(F.col("error").isNotNull()).select(*MESSAGE_KEY, "camera_id", "value", "error")
         (_not_stored(bad, quarantine, batch_id, MESSAGE_KEY)
          .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))

@@ -4,7 +4,9 @@ reading grows with all of it."""
 import datetime as dt
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from crowdline.plans import streams
 from crowdline.schemas import MESSAGE_SCHEMA
@@ -43,3 +45,18 @@ def test_archived_messages_are_spread_before_they_are_decoded(spark, log, monkey
     documents = streams.archive_by_minute(spark, log).collect()
     assert [plan.count("hashpartitioning(topic") for plan in plans] == [1]
     assert len(documents) == 20 and {d.n_readings for d in documents} == {3}
+
+
+def test_history_is_laid_out_before_messages_become_several_rows(spark, log, monkeypatch):
+    monkeypatch.setattr(jobs, "MESSAGES_PER_FILE", 20)
+    base = tempfile.mkdtemp(prefix="run-")
+    jobs.run_to_end(jobs.ingest_history(streams.message_stream(spark, log), f"{base}/records",
+                                        f"{base}/quarantine", f"{base}/checkpoint"))
+    records = spark.read.parquet(f"{base}/records")
+    assert records.count() == records.select("id_record").distinct().count() == 120
+    files = (records.groupBy(F.input_file_name().alias("file"))
+             .agg(F.min("time").alias("first"), F.max("time").alias("last")).orderBy("first").collect())
+    assert len(files) > 1
+    assert all(a.last < b.first for a, b in zip(files, files[1:]))
+    codecs = {pq.ParquetFile(f.file.removeprefix("file://")).metadata.row_group(0).column(0).compression for f in files}
+    assert codecs == {"ZSTD"}
