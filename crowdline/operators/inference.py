@@ -32,6 +32,8 @@ SCAN_SCHEMA = ("frame_id long, camera_id long, time timestamp, problem string, p
                f"picture_height int, windows array<{WINDOW}>")
 # Windows whose pixels are laid out side by side at the same time.
 WINDOWS_AT_ONCE = 50_000
+# Pictures whose windows are held as Python objects at the same time.
+PICTURES_AT_ONCE = 64
 
 # Binary greyscale pictures: a header, then one byte per pixel.
 _HEADER = re.compile(rb"P5\s(\d{1,5})\s(\d{1,5})\s255\s")
@@ -94,12 +96,16 @@ def scan_pictures(frames: DataFrame, detector: DataFrame) -> DataFrame:
         return {"picture_width": pixels.shape[1], "picture_height": pixels.shape[0], "windows": found}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["frame_id", "camera_id", "time"]
         for batch in batches:
-            rows = [scan(picture.as_py()) for picture in batch["picture"]]
-            names = ["frame_id", "camera_id", "time"]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[name] for name in names), *(pa.array([row.get(name) for row in rows], kind) for name, kind in added)],
-                names=[*names, *(name for name, _ in added)])
+            for start in range(0, batch.num_rows, PICTURES_AT_ONCE):
+                part = batch.slice(start, PICTURES_AT_ONCE)
+                rows = [scan(picture.as_py()) for picture in part["picture"]]
+                yield pa.RecordBatch.from_arrays(
+                    [*(part[name] for name in names), *(pa.array([row.get(name) for row in rows], kind) for name, kind in added)],
+                    names=[*names, *(name for name, _ in added)])
+        # Workers live on for later tasks; give back what this one's batches took.
+        pa.default_memory_pool().release_unused()
 
     return frames.select("frame_id", "camera_id", "time", "picture").mapInArrow(run, SCAN_SCHEMA)
 

@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from crowdline.operators import inference
@@ -82,6 +83,17 @@ def test_large_pictures_are_scanned_in_strips(monkeypatch):
         assert a.tolist() == b.tolist()
 
 
+def test_pictures_are_scanned_a_few_at_a_time(spark, detector, monkeypatch):
+    frames = spark.createDataFrame([], FRAMES)
+    monkeypatch.setattr(type(frames), "mapInArrow", lambda self, run, schema: run)
+    scan, n = inference.scan_pictures(frames, detector), 150
+    batch = pa.RecordBatch.from_pydict({"frame_id": list(range(n)), "camera_id": [1] * n, "time": [None] * n,
+                                        "picture": [picture((0, 5, 7))] * n})
+    parts = list(scan(iter([batch])))
+    assert max(part.num_rows for part in parts) <= 64
+    assert [i for part in parts for i in part["frame_id"].to_pylist()] == list(range(n))
+
+
 def test_stream_and_batch_find_the_same_objects(spark):
     root = data_dir("odd")
     batch, stream = video.detect_objects(spark, root), video.stream_detect_objects(spark, root)
