@@ -201,12 +201,12 @@ def minute_stats_stream(stream: DataFrame, stats: str, state: str, checkpoint: s
         spark = df.sparkSession
         prev = read_state(spark, f"{state}/max", batch_id, MAX_SCHEMA).first()
         prev_max = prev[0] if prev else None
-        valid = msg.valid_messages(msg.decode_messages(df, keep=("timestamp",))).persist()
+        valid = msg.valid_messages(msg.decode_messages(msg.spread_messages(df), keep=("timestamp",))).persist()
         rows = win.apply_lateness(valid, lateness_s, initial_max=prev_max)
         kept = rows.where(~F.col("late")).select(*[f.name for f in OPEN_MESSAGE_SCHEMA.fields])
         batch_max = valid.agg(F.max("time")).first()[0]
         new_max = max([t for t in (prev_max, batch_max) if t is not None], default=None)
-        pending = (read_state(spark, f"{state}/open", batch_id, OPEN_MESSAGE_SCHEMA).unionByName(kept)
+        pending = (msg.spread_messages(read_state(spark, f"{state}/open", batch_id, OPEN_MESSAGE_SCHEMA).unionByName(kept))
                    .dropDuplicates(list(MESSAGE_KEY)).withColumn("minute", minute_start("time")).persist())
         if new_max is not None:
             done = win.closed(pending, new_max, lateness_s)

@@ -47,6 +47,13 @@ def test_archived_messages_are_spread_before_they_are_decoded(spark, log, monkey
     assert len(documents) == 20 and {d.n_readings for d in documents} == {3}
 
 
+def test_messages_of_minute_statistics_are_spread_before_they_are_decoded(spark, log, monkeypatch):
+    plans = decoded_plans(monkeypatch)
+    stats = streams.stream_minute_stats(spark, log).where("id_zone = 1").orderBy("time").collect()
+    assert [plan.count("hashpartitioning(topic") for plan in plans] == [1]
+    assert [row.total for row in stats] == [9 * n + 3 for n in range(19)]
+
+
 def test_history_is_laid_out_before_messages_become_several_rows(spark, log, monkeypatch):
     monkeypatch.setattr(jobs, "MESSAGES_PER_FILE", 20)
     base = tempfile.mkdtemp(prefix="run-")
