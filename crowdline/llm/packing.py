@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from zlib import crc32
 
 from crowdline.llm.texts import read_documents, written
-from crowdline.llm.tokens import chunk_encoder, folder_vocabulary
+from crowdline.llm.tokens import folder_vocabulary, text_encoder
 
 SEQUENCE = 1024
 END_TOKEN = 2
@@ -50,7 +50,8 @@ def cut_pieces(docs: DataFrame, vocabulary: str, sequence: int = SEQUENCE, end_t
     little-endian 32-bit numbers) and their number ``nth`` among the pieces of
     equal length that the same task made."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = chunk_encoder(vocabulary)
+        # Looking for passages that texts share would take as long as encoding them.
+        encode = text_encoder(vocabulary)
         task = TaskContext.get().partitionId()
         seen: dict[int, int] = defaultdict(int)
         rows: list[tuple] = []

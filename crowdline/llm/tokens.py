@@ -135,23 +135,33 @@ def pieces(data: bytes) -> list[tuple[int, int, bool]]:
     return out
 
 
+def text_encoder(vocabulary: str) -> Callable[[str | None], np.ndarray]:
+    """A function from a whole text to its ids, which remembers nothing."""
+    encoding = load_encoding(vocabulary)
+
+    def encode(text: str | None) -> np.ndarray:
+        text = text or ""
+        if len(text) > LONG_SPACE and max(map(len, re.findall(r"\s+", text)), default=0) > LONG_SPACE:
+            return np.array(load_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids, np.int32)
+        return encoding.encode_to_numpy(text, allowed_special="all").astype(np.int32)
+
+    return encode
+
+
 def chunk_encoder(vocabulary: str) -> Callable[[str | None], np.ndarray]:
     """A function from a whole text to its ids, with a memory of chunks."""
-    encoding = load_encoding(vocabulary)
+    encode_whole = text_encoder(vocabulary)
     remembered: dict[bytes, np.ndarray] = {}
     held = 0
 
-    def encode(piece: bytes) -> list[int]:
-        text = piece.decode()
-        if len(text) > LONG_SPACE and max(map(len, re.findall(r"\s+", text)), default=0) > LONG_SPACE:
-            return load_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids
-        return encoding.encode(text, allowed_special="all")
+    def encode(piece: bytes) -> np.ndarray:
+        return encode_whole(piece.decode())
 
     def encode_once(piece: bytes) -> np.ndarray:
         nonlocal held
         ids = remembered.get(piece)
         if ids is None:
-            ids = np.array(encode(piece), np.int32)
+            ids = encode(piece)
             size = len(piece) + ids.nbytes + ENTRY_BYTES
             held += size
             if held > MEMORY_BYTES:
@@ -164,7 +174,7 @@ def chunk_encoder(vocabulary: str) -> Callable[[str | None], np.ndarray]:
         data = (text or "").encode()
         parts = [encode_once(data[start:end]) if reusable else encode(data[start:end])
                  for start, end, reusable in pieces(data)]
-        return np.concatenate(parts).astype(np.int32)
+        return np.concatenate(parts)
 
     return encode_text
 

@@ -6,7 +6,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from crowdline.llm.tokens import chunk_encoder, decode_tokens, encode_round_trip, encode_texts, pieces
+from crowdline.llm.tokens import chunk_encoder, decode_tokens, encode_round_trip, encode_texts, pieces, text_encoder
 
 PASSAGE = "A passage that many documents share, with numbers (12,345) and names like Ana. " * 40
 
@@ -27,6 +27,12 @@ def odd_texts():
             PASSAGE, "Before it. " + PASSAGE + "After it.", PASSAGE[7:] * 3, *noise]
 
 
+def test_ids_of_texts_encoded_at_once(vocabulary, reference):
+    encode = text_encoder(vocabulary)
+    for text in [*odd_texts(), " " * 150_000]:
+        assert encode(text).tolist() == reference(text)
+
+
 def test_chunked_ids_equal_those_of_the_whole_text(vocabulary, reference):
     encode = chunk_encoder(vocabulary)
     for text in odd_texts():
