@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdline.operators import spatial
@@ -32,7 +33,7 @@ SCAN_SCHEMA = ("frame_id long, camera_id long, time timestamp, problem string, p
                f"picture_height int, windows array<{WINDOW}>")
 # Windows whose pixels are laid out side by side at the same time.
 WINDOWS_AT_ONCE = 50_000
-# Pictures whose windows are held as Python objects at the same time.
+# Pictures that a Python worker holds at the same time.
 PICTURES_AT_ONCE = 64
 
 # Binary greyscale pictures: a header, then one byte per pixel.
@@ -70,12 +71,26 @@ def find_windows(pixels: np.ndarray, weights: np.ndarray, bias: int) -> tuple[np
     return scores[scores > 0], x - left, y - up
 
 
+@contextmanager
+def few_pictures_at_once(spark: SparkSession) -> Iterator[None]:
+    """Actions run inside get pictures to their Python workers in small batches.
+    By default, Spark hands over thousands of rows at once, however large."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, PICTURES_AT_ONCE)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def scan_pictures(frames: DataFrame, detector: DataFrame) -> DataFrame:
     """Per frame, every window with a score above zero, or the ``problem`` that
     keeps its ``picture`` from being read.
 
     ``detector`` has a row per class, a table of fixed size that all tasks get.
     Scores are given as multiples of the class's bias, so that classes compare.
+    Run the scan under ``few_pictures_at_once``.
     """
     classes = [(row.class_id, np.array(row.weights).reshape(row.height, row.width), row.bias)
                for row in detector.collect()]

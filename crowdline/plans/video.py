@@ -24,7 +24,8 @@ DETECTIONS = "frame_id long, class_id int, confidence double, x1 double, y1 doub
 def _scanned(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Scan all pictures once, list the broken ones, and read the scan back."""
     scanned = inference.scan_pictures(read_table(spark, root, "video_frames"), read_table(spark, root, "detector"))
-    write_parquet(scanned, f"{target}/scanned")
+    with inference.few_pictures_at_once(spark):
+        write_parquet(scanned, f"{target}/scanned")
     scanned = spark.read.schema(scanned.schema).parquet(f"{target}/scanned")
     write_parquet(inference.broken_pictures(scanned), f"{target}/broken")
     return scanned

@@ -94,6 +94,33 @@ def test_pictures_are_scanned_a_few_at_a_time(spark, detector, monkeypatch):
     assert [i for part in parts for i in part["frame_id"].to_pylist()] == list(range(n))
 
 
+def batch_sizes(frames, detector):
+    """In place of a scan: the number of pictures that came with each one, as its frame id."""
+    def run(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"frame_id": [batch.num_rows] * batch.num_rows})
+
+    sizes = frames.mapInArrow(run, "frame_id long")
+    return sizes.selectExpr("frame_id", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in (
+        ("camera_id", "long"), ("time", "timestamp"), ("problem", "string"), ("picture_width", "int"),
+        ("picture_height", "int"), ("windows", f"array<{inference.WINDOW}>"))))
+
+
+@pytest.fixture
+def many_pictures(spark, detector, tmp_path):
+    rows = [(i, 1, None, picture((0, 5, 7))) for i in range(150)]
+    spark.createDataFrame(rows, FRAMES).coalesce(1).write.parquet(f"{tmp_path}/video_frames.parquet")
+    detector.write.parquet(f"{tmp_path}/detector.parquet")
+    return str(tmp_path)
+
+
+def test_workers_get_a_few_pictures_at_a_time(spark, many_pictures, monkeypatch):
+    monkeypatch.setattr(inference, "scan_pictures", batch_sizes)
+    scanned = video._scanned(spark, many_pictures, f"{many_pictures}/out")
+    assert scanned.count() == 150
+    assert scanned.agg({"frame_id": "max"}).first()[0] <= 64
+
+
 def test_stream_and_batch_find_the_same_objects(spark):
     root = data_dir("odd")
     batch, stream = video.detect_objects(spark, root), video.stream_detect_objects(spark, root)
