@@ -365,7 +365,8 @@ def detection_stream(frames: DataFrame, detector: DataFrame, cameras: DataFrame,
     """Detect objects in pictures as they arrive.  Each batch appends its boxes to
     the detections and lists its broken pictures."""
     def process(df, batch_id):
-        scanned = inference.scan_pictures(df, detector).checkpoint()
+        with inference.few_pictures_at_once(df.sparkSession):
+            scanned = inference.scan_pictures(df, detector).checkpoint()
         boxes = inference.scanned_detections(scanned, cameras)
         boxes.write.mode("overwrite").parquet(f"{detections}/batch={batch_id}")
         inference.broken_pictures(scanned).write.mode("overwrite").parquet(f"{broken}/batch={batch_id}")

@@ -9,6 +9,8 @@ import pytest
 from crowdline.operators import inference
 from crowdline.plans import video
 from crowdline.sources.archive import parse_archive_files, read_archive_folder
+from crowdline.streaming import jobs
+from crowdline.streaming.sources import table_stream
 from tests.conftest import data_dir
 
 # Made up for the test: one shape per class, lit where its weights are positive.
@@ -121,6 +123,21 @@ def test_workers_get_a_few_pictures_at_a_time(spark, many_pictures, monkeypatch)
     assert scanned.agg({"frame_id": "max"}).first()[0] <= 64
 
 
+def test_workers_of_a_stream_get_a_few_pictures_at_a_time(spark, many_pictures, monkeypatch):
+    sizes = []
+
+    def scan(frames, detector):
+        sizes.append(batch_sizes(frames, detector).agg({"frame_id": "max"}).first()[0])
+        return batch_sizes(frames, detector)
+
+    monkeypatch.setattr(inference, "scan_pictures", scan)
+    cameras = spark.createDataFrame([(1, "cam-0001", 400, 600)], CAMERAS)
+    out = f"{many_pictures}/out"
+    jobs.run_to_end(jobs.detection_stream(table_stream(spark, many_pictures, "video_frames"), None, cameras,
+                                          f"{out}/detections", f"{out}/broken", f"{out}/checkpoint"))
+    assert sizes and max(sizes) <= 64
+
+
 def test_stream_and_batch_find_the_same_objects(spark):
     root = data_dir("odd")
     batch, stream = video.detect_objects(spark, root), video.stream_detect_objects(spark, root)
