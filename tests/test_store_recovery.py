@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from crowdline.operators import sinks
 from crowdline.operators.aggregates import latest_per_zone, minute_stats
@@ -130,3 +131,29 @@ def test_rows_join_the_stored_ones_of_their_minute(spark):
     assert "hour#" in late._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
     # A replay of a batch stores its rows once.
     assert touched(2, (101, eight, 4)).count() == 2
+
+
+def _log(spark, minutes):
+    """A made-up log of one camera: a message for each of the minutes, in order."""
+    rows = [(b"cam-0101", f"{{'time': '2024-03-04 08:{minute:02d}:00', 'zone_1': {i}}}".encode(), "zone-counts", 0, i,
+             dt.datetime(2024, 3, 4, 8, minute)) for i, minute in enumerate(minutes)]
+    root = _folder()
+    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    (spark.createDataFrame(rows, columns).select(*MESSAGE_SCHEMA.fieldNames())
+     .write.parquet(f"{root}/messages.parquet"))
+    return root
+
+
+def test_runs_are_cut_once(spark, monkeypatch):
+    root, cut = _log(spark, [1, 1, 2, 2, 3]), spark.sparkContext.accumulator(0)
+    with_runs = jobs.win.with_runs
+
+    def count(offset):
+        cut.add(1)
+        return offset
+
+    monkeypatch.setattr(jobs.win, "with_runs", lambda valid: with_runs(valid).withColumn(
+        "offset", F.udf(count, "long", useArrow=False)("offset")))
+    stored = streams.stream_minute_runs(spark, root).collect()
+    assert sorted((r.run_start, r.n_messages, r.total) for r in stored) == [(0, 2, 1), (2, 2, 5)]
+    assert cut.value == 5
