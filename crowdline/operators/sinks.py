@@ -100,7 +100,10 @@ def append_records(df: DataFrame, path: str, batch_id: int | None = None, in_ran
 
 
 def _replace(rows: DataFrame, path: str, partition_col: str | None) -> None:
-    """Replace the table, or the partitions that ``rows`` touch."""
+    """Replace the table, or the partitions that ``rows`` touch.  A partition's
+    rows are brought together first, so that it gets few files."""
+    if partition_col:
+        rows = rows.hint("rebalance", partition_col)
     writer = rows.write.mode("overwrite")
     if partition_col:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_col)

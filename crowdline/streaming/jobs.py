@@ -81,7 +81,8 @@ def _rows_of_touched_minutes(rows: DataFrame, store: str, batch_id: int) -> Data
     stored rows of the camera-minutes among them.  The store is divided by hour,
     so only the hours that the batch touches are read."""
     spark = rows.sparkSession
-    (rows.withColumn("hour", F.date_format("minute", "yyyy-MM-dd-HH"))
+    # An hour's rows are brought together first, so that tasks don't each write a file for every hour.
+    (rows.withColumn("hour", F.date_format("minute", "yyyy-MM-dd-HH")).hint("rebalance", "hour")
      .write.mode("overwrite").partitionBy("hour").parquet(f"{store}/batch={batch_id}"))
     # A batch without a valid row leaves no file that tells its columns.
     schema = T.StructType([*rows.schema.fields, T.StructField("hour", T.StringType())])

@@ -157,3 +157,13 @@ def test_runs_are_cut_once(spark, monkeypatch):
     stored = streams.stream_minute_runs(spark, root).collect()
     assert sorted((r.run_start, r.n_messages, r.total) for r in stored) == [(0, 2, 1), (2, 2, 5)]
     assert cut.value == 5
+
+
+def test_a_partition_gets_few_files(spark):
+    hours = [dt.datetime(2024, 3, day, 8, 15) for day in (4, 5)]
+    rows = spark.createDataFrame([(i, hours[i % 2], i) for i in range(80)], "camera_id long, minute timestamp, n int")
+    root = _folder()
+    jobs._rows_of_touched_minutes(rows.repartition(8), f"{root}/store", 0)
+    sinks.upsert(spark, rows.withColumn("date", F.to_date("minute")).repartition(8), f"{root}/table", ("camera_id",), "date")
+    for written in ("store", "table"):
+        assert sum(name.endswith(".parquet") for _, _, names in os.walk(f"{root}/{written}") for name in names) == 2
