@@ -57,7 +57,8 @@ def _start_once(messages: DataFrame, process, checkpoint: str, available_now: bo
     def once(df, batch_id):
         processed = read_state(df.sparkSession, folder, batch_id, PROCESSED_SCHEMA)
         new = unprocessed(df, processed)
-        if not new.select("offset").isEmpty():
+        # To a job that has processed nothing yet, every message is new.
+        if processed.isEmpty() or not new.select("offset").isEmpty():
             process(new, batch_id)
         write_state(with_messages(processed, df), folder, batch_id)
 

@@ -159,6 +159,20 @@ def test_runs_are_cut_once(spark, monkeypatch):
     assert cut.value == 5
 
 
+def test_messages_of_a_new_log_are_read_into_runs_once(spark, monkeypatch):
+    root, read = _log(spark, [1, 1, 2, 2, 3]), spark.sparkContext.accumulator(0)
+    unprocessed = jobs.unprocessed
+
+    def count(offset):
+        read.add(1)
+        return True
+
+    monkeypatch.setattr(jobs, "unprocessed", lambda messages, processed: unprocessed(messages, processed).where(
+        F.udf(count, "boolean", useArrow=False)("offset")))
+    assert streams.stream_minute_runs(spark, root).count() == 2
+    assert read.value == 5
+
+
 def test_a_partition_gets_few_files(spark):
     hours = [dt.datetime(2024, 3, day, 8, 15) for day in (4, 5)]
     rows = spark.createDataFrame([(i, hours[i % 2], i) for i in range(80)], "camera_id long, minute timestamp, n int")
